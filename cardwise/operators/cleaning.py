@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.functions.parsing import is_blank
+from cardwise.operators.joins import bounded_broadcast
 
 
 def lookup_dedup(name_map: DataFrame) -> DataFrame:
@@ -28,11 +29,9 @@ def lookup_dedup(name_map: DataFrame) -> DataFrame:
 def lookup_of(name_map: DataFrame, kind: str) -> DataFrame:
     """The deduplicated (raw_value, clean_value) pairs of one lookup kind.
 
-    Lookups are fixed reference tables (hundreds of rows), small enough to broadcast.
+    Lookups are reference tables; they are broadcast after a size check, else shuffle-joined.
     """
-    return F.broadcast(
-        lookup_dedup(name_map.where(F.col("kind") == kind)).select("raw_value", "clean_value")
-    )
+    return bounded_broadcast(lookup_dedup(name_map.where(F.col("kind") == kind)).select("raw_value", "clean_value"))
 
 
 def canonicalize(df: DataFrame, lookup: DataFrame, raw: str, clean: str, verify: str | None = "verify") -> DataFrame:

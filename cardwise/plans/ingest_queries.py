@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwise.operators import ingest
 from cardwise.operators.activity import distinct_transactions
 from cardwise.operators.cleaning import lookup_dedup
+from cardwise.operators.export import customer_export as customer_export_of
+from cardwise.operators.export import transaction_export as transaction_export_of
 from cardwise.plans.inputs import Inputs
 from cardwise.sources.files import feed_manifest_of
 
@@ -88,3 +90,14 @@ def eligibility_table(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_transaction_table(spark: SparkSession, folder: str) -> DataFrame:
     """Unified transactions with repeated lines collapsed and counted."""
     return distinct_transactions(Inputs(spark, folder).transactions())
+
+
+def transaction_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct cleaned credit transactions in the 31-column reporting layout."""
+    raw = Inputs(spark, folder).raw
+    return transaction_export_of(raw.txn_feed, raw.name_map)
+
+
+def customer_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Debit customers in the 19-column customer reporting layout."""
+    return customer_export_of(Inputs(spark, folder).debit_customers()[0])
