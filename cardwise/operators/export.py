@@ -44,7 +44,8 @@ TRANSACTION_EXPORT_LAYOUT = [
     ("campaign_id", "int", "int0"),
 ]
 
-_CONSTANTS = {"int0": F.lit(0), "dbl0": F.lit(0.0), "str0": F.lit("")}
+# Constant fill of each no-input role.
+_FILL = {"int0": 0, "dbl0": 0.0, "str0": ""}
 
 
 def transaction_export(txn_feed: DataFrame, name_map: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def transaction_export(txn_feed: DataFrame, name_map: DataFrame) -> DataFrame:
         "verify": F.col("verify"),
     }
     return cleaned.select(
-        *[(_CONSTANTS.get(role) if role in _CONSTANTS else sources[role]).cast(t).alias(c) for c, t, role in TRANSACTION_EXPORT_LAYOUT]
+        *[(F.lit(_FILL[role]) if role in _FILL else sources[role]).cast(t).alias(c) for c, t, role in TRANSACTION_EXPORT_LAYOUT]
     )
 
 
