@@ -10,8 +10,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardwise.operators import audiences, campaigns, insurance, offers, outbox, quota
+from cardwise.operators import audiences, campaigns, insurance, offers, outbox, quota, recommend
 from cardwise.operators.limits import account_limits as limits_of
 from cardwise.operators.offers import DEFAULT_BANK_NAME
 from cardwise.operators.rotation import rotation_step as rotation_step_of
@@ -254,3 +255,25 @@ def unsent_report(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_
     """Customers of the day's audiences who get no message, with the reason."""
     inp = Inputs(spark, folder)
     return jobs.campaign_decisions(inp, inp.raw.rotation_log, as_of, bank_name).unsent
+
+
+def cohort_restriction(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers restricted to a cohort: here, everyone named on a product audience list.
+
+    The cohort is read from the eligibility feed as delivered (trimmed ucic), so listing a
+    customer twice does not repeat them and unknown entries add nothing.
+    """
+    inp = Inputs(spark, folder)
+    cohort = inp.raw.eligibility_feed.select(F.trim("ucic").alias("ucic")).where(F.col("ucic").isNotNull())
+    customers = inp.customers().select("ucic", "persona", "last_txn_date_cred", "last_txn_date_debit")
+    return audiences.restrict_to_cohort(customers, cohort)
+
+
+def auto_recommendation(
+    spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, bank_name: str = DEFAULT_BANK_NAME
+) -> DataFrame:
+    """Best automatic offer per recently active customer, with the month's quota headroom."""
+    inp = Inputs(spark, folder)
+    return recommend.auto_recommendations(
+        inp.scoring_transactions(as_of), inp.offers(), inp.raw.quota_ledger, as_of, bank_name
+    )
