@@ -56,8 +56,27 @@ MANDATORY_OFFER_TYPES = ["mandatory"]
 
 
 class CampaignResult(NamedTuple):
-    decisions: DataFrame
-    unsent: DataFrame
+    """Every audience member's outcome; ``reason`` is null for those who get a message."""
+
+    outcomes: DataFrame
+
+    @property
+    def decisions(self) -> DataFrame:
+        return decisions_of(self.outcomes)
+
+    @property
+    def unsent(self) -> DataFrame:
+        return unsent_of(self.outcomes)
+
+
+def decisions_of(outcomes: DataFrame) -> DataFrame:
+    """The messages to send: outcomes without a reason."""
+    return outcomes.where(F.col("reason").isNull()).select(*DECISION_COLUMNS)
+
+
+def unsent_of(outcomes: DataFrame) -> DataFrame:
+    """Audience members left out, with the reason; they keep their state."""
+    return outcomes.where(F.col("reason").isNotNull()).select(*UNSENT_COLUMNS)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -76,7 +95,8 @@ def decide_track(
 
     ``audience`` has ``ucic`` and the columns ``tokens`` refer to (and ``card_type`` for the
     feature-offer rule). The rotation log is joined on ucic (one row per customer); the
-    transition and offer tables are tiny and broadcast.
+    transition table (fixed, a few rows per track) is broadcast, and the picked offers (one per
+    rule and card type) are left to Catalyst's size-based broadcast.
     """
     spark = audience.sparkSession
     a = audience.join(track_states(rotation_log, track), "ucic", "left")
@@ -99,13 +119,15 @@ def decide_track(
         ((F.col("rule") == FEATURE_OFFER_RULE) & (F.col("__card") == card))
         | ((F.col("rule") != FEATURE_OFFER_RULE) & F.col("__card").isNull())
     )
-    j = a.join(F.broadcast(o), match, "left")
+    j = a.join(o, match, "left")
     text = F.when(F.col("text_no") == 1, F.col("sms_text_1")).otherwise(F.col("sms_text_2"))
     values = {BANK_TOKEN: F.lit(bank_name)}
     values.update(tokens or {})
     j = j.withColumn("message_text", render_template(text, values)).withColumn("track", F.lit(track))
-    sent = F.col("offer_id").isNotNull() & F.col("message_text").isNotNull()
-    decisions = j.where(sent).select(
+    reason = F.when(F.col("offer_id").isNull(), F.lit("no_qualifying_offer")).when(
+        F.col("message_text").isNull(), F.lit("missing_template_value")
+    )
+    outcomes = j.select(
         "ucic",
         "track",
         F.col("state").cast("int").alias("state"),
@@ -114,16 +136,13 @@ def decide_track(
         "campaign_id",
         F.col("delivery_date").cast("timestamp_ntz").alias("delivery_date"),
         "message_text",
+        reason.alias("reason"),
     )
-    reason = F.when(F.col("offer_id").isNull(), F.lit("no_qualifying_offer")).otherwise(
-        F.lit("missing_template_value")
-    )
-    unsent = j.where(~sent).select("ucic", "track", F.col("state").cast("int").alias("state"), reason.alias("reason"))
-    return CampaignResult(decisions, unsent)
+    return CampaignResult(outcomes)
 
 
 def _combine(results: list[CampaignResult]) -> CampaignResult:
-    return CampaignResult(_union([r.decisions for r in results]), _union([r.unsent for r in results]))
+    return CampaignResult(_union([r.outcomes for r in results]))
 
 
 def mandatory_campaign(

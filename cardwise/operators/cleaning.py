@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.functions.parsing import is_blank
-from cardwise.operators.joins import bounded_broadcast
 
 
 def lookup_dedup(name_map: DataFrame) -> DataFrame:
@@ -29,9 +28,12 @@ def lookup_dedup(name_map: DataFrame) -> DataFrame:
 def lookup_of(name_map: DataFrame, kind: str) -> DataFrame:
     """The deduplicated (raw_value, clean_value) pairs of one lookup kind.
 
-    Lookups are reference tables; they are broadcast after a size check, else shuffle-joined.
+    Lookups are reference tables. Catalyst broadcasts them when their estimated size (from
+    the scanned files, an upper bound for this filtered aggregate) is under
+    ``spark.sql.autoBroadcastJoinThreshold``; a larger lookup falls back to a shuffle join,
+    whose skewed keys adaptive execution splits.
     """
-    return bounded_broadcast(lookup_dedup(name_map.where(F.col("kind") == kind)).select("raw_value", "clean_value"))
+    return lookup_dedup(name_map.where(F.col("kind") == kind)).select("raw_value", "clean_value")
 
 
 def canonicalize(df: DataFrame, lookup: DataFrame, raw: str, clean: str, verify: str | None = "verify") -> DataFrame:

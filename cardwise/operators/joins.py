@@ -1,25 +1,10 @@
-"""Join helpers: size-checked broadcast and customer attachment."""
+"""Join helpers: customer attachment and the card-transaction slice."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned as is, and the join falls back to a shuffle join
-    (with adaptive skew handling). The check scans only ``df``, meant for lookups and other
-    reference tables, never for a fact table.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def attach_customer(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add ``ucic`` to transactions and drop those on unknown accounts (orphans).
 

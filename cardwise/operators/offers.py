@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cardwise.functions.calendar import nth_weekday_delivery, same_day_delivery
 from cardwise.functions.text import BANK_TOKEN, INTEREST_TOKEN, LOAN_AMOUNT_TOKEN, NEW_LIMIT_TOKEN, render_template
-from cardwise.operators.joins import bounded_broadcast
 
 # The offer rule chosen per card type; every other rule has one offer whatever the card.
 FEATURE_OFFER_RULE = "Credit card Feature offer"
@@ -81,7 +80,7 @@ def card_offer_match(accounts: DataFrame, picked: DataFrame) -> DataFrame:
         F.col("card_type").alias("__ct"), "offer_id", "campaign_id"
     )
     credit = accounts.where(F.col("type") == "credit").select("account_no", "ucic", "card_type")
-    j = credit.join(bounded_broadcast(feat), credit["card_type"] == F.col("__ct"), "left")
+    j = credit.join(feat, credit["card_type"] == F.col("__ct"), "left")
     return j.select("account_no", "ucic", "card_type", "offer_id", "campaign_id")
 
 
@@ -103,7 +102,7 @@ def template_render(eligibility: DataFrame, offers: DataFrame, bank_name: str =
             )
         ).alias("__t"),
     ).select("offer_id", "campaign_rules", "__t.text_no", "__t.text")
-    j = aud.join(bounded_broadcast(texts), aud["__rule"] == texts["campaign_rules"], "inner")
+    j = aud.join(texts, aud["__rule"] == texts["campaign_rules"], "inner")
     values = {
         BANK_TOKEN: F.lit(bank_name),
         LOAN_AMOUNT_TOKEN: F.col("amount"),

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwise.operators.joins import bounded_broadcast
 
 BUCKETS = ["mandatory", "soft_mandatory", "auto_reco"]
 
@@ -40,7 +39,7 @@ def outbox_buckets(outbox: DataFrame, offers: DataFrame, year: int, month: int)
     """Messages of the outbox delivered in the month, with the quota bucket of their offer's type."""
     m = outbox.where((F.year("delivery_date") == year) & (F.month("delivery_date") == month))
     types = F.create_map(*[x for t, b in TYPE_BUCKETS.items() for x in (F.lit(t), F.lit(b))])
-    o = bounded_broadcast(offers.select("offer_id", types[F.col("campaign_type")].alias("bucket")))
+    o = offers.select("offer_id", types[F.col("campaign_type")].alias("bucket"))
     return m.join(o, "offer_id", "left").select(F.col("customer_code").alias("ucic"), "bucket")
 
 

@@ -10,56 +10,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.functions.scoring import idf
-from cardwise.operators.joins import attach_customer, bounded_broadcast, card_transactions
+from cardwise.operators.joins import attach_customer, card_transactions
 
 
 def tagged_transactions(txns: DataFrame, accounts: DataFrame, tags: DataFrame) -> DataFrame:
     """Card transactions on known accounts, each paired with every tag of its clean merchant.
 
     A merchant with two tags yields two rows per transaction; untagged merchants drop out. The
-    tag table is broadcast only after its size is checked.
+    tag table is broadcast by Catalyst when its estimated size is under the broadcast threshold.
     """
     t = attach_customer(card_transactions(txns), accounts)
-    tg = bounded_broadcast(tags.select("display_merchant_name", "range_subcat"))
+    tg = tags.select("display_merchant_name", "range_subcat")
     j = t.join(tg, t["cleaned_merchant_name"] == tg["display_merchant_name"], "inner")
     return j.select("ucic", "account_no", "date_of_txn", "amount", "cleaned_merchant_name", "tid", "range_subcat")
 
 
+def customer_terms(tagged: DataFrame) -> DataFrame:
+    """Tagged transactions per customer and sub-category, the null sub-category included.
+
+    Term frequency, document frequency and the document count all derive from this one
+    aggregate, so the tagged transactions are scanned and shuffled once.
+    """
+    return tagged.groupBy("ucic", "range_subcat").agg(F.count(F.lit(1)).cast("bigint").alias("tf"))
+
+
 def term_frequency(tagged: DataFrame) -> DataFrame:
     """``tf``: tagged transactions per customer and non-null sub-category."""
-    return (
-        tagged.where(F.col("range_subcat").isNotNull())
-        .groupBy("ucic", "range_subcat")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("tf"))
-    )
+    return customer_terms(tagged).where(F.col("range_subcat").isNotNull())
 
 
-def document_frequency(tagged: DataFrame) -> DataFrame:
-    """Distinct customers per sub-category, and ``total_docs``: distinct customers with any tag.
-
-    Distinct counting is done as two grouped de-duplications (customer-term pairs, then
-    customers) so no single task sees all customers of a popular term. ``total_docs`` is one
-    value, attached by a one-row broadcast join.
-    """
-    pairs = tagged.select("ucic", "range_subcat").distinct()
+def _document_frequency(terms: DataFrame) -> DataFrame:
     per_term = (
-        pairs.where(F.col("range_subcat").isNotNull())
+        terms.where(F.col("range_subcat").isNotNull())
         .groupBy("range_subcat")
         .agg(F.count("ucic").cast("bigint").alias("doc_freq"))
     )
-    total = pairs.agg(F.count_distinct("ucic").cast("bigint").alias("total_docs"))
+    total = terms.select("ucic").distinct().agg(F.count(F.lit(1)).cast("bigint").alias("total_docs"))
     return per_term.crossJoin(F.broadcast(total)).select("range_subcat", "doc_freq", "total_docs")
 
 
+def document_frequency(tagged: DataFrame) -> DataFrame:
+    """Distinct customers per sub-category, and ``total_docs``: distinct customers with any tag.
+
+    Each customer-term pair appears once in :func:`customer_terms`, so counting its rows per
+    term counts distinct customers without a global distinct. ``total_docs`` is one value,
+    attached by a one-row broadcast join.
+    """
+    return _document_frequency(customer_terms(tagged))
+
+
 def tfidf_affinity(tagged: DataFrame) -> DataFrame:
     """Per customer and sub-category: tf, doc_freq, unsmoothed idf and ``tf_idfscore = tf * idf``.
 
     Customers with only untagged-to-term rows still count in the number of documents, so the
     idf is never negative.
     """
-    tf = term_frequency(tagged)
-    df = document_frequency(tagged)
-    j = tf.join(df, "range_subcat", "inner")
+    terms = customer_terms(tagged)
+    tf = terms.where(F.col("range_subcat").isNotNull())
+    j = tf.join(_document_frequency(terms), "range_subcat", "inner")
     score_idf = idf("total_docs", "doc_freq")
     return j.select(
         "ucic",

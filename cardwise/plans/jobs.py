@@ -140,31 +140,74 @@ CAMPAIGN_GROUPS = {
 }
 
 
+class CampaignInputs:
+    """The tables campaign runs read: accounts, customers, audiences, offers, insurance profile.
+
+    Built lazily from a delivery folder; :meth:`materialize` writes the ones a run needs to the
+    store once and reads them back, so the decision plan starts from small stored tables and a
+    backfill does not rescan the transaction history for every month.
+    """
+
+    def __init__(self, inp: Inputs, tables: dict[str, DataFrame] | None = None):
+        self.inp = inp
+        self.tables = tables or {}
+
+    def _build(self, name: str) -> DataFrame:
+        if name == "accounts":
+            return self.inp.accounts()
+        if name == "customers":
+            return self.inp.customers()
+        if name == "eligibility":
+            return self.inp.eligibility()
+        if name == "offers":
+            return self.inp.offers()
+        if name == "insurance_profile":
+            return insurance.insurance_profile(
+                insurance.classify_insurance(self.inp.card_transactions(), self.inp.accounts())
+            )
+        raise KeyError(name)
+
+    def get(self, name: str) -> DataFrame:
+        return self.tables[name] if name in self.tables else self._build(name)
+
+    def materialize(self, store: Store, rel: str, parts: list[str]) -> "CampaignInputs":
+        needed = {"offers"}
+        if "mandatory" in parts:
+            needed.add("accounts")
+        if "soft_mandatory" in parts:
+            needed.add("eligibility")
+        if "renewal" in parts:
+            needed.add("insurance_profile")
+        if "dormancy" in parts:
+            needed.add("customers")
+        tables = dict(self.tables)
+        for name in sorted(needed - set(tables)):
+            tables[name] = store.write_once(self._build(name), f"{rel}/{name}")
+        return CampaignInputs(self.inp, tables)
+
+
 def campaign_decisions(
-    inp: Inputs,
+    inputs: CampaignInputs | Inputs,
     rotation_log: DataFrame,
     as_of: dt.date,
     bank_name: str = DEFAULT_BANK_NAME,
     parts: list[str] | None = None,
 ) -> campaigns.CampaignResult:
-    """Decisions of the named campaign families for one date, against the given rotation state."""
+    """Outcomes of the named campaign families for one date, against the given rotation state."""
+    ci = inputs if isinstance(inputs, CampaignInputs) else CampaignInputs(inputs)
     parts = parts or CAMPAIGN_GROUPS["daily"]
-    offers = inp.offers()
+    offers = ci.get("offers")
     results = []
     if "mandatory" in parts:
-        results.append(campaigns.mandatory_campaign(inp.accounts(), offers, rotation_log, as_of, bank_name))
+        results.append(campaigns.mandatory_campaign(ci.get("accounts"), offers, rotation_log, as_of, bank_name))
     if "soft_mandatory" in parts:
-        results.append(campaigns.soft_mandatory_campaigns(inp.eligibility(), offers, rotation_log, as_of, bank_name))
+        results.append(campaigns.soft_mandatory_campaigns(ci.get("eligibility"), offers, rotation_log, as_of, bank_name))
     if "renewal" in parts:
-        profile = insurance.insurance_profile(insurance.classify_insurance(inp.card_transactions(), inp.accounts()))
-        due = insurance.renewals_due(profile, as_of)
+        due = insurance.renewals_due(ci.get("insurance_profile"), as_of)
         results.append(campaigns.renewal_campaign(due, offers, rotation_log, as_of, bank_name))
     if "dormancy" in parts:
-        results.append(campaigns.dormancy_campaign(inp.customers(), offers, rotation_log, as_of, bank_name))
-    return campaigns.CampaignResult(
-        reduce(DataFrame.unionByName, [r.decisions for r in results]),
-        reduce(DataFrame.unionByName, [r.unsent for r in results]),
-    )
+        results.append(campaigns.dormancy_campaign(ci.get("customers"), offers, rotation_log, as_of, bank_name))
+    return campaigns.CampaignResult(reduce(DataFrame.unionByName, [r.outcomes for r in results]))
 
 
 def next_rotation(rotation_log: DataFrame, decisions: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -238,8 +281,8 @@ class CampaignStore:
         runs = self.store.read("outbox").where(F.col("seq") <= s).select(*OUTBOX_COLUMNS)
         return base.unionByName(runs)
 
-    def decisions(self, seq: int) -> DataFrame:
-        return self.store.read(f"decisions/seq={seq}")
+    def outcomes(self, seq: int) -> DataFrame:
+        return self.store.read(f"outcomes/seq={seq}")
 
     def mark(self, seq: int, run: str) -> None:
         self.store.spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode(
@@ -255,13 +298,14 @@ def run_campaigns(
     group: str = "daily",
     bank_name: str = DEFAULT_BANK_NAME,
     run_ts: dt.datetime | None = None,
+    inputs: CampaignInputs | None = None,
 ) -> DataFrame:
     """Run a campaign group for one date and return its decisions.
 
-    Steps: refresh the month's quota allowance (daily group), store the decisions once under
-    the run key, append the outbox rows derived from them (skipping messages already queued),
-    write the next rotation states and add the month's quota usage, then mark the run complete.
-    A completed run key returns its stored decisions and changes nothing. A retry after a
+    Steps: store every audience member's outcome once under the run, then derive from that
+    stored copy the outbox rows (skipping messages already queued), the next rotation states
+    and the month's quota (allowance refreshed first for the daily group), and mark the run
+    complete. A completed run returns its stored decisions and changes nothing. A retry after a
     failure recomputes from the last completed state and rewrites its own folders.
     """
     inp = Inputs(spark, folder)
@@ -269,26 +313,26 @@ def run_campaigns(
     run = f"{group}/as_of={as_of}"
     done = cs.seq_of(run)
     if done is not None:
-        return cs.decisions(done)
+        return campaigns.decisions_of(cs.outcomes(done))
     seq = cs.last_seq() + 1
+    parts = CAMPAIGN_GROUPS[group]
+    ci = (inputs or CampaignInputs(inp)).materialize(store, f"inputs/seq={seq}", parts)
     rotation_before = cs.rotation()
     ledger_before = cs.ledger()
     outbox_before = cs.outbox()
     run_ts = run_ts or dt.datetime(as_of.year, as_of.month, as_of.day)
 
-    result = campaign_decisions(inp, rotation_before, as_of, bank_name, CAMPAIGN_GROUPS[group])
-    decisions = store.replace(result.decisions, f"decisions/seq={seq}")
-    store.replace(result.unsent, f"unsent/seq={seq}")
-
-    new_rows = new_outbox_rows(decisions, outbox_before, run_ts)
-    store.replace(new_rows, f"outbox/seq={seq}")
+    result = campaign_decisions(ci, rotation_before, as_of, bank_name, parts)
+    outcomes = store.replace(result.outcomes, f"outcomes/seq={seq}")
+    decisions = campaigns.decisions_of(outcomes)
 
+    store.replace(new_outbox_rows(decisions, outbox_before, run_ts), f"outbox/seq={seq}")
     store.replace(next_rotation(rotation_before, decisions, run_ts), f"rotation/seq={seq}")
 
     ledger = ledger_before
     if group == "daily":
-        allowance = quota_allowance(account_mix(inp.accounts()), as_of)
-        ledger = quota.set_allowance(ledger, allowance)
+        accounts = ci.get("accounts")
+        ledger = quota.set_allowance(ledger, quota_allowance(account_mix(accounts), as_of))
     buckets = F.create_map(*[x for t, b in campaigns.QUOTA_BUCKETS.items() for x in (F.lit(t), F.lit(b))])
     counted = decisions.select("ucic", buckets[F.col("track")].alias("bucket"))
     month_rows = quota.add_usage(ledger, quota.bucket_counts(counted), as_of.year, as_of.month)
@@ -312,13 +356,16 @@ def campaign_backfill(
     """Replay the daily campaign run on the first of each month, each run reading the states the
     previous one wrote, and summarise per customer and track: messages, final state, last offer."""
     seqs = []
-    cs = CampaignStore(store, Inputs(spark, folder))
+    inp = Inputs(spark, folder)
+    cs = CampaignStore(store, inp)
+    # Inputs that do not depend on the run date are materialized once for all months.
+    shared = CampaignInputs(inp).materialize(store, "inputs/backfill", CAMPAIGN_GROUPS["daily"])
     for k in range(months):
         y, m = divmod(start.month - 1 + k, 12)
         as_of = dt.date(start.year + y, m + 1, 1)
-        run_campaigns(spark, folder, store, as_of, "daily", bank_name)
+        run_campaigns(spark, folder, store, as_of, "daily", bank_name, inputs=shared)
         seqs.append(cs.seq_of(f"daily/as_of={as_of}"))
-    all_decisions = store.read("decisions").where(F.col("seq").isin(seqs))
+    all_decisions = store.read("outcomes").where(F.col("reason").isNull() & F.col("seq").isin(seqs))
     return all_decisions.groupBy("ucic", "track").agg(
         F.count(F.lit(1)).cast("bigint").alias("messages"),
         F.max(F.struct("seq", "next_state", "offer_id")).alias("__last"),
