@@ -251,14 +251,14 @@ def debit_statements(raw: DataFrame, key: str = "account_no") -> tuple[DataFrame
 
 
 def _latest_statements(statement_feed: DataFrame) -> DataFrame:
-    """Each account's latest raw statement line: greatest stm_date, then month, then bc1."""
+    """Each account's latest raw statement line: greatest stm_date, then month, then bc1 (as text)."""
     lines = statement_feed.where(
         (F.col("accountno").isNull() | (F.col("accountno") != "accountno")) & ~is_blank("accountno")
     ).withColumn("__acct", F.trim("accountno"))
     return latest_per_key(
         lines,
         ["__acct"],
-        [parse_date("stm_date"), F.col("stm_date"), F.col("month"), F.col("bc1")],
+        [F.col("stm_date"), F.col("month"), F.col("bc1")],
         ["bc1", "bc2"],
     )
 

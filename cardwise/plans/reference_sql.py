@@ -81,7 +81,7 @@ WITH v AS (
 ), s AS (
   SELECT * FROM (
     SELECT trim(accountno) AS acct, bc1, bc2, row_number() OVER (PARTITION BY trim(accountno)
-      ORDER BY {_date('stm_date')} DESC NULLS LAST, stm_date DESC NULLS LAST, month DESC NULLS LAST,
+      ORDER BY stm_date DESC NULLS LAST, month DESC NULLS LAST,
       bc1 DESC NULLS LAST, bc2 DESC NULLS LAST) AS rn
     FROM statement_feed WHERE accountno IS DISTINCT FROM 'accountno' AND NOT {_blank('accountno')}) WHERE rn = 1
 )
