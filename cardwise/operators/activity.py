@@ -91,13 +91,16 @@ def distinct_transactions(txns: DataFrame) -> DataFrame:
 def transaction_calendar(txns: DataFrame) -> DataFrame:
     """Card transactions with weekday name, day, month, year and week of month (1-4)."""
     t = card_transactions(txns).where(F.col("date_of_txn").isNotNull())
-    d = F.col("date_of_txn")
-    return t.select(
-        "account_no",
-        "cleaned_merchant_category",
-        "cleaned_merchant_name",
-        "amount",
-        "date_of_txn",
+    return calendar_features(
+        t.select("account_no", "cleaned_merchant_category", "cleaned_merchant_name", "amount", "date_of_txn")
+    )
+
+
+def calendar_features(df: DataFrame, date: str = "date_of_txn") -> DataFrame:
+    """Add weekday name, day of month, month, year and week of month (1-4) of ``date``."""
+    d = F.col(date)
+    return df.select(
+        "*",
         F.date_format(d, "EEEE").alias("weekday"),
         F.dayofmonth(d).alias("day"),
         F.month(d).alias("month"),

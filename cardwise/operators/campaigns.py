@@ -23,8 +23,9 @@ from cardwise.operators.offers import (
     offers_by_rule,
     schedule_offers,
     schedule_offers_same_day,
+    select_offers,
 )
-from cardwise.operators.rotation import effective_state, track_states, transitions_frame
+from cardwise.operators.rotation import advance_rotation, attach_state
 
 DECISION_COLUMNS = [
     "ucic",
@@ -98,13 +99,7 @@ def decide_track(
     transition table (fixed, a few rows per track) is broadcast, and the picked offers (one per
     rule and card type) are left to Catalyst's size-based broadcast.
     """
-    spark = audience.sparkSession
-    a = audience.join(track_states(rotation_log, track), "ucic", "left")
-    a = a.withColumn("__eff", effective_state(track))
-    tr = transitions_frame(spark, [track]).select(
-        F.col("state").alias("__tstate"), "rule", "text_no", "next_state"
-    )
-    a = a.join(F.broadcast(tr), F.col("__eff").eqNullSafe(F.col("__tstate")), "inner")
+    a = advance_rotation(attach_state(audience, rotation_log, track), track)
     o = picked_offers.select(
         F.col("campaign_rules").alias("__rule"),
         F.col("card_type").alias("__card"),
@@ -152,7 +147,7 @@ def mandatory_campaign(
     feature, bank or programme offer (the feature offer matches the card type of the holder's
     lowest credit account)."""
     audience = credit_holders(accounts)
-    picked = offers_by_rule(schedule_offers(offers.where(F.col("campaign_type").isin(MANDATORY_OFFER_TYPES)), as_of))
+    picked = offers_by_rule(schedule_offers(select_offers(offers, campaign_types=MANDATORY_OFFER_TYPES), as_of))
     return _combine(
         [
             decide_track(audience, rotation_log, "mandatory_spend", picked, bank_name=bank_name),
@@ -247,3 +242,31 @@ def dormancy_campaign(
         audience = segments.where((F.col("product") == product) & (F.col("segment") == segment)).select("ucic")
         results.append(decide_track(audience, rotation_log, track, picked, bank_name=bank_name))
     return _combine(results)
+
+
+def credit_activation_campaign(
+    customers: DataFrame, offers: DataFrame, rotation_log: DataFrame, as_of: dt.date, bank_name: str = DEFAULT_BANK_NAME
+) -> CampaignResult:
+    """Three-step cycle for customers who never used their credit card."""
+    return dormancy_campaign(customers, offers, rotation_log, as_of, bank_name, ["credit_activation"])
+
+
+def credit_winback_campaign(
+    customers: DataFrame, offers: DataFrame, rotation_log: DataFrame, as_of: dt.date, bank_name: str = DEFAULT_BANK_NAME
+) -> CampaignResult:
+    """Three-step cycle for credit card customers inactive for over three months."""
+    return dormancy_campaign(customers, offers, rotation_log, as_of, bank_name, ["credit_winback"])
+
+
+def debit_activation_campaign(
+    customers: DataFrame, offers: DataFrame, rotation_log: DataFrame, as_of: dt.date, bank_name: str = DEFAULT_BANK_NAME
+) -> CampaignResult:
+    """Three-step cycle, ending in a tax-saving offer, for never-used debit cards."""
+    return dormancy_campaign(customers, offers, rotation_log, as_of, bank_name, ["debit_activation"])
+
+
+def debit_winback_campaign(
+    customers: DataFrame, offers: DataFrame, rotation_log: DataFrame, as_of: dt.date, bank_name: str = DEFAULT_BANK_NAME
+) -> CampaignResult:
+    """Alternating trending-offer texts for inactive debit cards."""
+    return dormancy_campaign(customers, offers, rotation_log, as_of, bank_name, ["debit_winback"])

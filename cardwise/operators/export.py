@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.functions.parsing import parse_date
@@ -48,6 +48,17 @@ TRANSACTION_EXPORT_LAYOUT = [
 _FILL = {"int0": 0, "dbl0": 0.0, "str0": ""}
 
 
+def conform(df: DataFrame, layout: list[tuple[str, str, str]], sources: dict[str, Column]) -> DataFrame:
+    """One ``select`` onto a fixed layout of ``(column, type, role)``.
+
+    A role names an input expression in ``sources``, or one of the constant fills ``int0``,
+    ``dbl0`` and ``str0`` for columns the export has no input for.
+    """
+    return df.select(
+        *[(F.lit(_FILL[role]) if role in _FILL else sources[role]).cast(t).alias(c) for c, t, role in layout]
+    )
+
+
 def transaction_export(txn_feed: DataFrame, name_map: DataFrame) -> DataFrame:
     """Distinct credit transactions in the 31-column reporting layout.
 
@@ -74,9 +85,7 @@ def transaction_export(txn_feed: DataFrame, name_map: DataFrame) -> DataFrame:
         "type": F.lit("credit"),
         "verify": F.col("verify"),
     }
-    return cleaned.select(
-        *[(F.lit(_FILL[role]) if role in _FILL else sources[role]).cast(t).alias(c) for c, t, role in TRANSACTION_EXPORT_LAYOUT]
-    )
+    return conform(cleaned, TRANSACTION_EXPORT_LAYOUT, sources)
 
 
 def customer_export(debit_customers: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from cardwise.functions.parsing import (
     parse_timestamp,
 )
 from cardwise.operators.cleaning import canonicalize, latest_per_key, lookup_of, split_valid
+from cardwise.operators.offers import select_offers
 from cardwise.sources.store import upsert
 
 # Shared layout of the transaction table, in column order.
@@ -285,9 +286,32 @@ def card_accounts(holder_feed: DataFrame, statement_feed: DataFrame) -> tuple[Da
         ["source_file", "ucic", "card_type", "add_on_card", "type"],
         ["ucic", "card_type", "add_on_card", "type"],
     )
+    return attach_statement_codes(accounts, statement_feed), rejects
+
+
+def attach_statement_codes(accounts: DataFrame, statement_feed: DataFrame) -> DataFrame:
+    """Add ``bc1``/``bc2`` (block codes) of each credit account's latest statement line.
+
+    Debit accounts and accounts without statements get nulls. The latest line per account is a
+    grouped ``max(struct)``, so the join sees one statement row per account.
+    """
     codes = _latest_statements(statement_feed)
     out = accounts.join(codes, (accounts["account_no"] == codes["__acct"]) & (accounts["type"] == "credit"), "left")
-    return out.select(*ACCOUNT_COLUMNS), rejects
+    return out.select(*ACCOUNT_COLUMNS)
+
+
+def attach_persona(customers: DataFrame, persona_feed: DataFrame) -> DataFrame:
+    """Add persona and both last-transaction dates; customers without a persona line stay.
+
+    With several lines for a customer the greatest persona (null lowest) wins, with its dates.
+    """
+    persona = latest_per_key(
+        persona_feed,
+        ["ucic"],
+        ["persona", "last_txn_date_cred", "last_txn_date_debit"],
+        ["persona", "last_txn_date_cred", "last_txn_date_debit"],
+    )
+    return customers.join(persona, "ucic", "left")
 
 
 def _customers(
@@ -304,13 +328,7 @@ def _customers(
         keep,
     )
     latest = canonicalize(latest, lookup_of(name_map, "city"), "city", "cleaned_city_name")
-    persona = latest_per_key(
-        persona_feed,
-        ["ucic"],
-        ["persona", "last_txn_date_cred", "last_txn_date_debit"],
-        ["persona", "last_txn_date_cred", "last_txn_date_debit"],
-    )
-    out = latest.join(persona, "ucic", "left")
+    out = attach_persona(latest, persona_feed)
     return (
         out.select(
             "ucic",
@@ -383,10 +401,7 @@ def offer_catalog(
     Zero, empty or unreadable delivery dates become null. ``send_time`` is ``HH:mm:ss`` of
     ``time``. Optional filters keep offers whose type or rule equals one listed (case matters).
     """
-    if campaign_types is not None:
-        offers = offers.where(F.col("campaign_type").isin(campaign_types))
-    if rules is not None:
-        offers = offers.where(F.col("campaign_rules").isin(rules))
+    offers = select_offers(offers, rules, campaign_types)
     return offers.select(
         "offer_id",
         "campaign_id",

@@ -26,6 +26,17 @@ PRODUCT_RULES = {
 OFFER_FIELDS = ["offer_id", "campaign_id", "campaign_rules", "campaign_type", "card_type", "sms_text_1", "sms_text_2"]
 
 
+def select_offers(
+    offers: DataFrame, rules: list[str] | None = None, campaign_types: list[str] | None = None
+) -> DataFrame:
+    """Offers whose rule or campaign type equals one listed (case matters); ``None`` keeps all."""
+    if rules is not None:
+        offers = offers.where(F.col("campaign_rules").isin(rules))
+    if campaign_types is not None:
+        offers = offers.where(F.col("campaign_type").isin(campaign_types))
+    return offers
+
+
 def schedule_offers(offers: DataFrame, as_of: dt.date) -> DataFrame:
     """Offers with ``delivery_date``: the week_no-th named weekday of the run month at the offer's time.
 

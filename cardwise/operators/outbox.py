@@ -26,7 +26,7 @@ QUEUED = 0
 MESSAGE_KEY = ["customer_code", "offer_id", "delivery_date", "message_text"]
 
 
-def outbox_rows(decisions: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def build_outbox(decisions: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Nine-column outbox rows: id 0 (the store assigns it), status queued, no secondary offers."""
     return decisions.select(
         F.lit(0).cast("bigint").alias("msg_system_id"),
@@ -43,7 +43,7 @@ def outbox_rows(decisions: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 def new_outbox_rows(decisions: DataFrame, existing: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Outbox rows for ``decisions`` that ``existing`` does not already hold (null-safe key)."""
-    rows = outbox_rows(decisions, run_ts)
+    rows = build_outbox(decisions, run_ts)
     ex = existing.select(*[F.col(k).alias(f"__{k}") for k in MESSAGE_KEY]).distinct()
     cond = None
     for k in MESSAGE_KEY:

@@ -68,3 +68,9 @@ def quartile_of(id_col: Column, n: Column) -> Column:
     return (
         F.when(id_col < c, 1).when(id_col < 2 * c, 2).when(id_col < 3 * c, 3).otherwise(4).cast("int")
     )
+
+
+def quartiles(df: DataFrame, group: str, score: str, tiebreak: list[str]) -> DataFrame:
+    """Add ``id`` (0-based position by score descending, then ``tiebreak``) and ``quartile``."""
+    ranked = positions(df, group, score, tiebreak)
+    return ranked.withColumn("quartile", quartile_of(F.col("id"), F.col("group_rows"))).drop("group_rows")

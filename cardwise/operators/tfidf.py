@@ -20,9 +20,20 @@ def tagged_transactions(txns: DataFrame, accounts: DataFrame, tags: DataFrame) -
     tag table is broadcast by Catalyst when its estimated size is under the broadcast threshold.
     """
     t = attach_customer(card_transactions(txns), accounts)
+    return attach_tags(t, tags).select(
+        "ucic", "account_no", "date_of_txn", "amount", "cleaned_merchant_name", "tid", "range_subcat"
+    )
+
+
+def attach_tags(txns: DataFrame, tags: DataFrame) -> DataFrame:
+    """Add ``range_subcat`` where the clean merchant equals a tag's display name exactly.
+
+    Tags may fan out (a merchant with two tags gives two rows); untagged merchants drop out.
+    """
     tg = tags.select("display_merchant_name", "range_subcat")
-    j = t.join(tg, t["cleaned_merchant_name"] == tg["display_merchant_name"], "inner")
-    return j.select("ucic", "account_no", "date_of_txn", "amount", "cleaned_merchant_name", "tid", "range_subcat")
+    return txns.join(tg, txns["cleaned_merchant_name"] == tg["display_merchant_name"], "inner").drop(
+        "display_merchant_name"
+    )
 
 
 def customer_terms(tagged: DataFrame) -> DataFrame:

@@ -376,3 +376,35 @@ def campaign_backfill(
         F.col("__last.next_state").cast("int").alias("final_state"),
         F.col("__last.offer_id").cast("bigint").alias("last_offer_id"),
     )
+
+
+# Reporting exports ------------------------------------------------------------------------------
+def export_to_reporting_store(
+    spark: SparkSession,
+    folder: str,
+    url: str,
+    properties: dict[str, str] | None = None,
+    transactions_table: str = "transactions",
+    customers_table: str = "customers",
+) -> dict[str, DataFrame]:
+    """Append distinct credit transactions and debit customers to the relational reporting store.
+
+    Each export is compared with the target as it is now (read through the same connector) and
+    only rows it lacks are appended, in one batched write, so a retried export adds no
+    duplicates. Returns the appended rows per table.
+    """
+    from cardwise.operators.export import customer_export, transaction_export
+    from cardwise.sources.relational import append_new_rows, read_jdbc, write_jdbc
+
+    inp = Inputs(spark, folder)
+    exports = {
+        transactions_table: transaction_export(inp.raw.txn_feed, inp.raw.name_map),
+        customers_table: customer_export(inp.debit_customers()[0]),
+    }
+    appended = {}
+    for table, rows in exports.items():
+        existing = read_jdbc(spark, url, table, properties)
+        new = append_new_rows(rows, existing, rows.columns)
+        write_jdbc(new, url, table, properties)
+        appended[table] = new
+    return appended
