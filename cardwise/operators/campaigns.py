@@ -25,7 +25,7 @@ from cardwise.operators.offers import (
     schedule_offers_same_day,
     select_offers,
 )
-from cardwise.operators.rotation import advance_rotation, attach_state
+from cardwise.operators.rotation import STATE_COLUMNS, TRACK_COLUMNS, listed_states, transitions_frame
 
 DECISION_COLUMNS = [
     "ucic",
@@ -84,23 +84,98 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def decide_track(
-    audience: DataFrame,
-    rotation_log: DataFrame,
-    track: str,
-    picked_offers: DataFrame,
-    tokens: dict[str, Column] | None = None,
-    bank_name: str = DEFAULT_BANK_NAME,
+# Offer scope of each track: which offers it may send and how they are scheduled. "mandatory":
+# mandatory-type offers on the n-th weekday; "monthly": any offer on the n-th weekday;
+# "same_day": any offer at its time of day on the run date.
+TRACK_SCOPES = {
+    "mandatory_spend": "mandatory",
+    "mandatory_offer": "mandatory",
+    "cash_loan": "monthly",
+    "card_insurance": "monthly",
+    "limit_enhancement": "monthly",
+    "renewal_auto": "same_day",
+    "renewal_health": "same_day",
+    "renewal_life": "same_day",
+    "credit_activation": "same_day",
+    "credit_winback": "same_day",
+    "debit_activation": "same_day",
+    "debit_winback": "same_day",
+}
+
+# Template tokens filled from the audience row, and the tracks that fill them; other tracks
+# leave the token in the text.
+TRACK_TOKENS = {
+    LOAN_AMOUNT_TOKEN: ("amount", ["cash_loan"]),
+    INTEREST_TOKEN: ("interest", ["cash_loan"]),
+    NEW_LIMIT_TOKEN: ("limit_amount", ["limit_enhancement"]),
+}
+
+AUDIENCE_COLUMNS = ["ucic", "track", "card_type", "amount", "interest", "limit_amount"]
+
+
+def audience_of(df: DataFrame, track: str | Column) -> DataFrame:
+    """An audience in the common layout: ucic, track and the values the track's texts may need."""
+    tr = F.lit(track) if isinstance(track, str) else track
+    return df.select(
+        "ucic",
+        tr.alias("track"),
+        *[(F.col(c) if c in df.columns else F.lit(None)).cast("string").alias(c) for c in AUDIENCE_COLUMNS[2:]],
+    )
+
+
+def campaign_offers(offers: DataFrame, as_of: dt.date, scopes: list[str] | None = None) -> DataFrame:
+    """The offer each rule sends (per card type for feature offers), for every offer scope.
+
+    One small aggregate of the catalogue per scope, tagged with ``scope``.
+    """
+    built = {
+        "mandatory": lambda: offers_by_rule(
+            schedule_offers(select_offers(offers, campaign_types=MANDATORY_OFFER_TYPES), as_of)
+        ),
+        "monthly": lambda: offers_by_rule(schedule_offers(offers, as_of)),
+        "same_day": lambda: offers_by_rule(schedule_offers_same_day(offers, as_of)),
+    }
+    use = scopes or list(built)
+    return _union([built[s]().withColumn("scope", F.lit(s)) for s in use])
+
+
+def _by_track(mapping: dict[str, Column]) -> Column:
+    out = None
+    for t, c in mapping.items():
+        out = F.when(F.col("track") == t, c) if out is None else out.when(F.col("track") == t, c)
+    return out
+
+
+def decide(
+    audience: DataFrame, rotation_log: DataFrame, offers: DataFrame, bank_name: str = DEFAULT_BANK_NAME
 ) -> CampaignResult:
-    """Decisions of one track for an audience of distinct customers.
+    """Outcomes for an audience of (customer, track) rows across any number of tracks.
 
-    ``audience`` has ``ucic`` and the columns ``tokens`` refer to (and ``card_type`` for the
-    feature-offer rule). The rotation log is joined on ucic (one row per customer); the
-    transition table (fixed, a few rows per track) is broadcast, and the picked offers (one per
-    rule and card type) are left to Catalyst's size-based broadcast.
+    One plan for every track: the audience joins the rotation log once on ucic (each track
+    reads its own state column), the broadcast transition table on (track, effective state)
+    and the picked offers on (scope, rule, card type). ``offers`` comes from
+    :func:`campaign_offers`.
     """
-    a = advance_rotation(attach_state(audience, rotation_log, track), track)
-    o = picked_offers.select(
+    spark = audience.sparkSession
+    log = rotation_log.select("ucic", *[F.col(c).cast("int").alias(f"__s_{c}") for c in STATE_COLUMNS])
+    a = audience.join(log, "ucic", "left")
+    a = a.withColumn("state", _by_track({t: F.col(f"__s_{c}") for t, c in TRACK_COLUMNS.items()}).cast("int"))
+    a = a.withColumn(
+        "__eff",
+        _by_track({t: F.when(F.col("state").isin(listed_states(t)), F.col("state")) for t in TRACK_COLUMNS}).cast(
+            "int"
+        ),
+    ).withColumn("__scope", _by_track({t: F.lit(s) for t, s in TRACK_SCOPES.items()}))
+    tr = transitions_frame(spark).select(
+        F.col("track").alias("__ttrack"), F.col("state").alias("__tstate"), "rule", "text_no", "next_state"
+    )
+    a = a.join(
+        F.broadcast(tr),
+        (F.col("track") == F.col("__ttrack")) & F.col("__eff").eqNullSafe(F.col("__tstate")),
+        "inner",
+    )
+    o = offers.select(
+        F.col("scope").alias("__oscope"),
         F.col("campaign_rules").alias("__rule"),
         F.col("card_type").alias("__card"),
         "offer_id",
@@ -109,18 +184,23 @@ def decide_track(
         "sms_text_2",
         "delivery_date",
     )
-    card = F.col("card_type") if "card_type" in audience.columns else F.lit(None).cast("string")
-    match = (F.col("rule") == F.col("__rule")) & (
-        ((F.col("rule") == FEATURE_OFFER_RULE) & (F.col("__card") == card))
-        | ((F.col("rule") != FEATURE_OFFER_RULE) & F.col("__card").isNull())
+    match = (
+        (F.col("__scope") == F.col("__oscope"))
+        & (F.col("rule") == F.col("__rule"))
+        & (
+            ((F.col("rule") == FEATURE_OFFER_RULE) & (F.col("__card") == F.col("card_type")))
+            | ((F.col("rule") != FEATURE_OFFER_RULE) & F.col("__card").isNull())
+        )
     )
     j = a.join(o, match, "left")
     text = F.when(F.col("text_no") == 1, F.col("sms_text_1")).otherwise(F.col("sms_text_2"))
     values = {BANK_TOKEN: F.lit(bank_name)}
-    values.update(tokens or {})
-    j = j.withColumn("message_text", render_template(text, values)).withColumn("track", F.lit(track))
+    for token, (col, tracks) in TRACK_TOKENS.items():
+        # A track that does not fill a token replaces it with itself, leaving it in the text.
+        values[token] = F.when(F.col("track").isin(tracks), F.col(col)).otherwise(F.lit(token))
+    message = render_template(text, values)
     reason = F.when(F.col("offer_id").isNull(), F.lit("no_qualifying_offer")).when(
-        F.col("message_text").isNull(), F.lit("missing_template_value")
+        message.isNull(), F.lit("missing_template_value")
     )
     outcomes = j.select(
         "ucic",
@@ -130,99 +210,121 @@ def decide_track(
         "offer_id",
         "campaign_id",
         F.col("delivery_date").cast("timestamp_ntz").alias("delivery_date"),
-        "message_text",
+        message.alias("message_text"),
         reason.alias("reason"),
     )
     return CampaignResult(outcomes)
 
 
+def decide_track(
+    audience: DataFrame,
+    rotation_log: DataFrame,
+    track: str,
+    offers: DataFrame,
+    bank_name: str = DEFAULT_BANK_NAME,
+) -> CampaignResult:
+    """Outcomes of one track for an audience of distinct customers (``offers`` as for :func:`decide`)."""
+    return decide(audience_of(audience, track), rotation_log, offers, bank_name)
+
+
 def _combine(results: list[CampaignResult]) -> CampaignResult:
     return CampaignResult(_union([r.outcomes for r in results]))
 
 
+def mandatory_audience(accounts: DataFrame) -> DataFrame:
+    """Every credit card holder on both mandatory tracks, with their lowest credit account's card type."""
+    holders = credit_holders(accounts)
+    return audience_of(holders, "mandatory_spend").unionByName(audience_of(holders, "mandatory_offer"))
+
+
+def product_audience(eligibility: DataFrame, as_of: dt.date, products: list[str] | None = None) -> DataFrame:
+    """Product list members whose campaign runs this month; the track is the product."""
+    e = in_season(eligibility, as_of)
+    if products is not None:
+        e = e.where(F.col("product").isin(products))
+    return audience_of(e, F.col("product"))
+
+
+RENEWAL_TRACKS = {"auto": "renewal_auto", "health": "renewal_health", "life": "renewal_life"}
+
+
+def renewal_audience(due: DataFrame) -> DataFrame:
+    """Customers with a renewal due, one row per due kind, on the kind's renewal track."""
+    kinds = F.create_map(*[x for k, t in RENEWAL_TRACKS.items() for x in (F.lit(k), F.lit(t))])
+    return audience_of(due.select("ucic", "kind").distinct(), kinds[F.col("kind")])
+
+
+DORMANCY_TRACKS = {
+    "credit_activation": ("credit", "never_used"),
+    "credit_winback": ("credit", "inactive"),
+    "debit_activation": ("debit", "never_used"),
+    "debit_winback": ("debit", "inactive"),
+}
+
+
+def dormancy_audience(customers: DataFrame, as_of: dt.date, tracks: list[str] | None = None) -> DataFrame:
+    """Never-used and inactive card holders on their activation or win-back track."""
+    segments = dormancy_segments(customers, as_of)
+    use = tracks or list(DORMANCY_TRACKS)
+    track = _by_segment({t: DORMANCY_TRACKS[t] for t in use})
+    return audience_of(segments.withColumn("__track", track).where(F.col("__track").isNotNull()), F.col("__track"))
+
+
+def _by_segment(mapping: dict[str, tuple[str, str]]) -> Column:
+    out = None
+    for t, (product, segment) in mapping.items():
+        cond = (F.col("product") == product) & (F.col("segment") == segment)
+        out = F.when(cond, F.lit(t)) if out is None else out.when(cond, F.lit(t))
+    return out
+
+
 def mandatory_campaign(
     accounts: DataFrame, offers: DataFrame, rotation_log: DataFrame, as_of: dt.date, bank_name: str = DEFAULT_BANK_NAME
 ) -> CampaignResult:
     """Two monthly messages per credit card holder: the rotating spend offer text, and a rotating
     feature, bank or programme offer (the feature offer matches the card type of the holder's
     lowest credit account)."""
-    audience = credit_holders(accounts)
-    picked = offers_by_rule(schedule_offers(select_offers(offers, campaign_types=MANDATORY_OFFER_TYPES), as_of))
-    return _combine(
-        [
-            decide_track(audience, rotation_log, "mandatory_spend", picked, bank_name=bank_name),
-            decide_track(audience, rotation_log, "mandatory_offer", picked, bank_name=bank_name),
-        ]
-    )
+    return decide(mandatory_audience(accounts), rotation_log, campaign_offers(offers, as_of, ["mandatory"]), bank_name)
 
 
-def _product_audience(eligibility: DataFrame, product: str, as_of: dt.date) -> DataFrame:
-    return in_season(eligibility.where(F.col("product") == product), as_of).drop("product")
+def _product_campaign(eligibility, offers, rotation_log, as_of, bank_name, products) -> CampaignResult:
+    audience = product_audience(eligibility, as_of, products)
+    return decide(audience, rotation_log, campaign_offers(offers, as_of, ["monthly"]), bank_name)
 
 
 def cash_loan_campaign(
     eligibility: DataFrame, offers: DataFrame, rotation_log: DataFrame, as_of: dt.date, bank_name: str = DEFAULT_BANK_NAME
 ) -> CampaignResult:
     """Pre-approved cash loans in even months, texts filled with the customer's amount and interest."""
-    audience = _product_audience(eligibility, "cash_loan", as_of)
-    picked = offers_by_rule(schedule_offers(offers, as_of))
-    tokens = {LOAN_AMOUNT_TOKEN: F.col("amount"), INTEREST_TOKEN: F.col("interest")}
-    return decide_track(audience, rotation_log, "cash_loan", picked, tokens, bank_name)
+    return _product_campaign(eligibility, offers, rotation_log, as_of, bank_name, ["cash_loan"])
 
 
 def card_insurance_campaign(
     eligibility: DataFrame, offers: DataFrame, rotation_log: DataFrame, as_of: dt.date, bank_name: str = DEFAULT_BANK_NAME
 ) -> CampaignResult:
     """Card protection insurance in June and December; the list's flag is not used."""
-    audience = _product_audience(eligibility, "card_insurance", as_of)
-    picked = offers_by_rule(schedule_offers(offers, as_of))
-    return decide_track(audience, rotation_log, "card_insurance", picked, bank_name=bank_name)
+    return _product_campaign(eligibility, offers, rotation_log, as_of, bank_name, ["card_insurance"])
 
 
 def limit_enhancement_campaign(
     eligibility: DataFrame, offers: DataFrame, rotation_log: DataFrame, as_of: dt.date, bank_name: str = DEFAULT_BANK_NAME
 ) -> CampaignResult:
     """Credit limit increases in January, April, July and November, texts with the new limit."""
-    audience = _product_audience(eligibility, "limit_enhancement", as_of)
-    picked = offers_by_rule(schedule_offers(offers, as_of))
-    tokens = {NEW_LIMIT_TOKEN: F.col("limit_amount")}
-    return decide_track(audience, rotation_log, "limit_enhancement", picked, tokens, bank_name)
+    return _product_campaign(eligibility, offers, rotation_log, as_of, bank_name, ["limit_enhancement"])
 
 
 def soft_mandatory_campaigns(
     eligibility: DataFrame, offers: DataFrame, rotation_log: DataFrame, as_of: dt.date, bank_name: str = DEFAULT_BANK_NAME
 ) -> CampaignResult:
     """Cash loan, card insurance and limit enhancement for one date; out-of-season ones add nothing."""
-    return _combine(
-        [
-            cash_loan_campaign(eligibility, offers, rotation_log, as_of, bank_name),
-            card_insurance_campaign(eligibility, offers, rotation_log, as_of, bank_name),
-            limit_enhancement_campaign(eligibility, offers, rotation_log, as_of, bank_name),
-        ]
-    )
-
-
-RENEWAL_TRACKS = {"auto": "renewal_auto", "health": "renewal_health", "life": "renewal_life"}
+    return _product_campaign(eligibility, offers, rotation_log, as_of, bank_name, None)
 
 
 def renewal_campaign(
     due: DataFrame, offers: DataFrame, rotation_log: DataFrame, as_of: dt.date, bank_name: str = DEFAULT_BANK_NAME
 ) -> CampaignResult:
     """Auto, health and life renewal reminders, each product an independent track."""
-    picked = offers_by_rule(schedule_offers_same_day(offers, as_of))
-    results = []
-    for kind, track in RENEWAL_TRACKS.items():
-        audience = due.where(F.col("kind") == kind).select("ucic").distinct()
-        results.append(decide_track(audience, rotation_log, track, picked, bank_name=bank_name))
-    return _combine(results)
-
-
-DORMANCY_TRACKS = {
-    "credit_activation": ("credit", "never_used"),
-    "credit_winback": ("credit", "inactive"),
-    "debit_activation": ("debit", "never_used"),
-    "debit_winback": ("debit", "inactive"),
-}
+    return decide(renewal_audience(due), rotation_log, campaign_offers(offers, as_of, ["same_day"]), bank_name)
 
 
 def dormancy_campaign(
@@ -234,14 +336,8 @@ def dormancy_campaign(
     tracks: list[str] | None = None,
 ) -> CampaignResult:
     """Activation (never used) and win-back (inactive) cycles for credit and debit cards."""
-    segments = dormancy_segments(customers, as_of)
-    picked = offers_by_rule(schedule_offers_same_day(offers, as_of))
-    results = []
-    for track in tracks or list(DORMANCY_TRACKS):
-        product, segment = DORMANCY_TRACKS[track]
-        audience = segments.where((F.col("product") == product) & (F.col("segment") == segment)).select("ucic")
-        results.append(decide_track(audience, rotation_log, track, picked, bank_name=bank_name))
-    return _combine(results)
+    audience = dormancy_audience(customers, as_of, tracks)
+    return decide(audience, rotation_log, campaign_offers(offers, as_of, ["same_day"]), bank_name)
 
 
 def credit_activation_campaign(

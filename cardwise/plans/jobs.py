@@ -170,8 +170,10 @@ class CampaignInputs:
     def get(self, name: str) -> DataFrame:
         return self.tables[name] if name in self.tables else self._build(name)
 
-    def materialize(self, store: Store, rel: str, parts: list[str]) -> "CampaignInputs":
-        needed = {"offers"}
+    @staticmethod
+    def needed(parts: list[str]) -> set[str]:
+        """The derived tables the campaign families of ``parts`` read."""
+        needed = set()
         if "mandatory" in parts:
             needed.add("accounts")
         if "soft_mandatory" in parts:
@@ -180,8 +182,12 @@ class CampaignInputs:
             needed.add("insurance_profile")
         if "dormancy" in parts:
             needed.add("customers")
+        return needed
+
+    def materialize(self, store: Store, rel: str, names: set[str]) -> "CampaignInputs":
+        """Write the named tables once under ``rel`` and read them back from there."""
         tables = dict(self.tables)
-        for name in sorted(needed - set(tables)):
+        for name in sorted(set(names) - set(tables)):
             tables[name] = store.write_once(self._build(name), f"{rel}/{name}")
         return CampaignInputs(self.inp, tables)
 
@@ -196,18 +202,18 @@ def campaign_decisions(
     """Outcomes of the named campaign families for one date, against the given rotation state."""
     ci = inputs if isinstance(inputs, CampaignInputs) else CampaignInputs(inputs)
     parts = parts or CAMPAIGN_GROUPS["daily"]
-    offers = ci.get("offers")
-    results = []
+    audiences = []
     if "mandatory" in parts:
-        results.append(campaigns.mandatory_campaign(ci.get("accounts"), offers, rotation_log, as_of, bank_name))
+        audiences.append(campaigns.mandatory_audience(ci.get("accounts")))
     if "soft_mandatory" in parts:
-        results.append(campaigns.soft_mandatory_campaigns(ci.get("eligibility"), offers, rotation_log, as_of, bank_name))
+        audiences.append(campaigns.product_audience(ci.get("eligibility"), as_of))
     if "renewal" in parts:
-        due = insurance.renewals_due(ci.get("insurance_profile"), as_of)
-        results.append(campaigns.renewal_campaign(due, offers, rotation_log, as_of, bank_name))
+        audiences.append(campaigns.renewal_audience(insurance.renewals_due(ci.get("insurance_profile"), as_of)))
     if "dormancy" in parts:
-        results.append(campaigns.dormancy_campaign(ci.get("customers"), offers, rotation_log, as_of, bank_name))
-    return campaigns.CampaignResult(reduce(DataFrame.unionByName, [r.outcomes for r in results]))
+        audiences.append(campaigns.dormancy_audience(ci.get("customers"), as_of))
+    audience = reduce(DataFrame.unionByName, audiences)
+    offers = campaigns.campaign_offers(ci.get("offers"), as_of)
+    return campaigns.decide(audience, rotation_log, offers, bank_name)
 
 
 def next_rotation(rotation_log: DataFrame, decisions: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -247,13 +253,18 @@ class CampaignStore:
     def __init__(self, store: Store, inp: Inputs):
         self.store = store
         self.inp = inp
+        self._completed: list[tuple[int, str]] | None = None
 
     def completed(self) -> list[tuple[int, str]]:
-        if not self.store.children("_runs"):
-            return []
-        # One row per completed run: a bounded bookkeeping table, not customer data.
-        rows = self.store.read("_runs").select("seq", "run").collect()
-        return sorted((int(r["seq"]), r["run"]) for r in rows)
+        """Completed runs in order, read once and kept until this store object marks a run."""
+        if self._completed is None:
+            if not self.store.children("_runs"):
+                self._completed = []
+            else:
+                # One row per completed run: a bounded bookkeeping table, not customer data.
+                rows = self.store.read("_runs").select("seq", "run").collect()
+                self._completed = sorted((int(r["seq"]), r["run"]) for r in rows)
+        return self._completed
 
     def seq_of(self, run: str) -> int | None:
         for s, r in self.completed():
@@ -288,6 +299,7 @@ class CampaignStore:
         self.store.spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode(
             "overwrite"
         ).parquet(self.store.path(f"_runs/seq={seq}"))
+        self._completed = None
 
 
 def run_campaigns(
@@ -316,7 +328,10 @@ def run_campaigns(
         return campaigns.decisions_of(cs.outcomes(done))
     seq = cs.last_seq() + 1
     parts = CAMPAIGN_GROUPS[group]
-    ci = (inputs or CampaignInputs(inp)).materialize(store, f"inputs/seq={seq}", parts)
+    # The derived inputs are stored once per run, so the decision plan and every later step
+    # start from small stored tables instead of re-deriving them from the raw feeds.
+    needed = CampaignInputs.needed(parts) | ({"accounts"} if group == "daily" else set())
+    ci = (inputs or CampaignInputs(inp)).materialize(store, f"inputs/seq={seq}", needed)
     rotation_before = cs.rotation()
     ledger_before = cs.ledger()
     outbox_before = cs.outbox()
@@ -357,14 +372,15 @@ def campaign_backfill(
     previous one wrote, and summarise per customer and track: messages, final state, last offer."""
     seqs = []
     inp = Inputs(spark, folder)
-    cs = CampaignStore(store, inp)
     # Inputs that do not depend on the run date are materialized once for all months.
-    shared = CampaignInputs(inp).materialize(store, "inputs/backfill", CAMPAIGN_GROUPS["daily"])
+    shared = CampaignInputs(inp).materialize(
+        store, "inputs/backfill", CampaignInputs.needed(CAMPAIGN_GROUPS["daily"])
+    )
     for k in range(months):
         y, m = divmod(start.month - 1 + k, 12)
         as_of = dt.date(start.year + y, m + 1, 1)
         run_campaigns(spark, folder, store, as_of, "daily", bank_name, inputs=shared)
-        seqs.append(cs.seq_of(f"daily/as_of={as_of}"))
+        seqs.append(CampaignStore(store, inp).seq_of(f"daily/as_of={as_of}"))
     all_decisions = store.read("outcomes").where(F.col("reason").isNull() & F.col("seq").isin(seqs))
     return all_decisions.groupBy("ucic", "track").agg(
         F.count(F.lit(1)).cast("bigint").alias("messages"),
