@@ -529,3 +529,110 @@ spend AS (
 SELECT * FROM spend WHERE message_text IS NOT NULL
 UNION ALL SELECT * FROM offer_msgs WHERE offer_id IS NOT NULL AND message_text IS NOT NULL
 """
+
+
+def _same_day_offer_sql(rule: str) -> str:
+    return f"""
+  SELECT offer_id, campaign_id, sms_text_1, sms_text_2,
+    make_timestamp(2016, 7, 1, hour(time), minute(time), CAST(second(time) AS DOUBLE)) AS delivery_date
+  FROM offer_catalog WHERE campaign_rules = '{rule}' AND time IS NOT NULL
+  ORDER BY offer_id LIMIT 1
+"""
+
+
+def _dormancy_campaign_sql(track: str, product: str, segment: str, column: str, steps: dict, default: tuple) -> str:
+    """Outcome rows of one dormancy track; ``steps`` maps a stored state to (rule, text, next)."""
+    cases = []
+    for state, (rule, text, nxt) in steps.items():
+        cases.append((f"s.state = {state}", rule, text, nxt))
+    rule_case = "CASE " + " ".join(f"WHEN {c} THEN '{r}'" for c, r, _, _ in cases) + f" ELSE '{default[0]}' END"
+    text_case = "CASE " + " ".join(f"WHEN {c} THEN {t}" for c, _, t, _ in cases) + f" ELSE {default[1]} END"
+    next_case = "CASE " + " ".join(f"WHEN {c} THEN {n}" for c, _, _, n in cases) + f" ELSE {default[2]} END"
+    rules = sorted({r for _, r, _, _ in cases} | {default[0]})
+    offers = " UNION ALL ".join(f"SELECT '{r}' AS rule, * FROM ({_same_day_offer_sql(r)})" for r in rules)
+    return f"""
+WITH aud AS (SELECT ucic FROM ({DORMANCY_SEGMENTS_SQL}) WHERE product = '{product}' AND segment = '{segment}'),
+s AS (SELECT a.ucic, r.{column} AS state FROM aud a LEFT JOIN rotation_log r USING (ucic)),
+d AS (SELECT ucic, state, {rule_case} AS rule, {text_case} AS text_no, {next_case} AS next_state FROM s),
+o AS ({offers})
+SELECT d.ucic, '{track}' AS track, d.state, d.next_state, o.offer_id, o.campaign_id, o.delivery_date,
+  replace(CASE WHEN d.text_no = 1 THEN o.sms_text_1 ELSE o.sms_text_2 END, '<bn>', 'RBL bank') AS message_text
+FROM d JOIN o ON o.rule = d.rule
+WHERE CASE WHEN d.text_no = 1 THEN o.sms_text_1 ELSE o.sms_text_2 END IS NOT NULL
+"""
+
+
+CREDIT_ACTIVATION_CAMPAIGN_SQL = _dormancy_campaign_sql(
+    "credit_activation", "credit", "never_used", "credit_nump",
+    {1: ("Spend offer wall", 2, 2), 2: ("NUMP card replacement", 2, 3), 3: ("Bank offer wall", 2, 1)},
+    ("Bank offer wall", 1, 1),
+)
+CREDIT_WINBACK_CAMPAIGN_SQL = _dormancy_campaign_sql(
+    "credit_winback", "credit", "inactive", "credit_inactive",
+    {1: ("Spend offer wall", 2, 2), 2: ("Bank offer wall", 2, 3)},
+    ("Bank offer wall", 1, 1),
+)
+DEBIT_ACTIVATION_CAMPAIGN_SQL = _dormancy_campaign_sql(
+    "debit_activation", "debit", "never_used", "debit_nump",
+    {1: ("Spend offer wall", 2, 2), 2: ("NUNP Tax saving", 2, 3), 3: ("Bank offer wall", 2, 1)},
+    ("Bank offer wall", 1, 1),
+)
+DEBIT_WINBACK_CAMPAIGN_SQL = _dormancy_campaign_sql(
+    "debit_winback", "debit", "inactive", "debit_inactive",
+    {1: ("Trending offer", 2, 2)},
+    ("Trending offer", 1, 1),
+)
+
+
+def _product_campaign_sql(product: str, rule: str, months: str, as_of: str, fills: dict[str, str]) -> str:
+    replaced = "replace(text, '<bn>', 'RBL bank')"
+    missing = []
+    for token, col in fills.items():
+        replaced = f"replace({replaced}, '{token}', coalesce({col}, ''))"
+        missing.append(f"(contains(text, '{token}') AND coalesce({col}, '') = '')")
+    keep = "NOT (" + " OR ".join(missing) + ")" if missing else "TRUE"
+    return f"""
+WITH aud AS (SELECT * FROM ({ELIGIBILITY_SQL}) WHERE product = '{product}' AND month({as_of}) IN ({months})),
+st AS (SELECT a.*, r.{product} AS state FROM aud a LEFT JOIN rotation_log r USING (ucic)),
+offer AS (SELECT * FROM (SELECT *, row_number() OVER (ORDER BY offer_id) AS rn
+    FROM ({_schedule_sql(as_of)}) WHERE campaign_rules = '{rule}' AND delivery_ts IS NOT NULL) WHERE rn = 1),
+d AS (
+  SELECT st.*, CASE WHEN st.state = 1 THEN 2 ELSE 1 END AS next_state, o.offer_id, o.campaign_id,
+    o.delivery_ts AS delivery_date, CASE WHEN st.state = 1 THEN o.sms_text_2 ELSE o.sms_text_1 END AS text
+  FROM st CROSS JOIN offer o
+)
+SELECT ucic, '{product}' AS track, state, next_state, offer_id, campaign_id, delivery_date, {replaced} AS message_text
+FROM d WHERE text IS NOT NULL AND {keep}
+"""
+
+
+CARD_INSURANCE_CAMPAIGN_SQL = _product_campaign_sql("card_insurance", "Card insurance", "6, 12", PRODUCT_AS_OF, {})
+LIMIT_ENHANCEMENT_CAMPAIGN_SQL = _product_campaign_sql(
+    "limit_enhancement", "Limit enhancement", "1, 4, 7, 11", AS_OF, {"<lef>": "limit_amount"}
+)
+
+RENEWAL_CAMPAIGN_SQL = f"""
+WITH due AS (SELECT DISTINCT ucic, kind FROM ({RENEWALS_DUE_SQL})),
+t AS (
+  SELECT d.ucic, d.kind,
+    CASE d.kind WHEN 'auto' THEN 'renewal_auto' WHEN 'health' THEN 'renewal_health' ELSE 'renewal_life' END AS track,
+    CASE d.kind WHEN 'auto' THEN r.auto WHEN 'health' THEN r.health ELSE r.life END AS state,
+    CASE d.kind WHEN 'auto' THEN 'Auto Insurance renewal' WHEN 'health' THEN 'Health insurance renewal'
+      ELSE 'Life insurance' END AS rule
+  FROM due d LEFT JOIN rotation_log r USING (ucic)
+), o AS (
+  SELECT * FROM (SELECT campaign_rules, offer_id, campaign_id, sms_text_1, sms_text_2,
+      make_timestamp(2016, 7, 1, hour(time), minute(time), CAST(second(time) AS DOUBLE)) AS delivery_date,
+      row_number() OVER (PARTITION BY campaign_rules ORDER BY offer_id) AS rn
+    FROM offer_catalog WHERE time IS NOT NULL) WHERE rn = 1
+)
+SELECT t.ucic, t.track, t.state, CASE WHEN t.state = 1 THEN 2 ELSE 1 END AS next_state, o.offer_id, o.campaign_id,
+  o.delivery_date, replace(CASE WHEN t.state = 1 THEN o.sms_text_2 ELSE o.sms_text_1 END, '<bn>', 'RBL bank') AS message_text
+FROM t JOIN o ON o.campaign_rules = t.rule
+WHERE CASE WHEN t.state = 1 THEN o.sms_text_2 ELSE o.sms_text_1 END IS NOT NULL
+"""
+
+COHORT_RESTRICTION_SQL = f"""
+SELECT ucic, persona, last_txn_date_cred, last_txn_date_debit FROM ({CUSTOMER_MASTER_SQL})
+WHERE ucic IN (SELECT trim(ucic) FROM eligibility_feed WHERE ucic IS NOT NULL)
+"""

@@ -57,10 +57,18 @@ CASES = {
     "template_render": (cq.template_render, ref.TEMPLATE_RENDER_SQL),
     "cash_loan_campaign": (cq.cash_loan_campaign, ref.CASH_LOAN_CAMPAIGN_SQL),
     "mandatory_campaign": (cq.mandatory_campaign, ref.MANDATORY_CAMPAIGN_SQL),
+    "card_insurance_campaign": (cq.card_insurance_campaign, ref.CARD_INSURANCE_CAMPAIGN_SQL),
+    "limit_enhancement_campaign": (cq.limit_enhancement_campaign, ref.LIMIT_ENHANCEMENT_CAMPAIGN_SQL),
+    "renewal_campaign": (cq.renewal_campaign, ref.RENEWAL_CAMPAIGN_SQL),
+    "credit_activation_campaign": (cq.credit_activation_campaign, ref.CREDIT_ACTIVATION_CAMPAIGN_SQL),
+    "credit_winback_campaign": (cq.credit_winback_campaign, ref.CREDIT_WINBACK_CAMPAIGN_SQL),
+    "debit_activation_campaign": (cq.debit_activation_campaign, ref.DEBIT_ACTIVATION_CAMPAIGN_SQL),
+    "debit_winback_campaign": (cq.debit_winback_campaign, ref.DEBIT_WINBACK_CAMPAIGN_SQL),
+    "cohort_restriction": (cq.cohort_restriction, ref.COHORT_RESTRICTION_SQL),
 }
 
 # Queries whose result may be empty on a given copy of the tables.
-MAY_BE_EMPTY = {"renewals_due", "attribution_audit"}
+MAY_BE_EMPTY = {"renewals_due", "attribution_audit", "renewal_campaign"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
