@@ -211,10 +211,12 @@ def outbox_build(
     as_of: dt.date = DEFAULT_AS_OF,
     run_ts: dt.datetime | None = None,
     bank_name: str = DEFAULT_BANK_NAME,
+    group: str = "mandatory",
 ) -> DataFrame:
-    """Outbox rows for the day's campaign decisions, skipping messages already queued."""
+    """Outbox rows for one campaign's messages (mandatory by default), skipping messages already queued."""
     inp = Inputs(spark, folder)
-    decisions = jobs.campaign_decisions(inp, inp.raw.rotation_log, as_of, bank_name).decisions
+    parts = jobs.CAMPAIGN_GROUPS[group]
+    decisions = jobs.campaign_decisions(inp, inp.raw.rotation_log, as_of, bank_name, parts).decisions
     ts = run_ts or dt.datetime(as_of.year, as_of.month, as_of.day)
     return outbox.new_outbox_rows(decisions, inp.raw.message_outbox, ts)
 
