@@ -56,8 +56,8 @@ def _document_frequency(terms: DataFrame) -> DataFrame:
         .groupBy("range_subcat")
         .agg(F.count("ucic").cast("bigint").alias("doc_freq"))
     )
-    total = terms.select("ucic").distinct().agg(F.count(F.lit(1)).cast("bigint").alias("total_docs"))
-    return per_term.crossJoin(F.broadcast(total)).select("range_subcat", "doc_freq", "total_docs")
+    total = terms.select("ucic").distinct().agg(F.count(F.lit(1)).cast("bigint"))
+    return per_term.select("range_subcat", "doc_freq", total.scalar().alias("total_docs"))
 
 
 def document_frequency(tagged: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def document_frequency(tagged: DataFrame) -> DataFrame:
 
     Each customer-term pair appears once in :func:`customer_terms`, so counting its rows per
     term counts distinct customers without a global distinct. ``total_docs`` is one value,
-    attached by a one-row broadcast join.
+    computed once as a scalar subquery.
     """
     return _document_frequency(customer_terms(tagged))
 
@@ -102,5 +102,5 @@ def approx_term_reach(tagged: DataFrame, rsd: float = 0.008) -> DataFrame:
         .groupBy("range_subcat")
         .agg(F.approx_count_distinct("ucic", rsd).cast("bigint").alias("approx_customers"))
     )
-    total = tagged.agg(F.approx_count_distinct("ucic", rsd).cast("bigint").alias("approx_total"))
-    return per_term.crossJoin(F.broadcast(total))
+    total = tagged.agg(F.approx_count_distinct("ucic", rsd).cast("bigint"))
+    return per_term.select("range_subcat", "approx_customers", total.scalar().alias("approx_total"))

@@ -30,12 +30,12 @@ def _counts(spark: SparkSession, parts: list[tuple[str, DataFrame, DataFrame | N
     """One row per target with written and rejected line counts (computed by Spark, one job)."""
     frames = []
     for target, written, rejected in parts:
-        w = written.agg(F.count(F.lit(1)).cast("bigint").alias("written"))
-        if rejected is None:
-            r = spark.range(1).select(F.lit(0).cast("bigint").alias("rejected"))
-        else:
-            r = rejected.agg(F.count(F.lit(1)).cast("bigint").alias("rejected"))
-        frames.append(w.crossJoin(r).select(F.lit(target).alias(name), "written", "rejected"))
+        r = F.lit(0).cast("bigint") if rejected is None else rejected.agg(F.count(F.lit(1)).cast("bigint")).scalar()
+        frames.append(
+            written.agg(F.count(F.lit(1)).cast("bigint").alias("written")).select(
+                F.lit(target).alias(name), "written", r.alias("rejected")
+            )
+        )
     return reduce(DataFrame.unionByName, frames)
 
 
