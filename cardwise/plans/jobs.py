@@ -58,7 +58,14 @@ def feed_ingest_run(spark: SparkSession, folder: str, store: Store) -> DataFrame
 
     write_snapshot(customers, store.path("ingest/customer"), replace=True)
     write_snapshot(accounts, store.path("ingest/account"), replace=True)
-    write_snapshot(txns, store.path("ingest/transaction"), replace=True, partition_by=["type"])
+    # Partitioned by type and month so date-bounded readers prune; each task writes the partitions
+    # it holds, so no month is funnelled through one task.
+    write_snapshot(
+        txns.withColumn("txn_month", F.date_format("date_of_txn", "yyyy-MM")),
+        store.path("ingest/transaction"),
+        replace=True,
+        partition_by=["type", "txn_month"],
+    )
     write_snapshot(stmts, store.path("ingest/credit_statement"), replace=True)
     write_snapshot(credit_rej.unionByName(debit_rej), store.path("ingest/rejects/customer"), replace=True)
     write_snapshot(account_rej, store.path("ingest/rejects/account"), replace=True)
