@@ -48,15 +48,22 @@ def classify_insurance(txns: DataFrame, accounts: DataFrame) -> DataFrame:
 def insurance_profile(classified: DataFrame) -> DataFrame:
     """Per transacting customer: the latest life, health and auto payment and holding flags.
 
-    One grouped pass: for each kind, ``max(struct(date, amount))`` over that kind's dated rows
-    picks the latest payment, the larger amount on a tie. Customers with no insurance keep a
-    row with nulls and zero flags.
+    Only insurance payments (a small slice of all card spend) go through the per-kind
+    ``max(struct(date, amount))`` aggregate, which picks the latest payment and the larger amount
+    on a tie; the customer list itself is a hash-aggregated distinct over all transactions.
+    Customers with no insurance keep a row with nulls and zero flags.
     """
+    customers = classified.select("ucic").distinct()
+    dated = F.col("date_of_txn").isNotNull()
+    payments = classified.where(
+        dated & ((F.col("is_life") == 1) | (F.col("is_health") == 1) | (F.col("is_auto") == 1))
+    )
     aggs = []
     for k in KINDS:
-        hit = (F.col(f"is_{k}") == 1) & F.col("date_of_txn").isNotNull()
+        hit = F.col(f"is_{k}") == 1
         aggs.append(F.max(F.when(hit, F.struct("date_of_txn", "amount"))).alias(f"__{k}"))
-    g = classified.groupBy("ucic").agg(*aggs)
+    latest = payments.groupBy("ucic").agg(*aggs)
+    g = customers.join(latest, "ucic", "left")
     cols = ["ucic"]
     for k in KINDS:
         cols += [

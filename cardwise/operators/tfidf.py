@@ -78,7 +78,9 @@ def tfidf_affinity(tagged: DataFrame) -> DataFrame:
     """
     terms = customer_terms(tagged)
     tf = terms.where(F.col("range_subcat").isNotNull())
-    j = tf.join(_document_frequency(terms), "range_subcat", "inner")
+    # One row per sub-category: bounded by the merchant tag table, so it is broadcast and a
+    # popular sub-category never gathers its customers in one shuffle partition.
+    j = tf.join(F.broadcast(_document_frequency(terms)), "range_subcat", "inner")
     score_idf = idf("total_docs", "doc_freq")
     return j.select(
         "ucic",

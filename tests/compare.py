@@ -52,7 +52,7 @@ def assert_same_rows(df: DataFrame, folder: str, sql: str, columns: list[str] |
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(folder, sql)
     cols = columns or s_cols
-    assert set(cols) <= set(d_cols), f"reference lacks columns {set(cols) - set(d_cols)}"
+    assert set(cols) <= set(d_cols), f"SQL result lacks columns {set(cols) - set(d_cols)}"
     si = [s_cols.index(c) for c in cols]
     di = [d_cols.index(c) for c in cols]
     got = Counter(tuple(canon(r[i]) for i in si) for r in s_rows)
