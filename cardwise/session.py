@@ -26,9 +26,19 @@ def configure(spark: SparkSession, overrides: dict[str, str] | None = None) -> S
     return spark
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024**2, floor: int = 200) -> int:
+    """Initial shuffle partition count so that each partition starts near ``target_bytes``.
+
+    Adaptive execution coalesces small partitions afterwards, so starting high is cheap; starting
+    low makes skew splitting and spilling the only defence. About 400k for 100 TB of input.
+    """
+    return max(floor, -(-input_bytes // target_bytes))
+
+
 def build_session(app_name: str = "cardwise", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the recommended settings; the cluster's own settings (master, checkpoint
-    folder) apply unless given here."""
+    folder) apply unless given here. Pass ``shuffle_partitions`` from
+    :func:`shuffle_partitions_for` for large inputs."""
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
