@@ -167,10 +167,26 @@ def approx_pair_quartiles(weights: DataFrame, accuracy: int = 20000, exact_below
         .groupBy("__cat", "__w")
         .agg(F.count(F.lit(1)).alias("__above"))
     )
-    in_tie = Window.partitionBy(CATEGORY, "merchant_weight").orderBy(
-        F.col(MERCHANT).asc_nulls_last(), F.col("ucic").asc_nulls_last()
+    # Order inside a tie is merchant, then ucic. Rows are numbered per (tie, merchant) by ucic
+    # and offset by the counts of the tie's earlier merchants (a table of merchants, not pairs),
+    # so a large tie is spread over its merchants instead of one task.
+    per_merchant = tied.groupBy(CATEGORY, "merchant_weight", MERCHANT).agg(F.count(F.lit(1)).alias("__m"))
+    earlier = Window.partitionBy(CATEGORY, "merchant_weight").orderBy(F.col(MERCHANT).asc_nulls_last())
+    per_merchant = per_merchant.select(
+        F.col(CATEGORY).alias("__mcat"),
+        F.col("merchant_weight").alias("__mw"),
+        F.col(MERCHANT).alias("__mm"),
+        (F.sum("__m").over(earlier) - F.col("__m")).alias("__moff"),
     )
-    tied = tied.withColumn("__rn", F.row_number().over(in_tie))
+    in_merchant = Window.partitionBy(CATEGORY, "merchant_weight", MERCHANT).orderBy(F.col("ucic").asc_nulls_last())
+    tied = tied.withColumn("__rn0", F.row_number().over(in_merchant)).join(
+        per_merchant,
+        F.col(CATEGORY).eqNullSafe(F.col("__mcat"))
+        & (F.col("merchant_weight") == F.col("__mw"))
+        & F.col(MERCHANT).eqNullSafe(F.col("__mm")),
+        "inner",
+    )
+    tied = tied.withColumn("__rn", F.col("__moff") + F.col("__rn0"))
     tied = tied.join(
         F.broadcast(above.withColumnRenamed("__cat", "__acat")),
         F.col(CATEGORY).eqNullSafe(F.col("__acat")) & (F.col("merchant_weight") == F.col("__w")),

@@ -166,3 +166,24 @@ def test_quota_allowance(spark):
     )
     got = {r.ucic: r.total_sms for r in quota_allowance(mix, dt.date(2016, 7, 1)).collect()}
     assert got == {"a": 16, "b": 16, "c": 8, "d": 8}
+
+
+def test_approx_quartiles_place_large_ties_exactly(spark):
+    from cardwise.operators.scores import approx_pair_quartiles
+
+    rows = [("c", f"m{i % 7}", f"u{i:04d}", 100.0 + i) for i in range(200)]
+    rows += [("c", f"m{i % 13}", f"t{i:04d}", 1.0) for i in range(600)]
+    rows += [("c", "m0", f"l{i:04d}", 0.5 - i / 1000.0) for i in range(200)]
+    df = spark.createDataFrame(
+        rows, "cleaned_merchant_category string, cleaned_merchant_name string, ucic string, merchant_weight double"
+    )
+    got = {r.ucic: r.quartile for r in approx_pair_quartiles(df, exact_below=2).collect()}
+    ordered = sorted(rows, key=lambda r: (-r[3], r[1], r[2]))
+    n, c = len(rows), len(rows) // 4
+    for i, r in enumerate(ordered):
+        exact = 1 if i < c else 2 if i < 2 * c else 3 if i < 3 * c else 4
+        if r[3] == 1.0:
+            assert got[r[2]] == exact
+        else:
+            near = min(abs(i - k * c) for k in (1, 2, 3)) <= n * 0.01
+            assert got[r[2]] == exact or near
