@@ -23,7 +23,7 @@ from cardwise.operators.outbox import OUTBOX_COLUMNS, new_outbox_rows
 from cardwise.operators.offers import DEFAULT_BANK_NAME
 from cardwise.operators.rotation import STATE_COLUMNS, TRACK_COLUMNS
 from cardwise.plans.inputs import DEFAULT_AS_OF, Inputs
-from cardwise.sources.store import Store, upsert, write_snapshot
+from cardwise.sources.store import Store, write_snapshot
 
 
 def _counts(spark: SparkSession, parts: list[tuple[str, DataFrame, DataFrame | None]], name: str) -> DataFrame:
@@ -223,30 +223,29 @@ def campaign_decisions(
     return campaigns.decide(audience, rotation_log, offers, bank_name)
 
 
-def next_rotation(rotation_log: DataFrame, decisions: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def next_rotation(rotation_log: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rotation log with each decided track's column set to its next state.
 
-    Decisions are pivoted to one row per customer with only the decided columns, then applied
-    as a keyed update; undecided tracks and customers keep their stored values.
+    Decisions are reduced to one row per customer (each track owns one column), then merged
+    with the log in one full outer join: a decided column takes the next state, every other
+    column keeps its stored value, and customers seen for the first time are added.
     """
-    cols = [c for c in STATE_COLUMNS]
+    cols = list(STATE_COLUMNS)
     per_col = F.create_map(*[x for t, c in TRACK_COLUMNS.items() for x in (F.lit(t), F.lit(c))])
     d = decisions.select("ucic", per_col[F.col("track")].alias("__col"), "next_state")
-    pivot = d.groupBy("ucic").pivot("__col", cols).agg(F.max("next_state"))
-    # A track without a decision stays as stored: take it from the log for customers in the pivot.
-    stored = rotation_log.select("ucic", *[F.col(c).alias(f"__old_{c}") for c in cols])
-    merged = pivot.join(stored, "ucic", "left")
-    touched = d.groupBy("ucic").agg(F.collect_set("__col").alias("__cols"))
-    merged = merged.join(touched, "ucic", "inner").select(
+    agg = d.groupBy("ucic").agg(
+        *[F.max(F.when(F.col("__col") == c, F.col("next_state"))).alias(f"__n_{c}") for c in cols],
+        *[F.max(F.when(F.col("__col") == c, F.lit(True))).alias(f"__d_{c}") for c in cols],
+    )
+    j = rotation_log.select("ucic", *cols, "updated_on").join(agg, "ucic", "full_outer")
+    return j.select(
         "ucic",
         *[
-            F.when(F.array_contains("__cols", c), F.col(c)).otherwise(F.col(f"__old_{c}")).cast("int").alias(c)
+            F.when(F.coalesce(F.col(f"__d_{c}"), F.lit(False)), F.col(f"__n_{c}")).otherwise(F.col(c)).cast("int").alias(c)
             for c in cols
         ],
-        F.lit(run_ts).cast("timestamp_ntz").alias("updated_on"),
+        "updated_on",
     )
-    out = upsert(rotation_log.select("ucic", *cols, "updated_on"), merged, ["ucic"])
-    return out.select("ucic", *cols, "updated_on")
 
 
 class CampaignStore:
@@ -349,7 +348,7 @@ def run_campaigns(
     decisions = campaigns.decisions_of(outcomes)
 
     store.replace(new_outbox_rows(decisions, outbox_before, run_ts), f"outbox/seq={seq}")
-    store.replace(next_rotation(rotation_before, decisions, run_ts), f"rotation/seq={seq}")
+    store.replace(next_rotation(rotation_before, decisions), f"rotation/seq={seq}")
 
     ledger = ledger_before
     if group == "daily":

@@ -40,7 +40,7 @@ def _replay(spark, decide, runs, rules, bank="Acme"):
         seen.append(step)
         # Tiny state: bring it back as a fresh frame so each run's plan stays short.
         rot = spark.createDataFrame(
-            jobs.next_rotation(rot, decisions, dt.datetime(2016, 7, 1 + k)).collect(), ROTATION_SCHEMA
+            jobs.next_rotation(rot, decisions).collect(), ROTATION_SCHEMA
         )
     return seen
 
@@ -154,3 +154,18 @@ def test_backfill_states_feed_next_run(spark, sf0001):
     spend = [r for r in rows if r.track == "mandatory_spend" and r.messages == 2]
     assert spend and all(r.final_state in (1, 2) for r in spend)
     assert len(store.children("_runs")) == 2
+
+
+def test_next_rotation_touches_only_decided_columns(spark):
+    ts = dt.datetime(2016, 3, 1, 8, 0)
+    rot = spark.createDataFrame(
+        [("u1",) + tuple(2 if c == "life" else None for c in STATE_COLUMNS) + (ts,)], ROTATION_SCHEMA
+    )
+    decisions = spark.createDataFrame(
+        [("u1", "cash_loan", None, 1), ("u2", "debit_winback", None, 1)],
+        "ucic string, track string, state int, next_state int",
+    )
+    got = {r.ucic: r for r in jobs.next_rotation(rot, decisions).collect()}
+    assert got["u1"].cash_loan == 1 and got["u1"].life == 2 and got["u1"].updated_on == ts
+    assert got["u2"].debit_inactive == 1 and got["u2"].cash_loan is None
+    assert set(got) == {"u1", "u2"}
