@@ -17,14 +17,8 @@ from pyspark.sql import functions as F
 
 from cardwise.functions.text import BANK_TOKEN, INTEREST_TOKEN, LOAN_AMOUNT_TOKEN, NEW_LIMIT_TOKEN, render_template
 from cardwise.operators.audiences import credit_holders, dormancy_segments, in_season
-from cardwise.operators.offers import (
-    DEFAULT_BANK_NAME,
-    FEATURE_OFFER_RULE,
-    offers_by_rule,
-    schedule_offers,
-    schedule_offers_same_day,
-    select_offers,
-)
+from cardwise.functions.calendar import nth_weekday_delivery, same_day_delivery
+from cardwise.operators.offers import DEFAULT_BANK_NAME, FEATURE_OFFER_RULE, OFFER_FIELDS
 from cardwise.operators.rotation import STATE_COLUMNS, TRACK_COLUMNS, listed_states, transitions_frame
 
 DECISION_COLUMNS = [
@@ -128,15 +122,26 @@ def campaign_offers(offers: DataFrame, as_of: dt.date, scopes: list[str] | None
 
     One small aggregate of the catalogue per scope, tagged with ``scope``.
     """
-    built = {
-        "mandatory": lambda: offers_by_rule(
-            schedule_offers(select_offers(offers, campaign_types=MANDATORY_OFFER_TYPES), as_of)
-        ),
-        "monthly": lambda: offers_by_rule(schedule_offers(offers, as_of)),
-        "same_day": lambda: offers_by_rule(schedule_offers_same_day(offers, as_of)),
+    use = scopes or ["mandatory", "monthly", "same_day"]
+    monthly = nth_weekday_delivery("week_no", "day_of_the_week", "time", as_of)
+    dates = {
+        "mandatory": F.when(F.col("campaign_type").isin(MANDATORY_OFFER_TYPES), monthly),
+        "monthly": monthly,
+        "same_day": same_day_delivery("time", as_of),
     }
-    use = scopes or list(built)
-    return _union([built[s]().withColumn("scope", F.lit(s)) for s in use])
+    # Each catalogue row once per scope, with that scope's delivery date; one scan, one aggregate.
+    per_scope = offers.select(
+        *OFFER_FIELDS,
+        F.explode(
+            F.array(*[F.struct(F.lit(s).alias("scope"), dates[s].alias("delivery_date")) for s in use])
+        ).alias("__s"),
+    ).select(*OFFER_FIELDS, "__s.scope", "__s.delivery_date")
+    keyed = per_scope.withColumn(
+        "card_type", F.when(F.col("campaign_rules") == FEATURE_OFFER_RULE, F.col("card_type"))
+    )
+    best = F.min(F.struct("offer_id", "campaign_id", "sms_text_1", "sms_text_2", "delivery_date")).alias("__o")
+    g = keyed.where(F.col("delivery_date").isNotNull()).groupBy("scope", "campaign_rules", "card_type").agg(best)
+    return g.select("scope", "campaign_rules", "card_type", "__o.*")
 
 
 def _by_track(mapping: dict[str, Column]) -> Column:

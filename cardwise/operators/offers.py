@@ -80,9 +80,10 @@ def offers_by_rule(scheduled: DataFrame) -> DataFrame:
 
     ``card_type`` is null on rows that apply to any card.
     """
-    feature = pick_offers(scheduled.where(F.col("campaign_rules") == FEATURE_OFFER_RULE), per_card_type=True)
-    other = pick_offers(scheduled.where(F.col("campaign_rules") != FEATURE_OFFER_RULE), per_card_type=False)
-    return feature.unionByName(other.withColumn("card_type", F.lit(None).cast("string")))
+    keyed = scheduled.withColumn(
+        "card_type", F.when(F.col("campaign_rules") == FEATURE_OFFER_RULE, F.col("card_type"))
+    )
+    return pick_offers(keyed, per_card_type=True)
 
 
 def card_offer_match(accounts: DataFrame, picked: DataFrame) -> DataFrame:
