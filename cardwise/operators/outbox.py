@@ -37,7 +37,8 @@ def build_outbox(decisions: DataFrame, run_ts: dt.datetime) -> DataFrame:
         F.lit("[]").alias("secondary_offers"),
         "message_text",
         F.lit(QUEUED).cast("int").alias("status"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("created_on"),
+        # From text, so the stamp does not shift with the session or machine time zone.
+        F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz").alias("created_on"),
     )
 
 

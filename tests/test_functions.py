@@ -187,3 +187,20 @@ def test_approx_quartiles_place_large_ties_exactly(spark):
         else:
             near = min(abs(i - k * c) for k in (1, 2, 3)) <= n * 0.01
             assert got[r[2]] == exact or near
+
+
+def test_outbox_stamp_ignores_session_time_zone(spark):
+    from cardwise.operators.outbox import build_outbox
+
+    decisions = spark.createDataFrame(
+        [("u1", 501, dt.datetime(2016, 7, 5, 10, 0), 1001, "hi")],
+        "ucic string, campaign_id long, delivery_date timestamp_ntz, offer_id long, message_text string",
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        row = build_outbox(decisions, dt.datetime(2016, 7, 1, 6, 30)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.created_on == dt.datetime(2016, 7, 1, 6, 30)
+    assert (row.msg_system_id, row.status, row.secondary_offers) == (0, 0, "[]")
