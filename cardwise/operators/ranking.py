@@ -26,12 +26,16 @@ def positions(
     weight: str,
     tiebreak: list[str],
     per_unit: int = RANGES_PER_LN_UNIT,
+    split_ties: bool = False,
 ) -> DataFrame:
     """Add ``id``: 0-based position in ``group`` by ``weight`` descending, then ``tiebreak`` ascending,
     and ``group_rows``: the group's row count.
 
     Weights must be non-negative. The per-range counts table has one row per group and range
-    (ranges are bounded by the spread of ln(weight)), so it is broadcast.
+    (ranges are bounded by the spread of ln(weight)), so it is broadcast. With ``split_ties``,
+    rows are numbered per (weight, first tie-break) block and offset by the counts of the
+    range's earlier blocks, so even one weight value shared by a huge number of rows is spread
+    over its blocks (one per merchant, say) instead of one task.
     """
     rng = "__range"
     d = df.withColumn(rng, _weight_range(F.col(weight), per_unit))
@@ -44,10 +48,13 @@ def positions(
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
         F.sum("__n").over(whole).alias("group_rows"),
     )
-    inner = Window.partitionBy(group, rng).orderBy(
-        F.col(weight).desc(), *[F.col(t).asc_nulls_last() for t in tiebreak]
-    )
-    d = d.withColumn("__rn", F.row_number().over(inner))
+    if split_ties and len(tiebreak) > 1:
+        d = _numbered_by_blocks(d, group, rng, weight, tiebreak[0], tiebreak[1:])
+    else:
+        inner = Window.partitionBy(group, rng).orderBy(
+            F.col(weight).desc(), *[F.col(t).asc_nulls_last() for t in tiebreak]
+        )
+        d = d.withColumn("__rn", F.row_number().over(inner))
     j = d.join(
         F.broadcast(offsets),
         F.col(group).eqNullSafe(F.col("__g")) & (F.col(rng) == F.col("__r")),
@@ -58,6 +65,30 @@ def positions(
     )
 
 
+def _numbered_by_blocks(d: DataFrame, group: str, rng: str, weight: str, lead: str, rest: list[str]) -> DataFrame:
+    """``__rn``: 1-based position inside (group, range), numbering each (weight, lead) block apart."""
+    blocks = d.groupBy(group, rng, weight, lead).agg(F.count(F.lit(1)).alias("__b"))
+    earlier = Window.partitionBy(group, rng).orderBy(F.col(weight).desc(), F.col(lead).asc_nulls_last())
+    blocks = blocks.select(
+        F.col(group).alias("__bg"),
+        F.col(rng).alias("__br"),
+        F.col(weight).alias("__bw"),
+        F.col(lead).alias("__bl"),
+        (F.sum("__b").over(earlier) - F.col("__b")).alias("__boff"),
+    )
+    inner = Window.partitionBy(group, rng, weight, lead).orderBy(*[F.col(t).asc_nulls_last() for t in rest])
+    d = d.withColumn("__rn0", F.row_number().over(inner))
+    j = d.join(
+        blocks,
+        F.col(group).eqNullSafe(F.col("__bg"))
+        & (F.col(rng) == F.col("__br"))
+        & (F.col(weight) == F.col("__bw"))
+        & F.col(lead).eqNullSafe(F.col("__bl")),
+        "inner",
+    )
+    return j.withColumn("__rn", F.col("__boff") + F.col("__rn0")).drop("__bg", "__br", "__bw", "__bl", "__boff", "__rn0")
+
+
 def quartile_of(id_col: Column, n: Column) -> Column:
     """Bucket of a 0-based position with c = floor(n/4): 1 below c, 2 below 2c, 3 below 3c, else 4.
 

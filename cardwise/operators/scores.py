@@ -94,7 +94,7 @@ def customer_merchant_scores(
     merchant, then ucic); quartiles do not restart per customer.
     """
     w = customer_merchant_weights(scoring_txns, as_of, categories)
-    ranked = positions(w, CATEGORY, "merchant_weight", [MERCHANT, "ucic"])
+    ranked = positions(w, CATEGORY, "merchant_weight", [MERCHANT, "ucic"], split_ties=True)
     return ranked.select(
         "id",
         "ucic",

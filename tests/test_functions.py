@@ -126,12 +126,13 @@ def test_quartile_bucket_sizes(spark, n, sizes):
     assert sorted(r.id for r in ranked.collect()) == list(range(n))
 
 
-def test_positions_match_a_global_sort(spark):
+@pytest.mark.parametrize("split_ties", [False, True])
+def test_positions_match_a_global_sort(spark, split_ties):
     # Weights spread over many ln-ranges, with ties broken by merchant.
     rows = [("c", float(w % 37) * (1.5 ** (w % 9)), f"m{w % 11}", f"u{w}") for w in range(400)]
     rows += [("c", 0.0, "m1", "u-zero"), ("d", 2.0, "m", "u1")]
     df = spark.createDataFrame(rows, "g string, w double, m string, u string")
-    got = {(r.g, r.u): r.id for r in positions(df, "g", "w", ["m", "u"]).collect()}
+    got = {(r.g, r.u): r.id for r in positions(df, "g", "w", ["m", "u"], split_ties=split_ties).collect()}
     for g in ("c", "d"):
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2], r[3]))
         assert [got[(g, r[3])] for r in ordered] == list(range(len(ordered)))
