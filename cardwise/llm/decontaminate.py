@@ -13,10 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwise.llm.text import SHINGLE_WORDS, once, shingle_at, stored, words
-
-# A sketch row takes under 100 bytes on an executor, so a broadcast stays under 100 MB.
-BROADCAST_ROWS = 1_000_000
+from cardwise.llm.text import SHINGLE_WORDS, broadcast_if_small, once, shingle_at, stored, words
 
 
 def shingle_texts(text: Column) -> Column:
@@ -63,11 +60,10 @@ def find_contamination(documents: DataFrame, items: DataFrame, threshold: float
     are ignored. Case and punctuation do not count. Rows without an id and texts under five words
     (null and empty ones too) never match. A repeated row gives its pair once.
     """
-    sketches = stored(item_sketches(items, threshold), "item-sketches")
-    probe = F.broadcast(sketches) if sketches.count() <= BROADCAST_ROWS else sketches
+    sketches = broadcast_if_small(stored(item_sketches(items, threshold), "item-sketches"))
     texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", words(F.col("text")).alias("words"))
-    hits = exploded_shingles(texts, "doc_id").join(probe, "shingle").select("doc_id", "item_id").distinct()
-    candidates = stored(hits, "contamination-candidates")
+    hits = exploded_shingles(texts, "doc_id").join(sketches, "shingle").select("doc_id", "item_id").distinct()
+    candidates = broadcast_if_small(stored(hits, "contamination-candidates"))
 
     wanted = items.select("item_id", shingle_texts(F.col("text")).alias("item_shingles"))
     found = documents.select("doc_id", "text").join(candidates, "doc_id")
@@ -88,4 +84,4 @@ def find_contamination(documents: DataFrame, items: DataFrame, threshold: float
 def without_contamination(documents: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents that hold no test item, with all their columns; rows without an id stay."""
     found = stored(find_contamination(documents, items, threshold).select("doc_id").distinct(), "contaminated")
-    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(broadcast_if_small(found), "doc_id", "left_anti").select(*documents.columns)

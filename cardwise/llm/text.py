@@ -57,3 +57,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+# Rows of a few numbers that may be broadcast: under 100 MB on an executor.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Ask for a broadcast of a stored table of a few numbers a row, if it has few enough rows.
+
+    A larger one is joined by a shuffle, with the same result.
+    """
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
