@@ -120,13 +120,41 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return stored(compared.where(F.col("similarity") >= threshold).select("a", "b"), "similar")
 
 
+def _connect(buckets: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``node``, ``component`` of the texts that similar ones in their buckets (``bucket``, ``node``) join.
+
+    In each round a few texts of every bucket are its hubs. All texts outside a hub's component are
+    compared with it, and the hub leaves the bucket, as nothing is left to find for it there. A bucket is
+    done when its texts are in one component. So no link that could join two components is missed, and a
+    large group of similar texts takes a few comparisons per text, not all pairs.
+    """
+    links = named = None
+    waiting = buckets.withColumn("component", F.col("node"))
+    hubs_per_bucket = 1
+    while True:
+        picks = [F.min(F.struct(F.xxhash64("node", F.lit(k)), "node", "component")) for k in range(hubs_per_bucket)]
+        chosen = waiting.groupBy("bucket").agg(F.array_distinct(F.array(*picks)).alias("picks"))
+        hubs = stored(chosen.select("bucket", F.inline("picks")).select("bucket", F.col("node").alias("hub"), F.col("component").alias("of_hub")), "hubs")
+        pairs = waiting.join(hubs, "bucket").where("component != of_hub")
+        pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+        found = _linked(pairs, sets, threshold)
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            named = components(links)
+        left = waiting.drop("component").join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
+        left = left.join(named, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+        mixed = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        waiting = stored(left.join(mixed.select("bucket"), "bucket"), "waiting")
+        if waiting.isEmpty():
+            return named
+        hubs_per_bucket *= 2
+
+
 def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id``, ``class_id`` of every document; a class is named after its smallest ``doc_id``.
 
     Documents belong to one class when a chain of similar texts joins them. Equal texts are one node, so
-    copies cost no comparisons. In each bucket of a band all texts are first compared with the bucket's
-    smallest one; only texts that then still are in different components are compared with each other, so
-    no link between candidates is lost. Case and punctuation do not count. Texts without words (null
+    copies cost no comparisons. Case and punctuation do not count. Texts without words (null
     and empty ones too) are only alike when equal, a null text being empty. Rows without an id are left
     out; rows with the same id count as one document.
     """
@@ -147,29 +175,14 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
     nodes = signed.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
     buckets = nodes.select(F.col("first.doc_id").alias("node"), F.explode("first.bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    crowded = stored(buckets.join(shared.select("bucket", "hub"), "bucket"), "buckets")
-
-    # Most texts have the same smallest neighbour in all their buckets.
-    to_hubs = stored(crowded.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
+    crowded = stored(buckets.join(shared.select("bucket"), "bucket"), "buckets")
     involved = stored(crowded.select("node").distinct(), "nodes")
     sets = stored(
         known.join(broadcast_if_small(involved), F.col("doc_id") == F.col("node")).select("node", shingle_set(text).alias("shingles")),
         "shingles",
     )
-    links = _linked(to_hubs, sets, threshold)
-    named = components(links)
-
-    # Texts that share a bucket but no component yet, other than those compared already.
-    placed = crowded.join(named, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = stored(placed.join(mixed.select("bucket"), "bucket"), "mixed")
-    left = apart.select("bucket", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    right = apart.select("bucket", F.col("node").alias("b"), F.col("component").alias("of_b"))
-    untried = left.join(right, "bucket").where("a < b and of_a != of_b").select("a", "b").distinct().join(to_hubs, ["a", "b"], "left_anti")
-    more = _linked(untried, sets, threshold)
-    if not more.isEmpty():
-        named = components(links.union(more))
+    named = _connect(crowded, sets, threshold)
 
     members = signed.join(nodes.select("h1", "h2", F.col("first.doc_id").alias("node")), ["h1", "h2"])
     return members.join(named, "node", "left").select("doc_id", F.coalesce("component", "node").alias("class_id"))
