@@ -13,6 +13,7 @@ the Jaccard similarity of their shingle sets is at least the threshold.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ REGISTERS = BANDS * BAND_ROWS
 # Shingles that are hashed at a time.
 BATCH_SHINGLES = 400_000
 
+# Texts of one bucket that are compared in one task.
+BLOCK_TEXTS = 2_000
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -120,34 +124,67 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return stored(compared.where(F.col("similarity") >= threshold).select("a", "b"), "similar")
 
 
+def _links_left(texts: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links of the texts that are outside the component of their bucket's hub.
+
+    ``texts`` has ``bucket``, ``texts`` (its size), ``node``, ``component`` and ``of_hub``. These texts are
+    compared with all of the bucket, in blocks that bound what a task holds; only links leave a task.
+    """
+    full = texts.join(sets, "node").withColumn("blocks", F.ceil(F.col("texts") / BLOCK_TEXTS))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    columns = ["bucket", "node", "component", "shingles"]
+    outside = full.where("component != of_hub").select(*columns, own.alias("row_block"), every.alias("column_block"))
+    # New names for the same columns, so that both sides can be grouped side by side.
+    others = full.select(*(F.col(c).alias(c) for c in columns), own.alias("column_block"), every.alias("row_block"))
+
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(left) and len(right):
+            nodes, names = right["node"].to_numpy(), right["component"].to_numpy()
+            sizes = right["shingles"].map(len).to_numpy()
+            values = np.concatenate(right["shingles"].to_numpy())
+            order = np.argsort(values, kind="stable")
+            values, owners = values[order], np.repeat(np.arange(len(right)), sizes)[order]
+            for node, name, own_set in zip(left["node"], left["component"], left["shingles"], strict=True):
+                starts, ends = np.searchsorted(values, own_set, "left"), np.searchsorted(values, own_set, "right")
+                lengths = ends - starts
+                places = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+                shared = np.bincount(owners[places], minlength=len(right))
+                similar = shared >= threshold * (sizes + len(own_set) - shared)
+                found += [(min(node, n), max(node, n)) for n in nodes[similar & (names != name)]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    block = ["bucket", "row_block", "column_block"]
+    return outside.groupBy(*block).cogroup(others.groupBy(*block)).applyInPandas(compare, "a long, b long")
+
+
 def _connect(buckets: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """``node``, ``component`` of the texts that similar ones in their buckets (``bucket``, ``node``) join.
+    """``node``, ``component`` of the texts that similar ones in their buckets (``bucket``, ``node``, ``texts``) join.
 
-    In each round a few texts of every bucket are its hubs. All texts outside a hub's component are
-    compared with it, and the hub leaves the bucket, as nothing is left to find for it there. A bucket is
-    done when its texts are in one component. So no link that could join two components is missed, and a
-    large group of similar texts takes a few comparisons per text, not all pairs.
+    All texts of a bucket are compared with its hub: the text that shares the most buckets with others,
+    which in a group of copies is the one they were made from. What this leaves outside the hub's component
+    is compared with the whole bucket, so no link is lost, and a large group of copies takes one
+    comparison for each.
     """
-    links = named = None
-    waiting = buckets.withColumn("component", F.col("node"))
-    hubs_per_bucket = 1
-    while True:
-        picks = [F.min(F.struct(F.xxhash64("node", F.lit(k)), "node", "component")) for k in range(hubs_per_bucket)]
-        chosen = waiting.groupBy("bucket").agg(F.array_distinct(F.array(*picks)).alias("picks"))
-        hubs = stored(chosen.select("bucket", F.inline("picks")).select("bucket", F.col("node").alias("hub"), F.col("component").alias("of_hub")), "hubs")
-        pairs = waiting.join(hubs, "bucket").where("component != of_hub")
-        pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-        found = _linked(pairs, sets, threshold)
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            named = components(links)
-        left = waiting.drop("component").join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
-        left = left.join(named, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-        mixed = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        waiting = stored(left.join(mixed.select("bucket"), "bucket"), "waiting")
-        if waiting.isEmpty():
-            return named
-        hubs_per_bucket *= 2
+    reach = buckets.groupBy("node").agg(F.sum("texts").alias("reach"))
+    best = buckets.join(reach, "node").groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("hub"))
+    starred = stored(buckets.join(best, "bucket"), "starred")
+    pairs = starred.where("node != hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    links = _linked(pairs.distinct(), sets, threshold)
+    named = stored(components(links), "named")
+
+    hub_names = named.select(F.col("node").alias("hub"), F.col("component").alias("of_hub"))
+    placed = stored(
+        starred.where("texts > 2")
+        .join(named, "node", "left")
+        .join(hub_names, "hub", "left")
+        .select("bucket", "texts", "node", F.coalesce("component", "node").alias("component"), F.coalesce("of_hub", "hub").alias("of_hub")),
+        "placed",
+    )
+    split = placed.where("component != of_hub").select("bucket").distinct()
+    more = stored(_links_left(placed.join(split, "bucket"), sets, threshold).distinct(), "links-left")
+    return named if more.isEmpty() else components(links.union(more))
 
 
 def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -176,7 +213,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     nodes = signed.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
     buckets = nodes.select(F.col("first.doc_id").alias("node"), F.explode("first.bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
-    crowded = stored(buckets.join(shared.select("bucket"), "bucket"), "buckets")
+    crowded = stored(buckets.join(shared, "bucket"), "buckets")
     involved = stored(crowded.select("node").distinct(), "nodes")
     sets = stored(
         known.join(broadcast_if_small(involved), F.col("doc_id") == F.col("node")).select("node", shingle_set(text).alias("shingles")),
