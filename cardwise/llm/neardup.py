@@ -205,7 +205,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
         return _lists([np.unique(shingles(t.as_py())).view(np.int64) for t in texts])
 
     text = F.coalesce("text", F.lit(""))
-    known = documents.where(F.col("doc_id").isNotNull())
+    known = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     signed = stored(
         known.select("doc_id", F.xxhash64(text).alias("h1"), F.xxhash64(text, F.lit(1)).alias("h2"), bands(text).alias("bands")),
         "signatures",
