@@ -16,18 +16,17 @@ from cardwise.operators.quota import ledger_rows
 AUTO_RECO_TYPE = "auto_reco"
 # Relationship value of offers open to any card.
 ANY_RELATIONSHIP = "any"
-# Only recent card activity makes a customer a candidate.
-LOOKBACK_DAYS = 90
+CARDS = ("credit", "debit")
 
 
-def card_affinity(scoring_txns: DataFrame, as_of: dt.date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Per customer and card type: recency-weighted activity over the lookback window.
+def card_affinity(scoring_txns: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per customer and card type: recency-weighted activity.
 
-    ``affinity = sum(exp(-days / 60))`` over the customer's transactions on that card type
-    within ``lookback_days`` of ``as_of``.
+    ``affinity = sum(exp(-days / 60))`` over the customer's transactions on that card type up to
+    ``as_of``; the weight discounts old ones, so none are cut off.
     """
     days = F.datediff(F.lit(as_of), F.col("date_of_txn"))
-    recent = scoring_txns.where(days.between(0, lookback_days))
+    recent = scoring_txns.where(days >= 0)
     return recent.groupBy("ucic", F.col("type").alias("card")).agg(
         F.sum(F.exp(-days.cast("double") / SLOW_TAU_DAYS)).alias("affinity"),
         F.count(F.lit(1)).cast("bigint").alias("recent_txns"),
@@ -41,9 +40,8 @@ def auto_recommendations(
     as_of: dt.date,
     bank_name: str = DEFAULT_BANK_NAME,
     per_customer: int = 1,
-    lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
-    """The best ``per_customer`` automatic offers for each recently active customer.
+    """The best ``per_customer`` automatic offers for each customer who has used a card.
 
     Candidate offers are the auto-recommendation offers that can be scheduled in the run month;
     an offer's ``relationship_type`` (credit, debit or any) must match a card the customer used.
@@ -58,9 +56,18 @@ def auto_recommendations(
     cands = cands.join(rel, "offer_id").select(
         "offer_id", "campaign_id", "sms_text_1", "delivery_date", "relationship_type"
     )
-    aff = card_affinity(scoring_txns, as_of, lookback_days)
-    match = (F.col("relationship_type") == F.col("card")) | (F.col("relationship_type") == ANY_RELATIONSHIP)
-    pairs = aff.join(F.broadcast(cands), match, "inner")
+    # A card's offers rank by id alone, so only its first few can be chosen by any customer.
+    cards = F.when(F.col("relationship_type") == ANY_RELATIONSHIP, F.array(*map(F.lit, CARDS))).otherwise(
+        F.array("relationship_type")
+    )
+    first = Window.partitionBy("card").orderBy("offer_id")
+    per_card = (
+        cands.withColumn("card", F.explode(cards))
+        .withColumn("place", F.row_number().over(first))
+        .where(F.col("place") <= per_customer)
+        .drop("place")
+    )
+    pairs = card_affinity(scoring_txns, as_of).join(per_card, "card")
     best = Window.partitionBy("ucic").orderBy(F.col("affinity").desc(), F.col("offer_id").asc(), F.col("card").asc())
     top = pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= per_customer)
     month = ledger_rows(ledger).where((F.col("year") == as_of.year) & (F.col("month") == as_of.month))

@@ -10,6 +10,7 @@ agree; a run is marked complete only after all of them are written.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -147,6 +148,11 @@ CAMPAIGN_GROUPS = {
 }
 
 
+def delivery_key(folder: str) -> str:
+    """A short name for a delivery folder, so that what was derived from one is never used for another."""
+    return f"delivery={hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 class CampaignInputs:
     """The tables campaign runs read: accounts, customers, audiences, offers, insurance profile.
 
@@ -278,6 +284,11 @@ class CampaignStore:
                 return s
         return None
 
+    def families_done(self, as_of: dt.date) -> set[str]:
+        """Campaign families that completed runs of any group have sent for one date."""
+        groups = [run.removesuffix(f"/as_of={as_of}") for _, run in self.completed() if run.endswith(f"/as_of={as_of}")]
+        return {family for group in groups for family in CAMPAIGN_GROUPS[group]}
+
     def last_seq(self) -> int:
         done = self.completed()
         return done[-1][0] if done else 0
@@ -323,8 +334,10 @@ def run_campaigns(
     Steps: store every audience member's outcome once under the run, then derive from that
     stored copy the outbox rows (skipping messages already queued), the next rotation states
     and the month's quota (allowance refreshed first for the daily group), and mark the run
-    complete. A completed run returns its stored decisions and changes nothing. A retry after a
-    failure recomputes from the last completed state and rewrites its own folders.
+    complete. A completed run returns its stored decisions and changes nothing. Groups overlap; a
+    family that another group's run has sent for the same date is left out, so no customer gets its
+    message twice. A retry after a failure recomputes from the last completed state and rewrites its
+    own folders.
     """
     inp = Inputs(spark, folder)
     cs = CampaignStore(store, inp)
@@ -332,12 +345,15 @@ def run_campaigns(
     done = cs.seq_of(run)
     if done is not None:
         return campaigns.decisions_of(cs.outcomes(done))
+    sent = cs.families_done(as_of)
+    parts = [family for family in CAMPAIGN_GROUPS[group] if family not in sent]
+    if not parts:
+        return campaigns.decisions_of(cs.outcomes(cs.last_seq())).limit(0)
     seq = cs.last_seq() + 1
-    parts = CAMPAIGN_GROUPS[group]
     # The derived inputs are stored once per run, so the decision plan and every later step
     # start from small stored tables instead of re-deriving them from the raw feeds.
     needed = CampaignInputs.needed(parts) | ({"accounts"} if group == "daily" else set())
-    ci = (inputs or CampaignInputs(inp)).materialize(store, f"inputs/seq={seq}", needed)
+    ci = (inputs or CampaignInputs(inp)).materialize(store, f"inputs/{run}/{delivery_key(folder)}", needed)
     rotation_before = cs.rotation()
     ledger_before = cs.ledger()
     outbox_before = cs.outbox()
@@ -380,7 +396,7 @@ def campaign_backfill(
     inp = Inputs(spark, folder)
     # Inputs that do not depend on the run date are materialized once for all months.
     shared = CampaignInputs(inp).materialize(
-        store, "inputs/backfill", CampaignInputs.needed(CAMPAIGN_GROUPS["daily"])
+        store, f"inputs/backfill/{delivery_key(folder)}", CampaignInputs.needed(CAMPAIGN_GROUPS["daily"])
     )
     for k in range(months):
         y, m = divmod(start.month - 1 + k, 12)
@@ -416,17 +432,19 @@ def export_to_reporting_store(
     duplicates. Returns the appended rows per table.
     """
     from cardwise.operators.export import customer_export, transaction_export
-    from cardwise.sources.relational import append_new_rows, read_jdbc, write_jdbc
+    from cardwise.sources.relational import append_new_rows, business_columns, read_jdbc, write_jdbc
 
     inp = Inputs(spark, folder)
     exports = {
         transactions_table: transaction_export(inp.raw.txn_feed, inp.raw.name_map),
         customers_table: customer_export(inp.debit_customers()[0]),
     }
+    kept = Store.fresh(spark, "reporting-export")
     appended = {}
     for table, rows in exports.items():
         existing = read_jdbc(spark, url, table, properties)
-        new = append_new_rows(rows, existing, rows.columns)
+        # The new rows are kept, as comparing again after the append would find none.
+        new = kept.replace(append_new_rows(rows, existing, business_columns(rows)), table)
         write_jdbc(new, url, table, properties)
         appended[table] = new
     return appended

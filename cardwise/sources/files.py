@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StringType, StructField, StructType
 
 
@@ -38,15 +39,17 @@ def read_lookup(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
     return read_feed(spark, path, columns, sep=",", with_file=False)
 
 
-def read_feed_inferred(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
-    """Read a feed whose names come from its header and whose types are inferred from the data."""
-    return (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("inferSchema", True)
-        .csv(path)
-        .withColumn("source_file", F.col("_metadata.file_name"))
-    )
+def read_feed_inferred(
+    spark: SparkSession, path: str, sep: str = "|", text_columns: tuple[str, ...] = ("account_no", "customer_code")
+) -> DataFrame:
+    """Read a feed whose names come from its header and whose types are inferred from the data.
+
+    ``text_columns`` stay text: keys that look like numbers would lose their leading zeros.
+    """
+    reader = spark.read.option("header", True).option("sep", sep)
+    inferred = reader.option("inferSchema", True).csv(path).schema
+    kept = [T.StructField(f.name, T.StringType() if f.name in text_columns else f.dataType) for f in inferred]
+    return reader.schema(T.StructType(kept)).csv(path).withColumn("source_file", F.col("_metadata.file_name"))
 
 
 def feed_manifest_of(df: DataFrame, feed_table: str, file_col: str = "source_file") -> DataFrame:

@@ -21,6 +21,11 @@ def write_jdbc(
     df.write.jdbc(url, table, mode="append", properties=props)
 
 
+def business_columns(df: DataFrame) -> list[str]:
+    """The columns that tell rows apart: all but ``id``, which the relational store assigns itself."""
+    return [c for c in df.columns if c != "id"]
+
+
 def append_new_rows(df: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
     """The rows of ``df`` whose key is not yet in ``existing``, so a retried append adds nothing.
 

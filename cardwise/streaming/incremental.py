@@ -126,28 +126,28 @@ def maintain_merchant_activity(
     landing: str,
     name_map: DataFrame,
     accounts: DataFrame,
-    as_of: dt.date,
     table: str,
     checkpoint: str,
     max_files_per_trigger: int = 200,
 ) -> None:
-    """Keep per-category merchant counts and latest dates current as files land.
+    """Keep merchant counts per category and day current as files land.
 
-    A streaming aggregation holds the running count and latest date per group in the state
+    Days after the current date are counted too and are left out only when the table is read, so
+    they appear once their day has come. A streaming aggregation holds the running count of each group in the state
     store (checkpointed with the source progress). Each micro-batch emits only the groups it
     touched, with their totals so far, under its batch id; the current table is, per group, the
     row of the latest batch. Late files update the groups they touch; nothing is rescanned.
     """
     lines = landing_stream(spark, landing, max_files_per_trigger)
     rows, _ = card_transactions_by_feed(lines, name_map)
-    scoped = rows.where(F.col("date_of_txn").isNotNull() & (F.col("date_of_txn") <= F.lit(as_of)))
+    scoped = rows.where(F.col("date_of_txn").isNotNull())
     scoped = attach_customer(scoped, accounts).withColumn(
         "cleaned_merchant_category", F.trim("cleaned_merchant_category")
     )
     totals = (
         scoped.where(F.col("cleaned_merchant_category").isNotNull())
-        .groupBy("cleaned_merchant_category", "cleaned_merchant_name")
-        .agg(F.count(F.lit(1)).alias("txn_count"), F.max("date_of_txn").alias("last_txn_date"))
+        .groupBy("cleaned_merchant_category", "cleaned_merchant_name", "date_of_txn")
+        .agg(F.count(F.lit(1)).alias("txn_count"))
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -164,14 +164,25 @@ def maintain_merchant_activity(
 
 
 def read_merchant_activity(spark: SparkSession, table: str, as_of: dt.date) -> DataFrame:
-    """Current merchant activity: per group the totals of its latest batch, with days since."""
+    """Merchant activity up to ``as_of``, with days since the latest transaction.
+
+    Each day of a group counts as its latest batch has it. Without any batch there are no rows.
+    """
     df = committed_batches(spark, table)
+    if df is None:
+        df = spark.createDataFrame(
+            [],
+            "cleaned_merchant_category string, cleaned_merchant_name string, date_of_txn date, txn_count long, batch_id long",
+        )
     keys = ["cleaned_merchant_category", "cleaned_merchant_name"]
-    latest = df.groupBy(*keys).agg(F.max(F.struct("batch_id", "txn_count", "last_txn_date")).alias("__b"))
-    return latest.select(
-        *keys,
-        F.col("__b.txn_count").cast("bigint").alias("txn_count"),
-        F.col("__b.last_txn_date").alias("last_txn_date"),
-        F.datediff(F.lit(as_of), F.col("__b.last_txn_date")).cast("int").alias("days_from_last_txn"),
+    days = (
+        df.where(F.col("date_of_txn") <= F.lit(as_of))
+        .groupBy(*keys, "date_of_txn")
+        .agg(F.max(F.struct("batch_id", "txn_count"))["txn_count"].alias("txn_count"))
+    )
+    last = F.max("date_of_txn")
+    return days.groupBy(*keys).agg(
+        F.sum("txn_count").cast("bigint").alias("txn_count"),
+        last.alias("last_txn_date"),
+        F.datediff(F.lit(as_of), last).cast("int").alias("days_from_last_txn"),
     )
-

@@ -32,7 +32,6 @@ def spark() -> SparkSession:
     # Jobs write under the cluster's checkpoint folder; set a scratch one only when none is named.
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         scratch = tempfile.mkdtemp(prefix="cardwise-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
         session.sparkContext.setCheckpointDir(scratch)
     yield session
 

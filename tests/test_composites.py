@@ -100,6 +100,27 @@ def test_day_run_equals_union_of_groups(spark, sf0001):
     assert day.groupBy("ucic", "track").count().where("count > 1").count() == 0
 
 
+def test_overlapping_groups_send_each_message_once(spark, sf0001):
+    store, as_of = Store.fresh(spark, "test-overlap"), dt.date(2016, 6, 1)
+    first = jobs.run_campaigns(spark, sf0001, store, as_of, "soft_mandatory")
+    day = jobs.run_campaigns(spark, sf0001, store, as_of, "daily")
+    assert first.count() > 0
+    assert day.join(first, ["ucic", "track"]).count() == 0
+    runs = store.read("outbox").count()
+    assert jobs.run_campaigns(spark, sf0001, store, as_of, "soft_mandatory").count() == first.count()
+    assert jobs.run_campaigns(spark, sf0001, store, as_of, "renewal").count() == 0
+    assert store.read("outbox").count() == runs
+
+
+def test_inputs_of_a_failed_run_are_not_used_for_another_delivery(spark, sf0001, sf001):
+    store, as_of = Store.fresh(spark, "test-failed"), dt.date(2016, 6, 1)
+    # What a run over another delivery leaves when it fails after storing its inputs.
+    left = f"inputs/soft_mandatory/as_of={as_of}/{jobs.delivery_key(sf0001)}"
+    jobs.CampaignInputs(Inputs(spark, sf0001)).materialize(store, left, {"eligibility"})
+    clean = jobs.run_campaigns(spark, sf001, Store.fresh(spark, "test-clean"), as_of, "soft_mandatory")
+    assert _rows(jobs.run_campaigns(spark, sf001, store, as_of, "soft_mandatory")) == _rows(clean)
+
+
 def test_scoring_run_counts(spark, sf0001):
     counts = {r.output: r.row_count for r in cq.scoring_run(spark, sf0001).collect()}
     assert counts == {
@@ -144,7 +165,7 @@ def test_auto_recommendation_brute_force(spark, sf001):
 
     for r in txns:
         days = (as_of - r.date_of_txn).days
-        if 0 <= days <= 90:
+        if days >= 0:
             aff[(r.ucic, r.type)] = aff.get((r.ucic, r.type), 0.0) + math.exp(-days / 60.0)
     sched = {o.offer_id for o in cq.offer_schedule(spark, sf001).collect() if o.delivery_date is not None}
     want = {}

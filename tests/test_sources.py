@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardwise.operators.ingest import debit_statements
 from cardwise.sources.files import feed_manifest_of, read_feed, read_feed_inferred, read_lookup
+from cardwise.sources.relational import append_new_rows, business_columns
 from cardwise.sources.relational import append_new_rows
 from cardwise.sources.store import Store, write_snapshot
 
@@ -38,11 +39,11 @@ def test_read_lookup(spark):
 
 def test_read_feed_inferred_and_debit_statements(spark):
     store = Store.fresh(spark, "test-inferred")
-    _write_text(spark, store.path("ds"), ["account_no|month|total", "5001|2016-01|12.5", "|2016-02|3.0", "5002|2016-02|4"])
+    _write_text(spark, store.path("ds"), ["account_no|month|total", "005001|2016-01|12.5", "|2016-02|3.0", "5002|2016-02|4"])
     raw = read_feed_inferred(spark, store.path("ds"))
     assert dict(raw.dtypes)["total"] == "double"
     rows, rejects = debit_statements(raw)
-    assert sorted(r.account_no for r in rows.collect()) == ["5001", "5002"]
+    assert sorted(r.account_no for r in rows.collect()) == ["005001", "5002"]
     assert rejects.count() == 1
 
 
@@ -83,3 +84,10 @@ def test_append_new_rows_is_retry_safe(spark):
     after = existing.unionByName(once)
     assert append_new_rows(new, after, ["k", "v"]).count() == 0
     assert after.where(F.col("k") == "c").count() == 1
+
+
+def test_retried_export_adds_nothing_when_the_store_assigned_ids(spark):
+    rows = spark.createDataFrame([(0, "a", None), (0, "b", 1)], "id int, name string, amount int")
+    stored_rows = spark.createDataFrame([(17, "a", None), (18, "b", 1)], "id int, name string, amount int")
+    assert append_new_rows(rows, stored_rows, business_columns(rows)).count() == 0
+    assert append_new_rows(rows, stored_rows.limit(1), business_columns(rows)).count() == 1

@@ -75,7 +75,7 @@ def test_incremental_activity_late_file_updates_group(spark):
     feed, nm = _files(spark), _name_map(spark)
     accounts = spark.createDataFrame([("41", "u1"), ("42", "u2"), ("51", "u3")], "account_no string, ucic string")
     as_of = dt.date(2016, 7, 1)
-    args = (store.path("landing"), nm, accounts, as_of, store.path("act"), store.path("ckpt"))
+    args = (store.path("landing"), nm, accounts, store.path("act"), store.path("ckpt"))
     _land(feed, store.path("landing"), ["cc_3.txt", "dc_3.txt"])
     maintain_merchant_activity(spark, *args)
     _land(feed, store.path("landing"), ["cc_1.txt", "dc_1.txt", "cc_2.txt"])  # late files
@@ -86,3 +86,7 @@ def test_incremental_activity_late_file_updates_group(spark):
         ("Apparel", "SHOP A"): (3, dt.date(2016, 2, 1), 151),
         ("Apparel", "Shop B"): (2, dt.date(2016, 2, 5), 147),
     }
+    # Days after the date asked for are stored and appear once it has moved on.
+    early = read_merchant_activity(spark, store.path("act"), dt.date(2016, 2, 1)).collect()
+    assert all(r.last_txn_date <= dt.date(2016, 2, 1) for r in early) and sum(r.txn_count for r in early) < 5
+    assert read_merchant_activity(spark, store.path("none"), as_of).count() == 0
