@@ -59,9 +59,3 @@ def same_day_delivery(time: Column | str, as_of: dt.date) -> Column:
         time.isNotNull(),
         F.make_timestamp_ntz(F.lit(as_of.year), F.lit(as_of.month), F.lit(as_of.day), h, m, s),
     )
-
-
-def months_between_rule(as_of: dt.date, d: Column) -> Column:
-    """Spark's months_between(as_of, d): whole months for equal days or two month ends,
-    else the month difference plus the day difference over 31."""
-    return F.months_between(F.lit(as_of), d, True)

@@ -74,10 +74,6 @@ def unsent_of(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("reason").isNotNull()).select(*UNSENT_COLUMNS)
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 # Offer scope of each track: which offers it may send and how they are scheduled. "mandatory":
 # mandatory-type offers on the n-th weekday; "monthly": any offer on the n-th weekday;
 # "same_day": any offer at its time of day on the run date.
@@ -221,21 +217,6 @@ def decide(
     return CampaignResult(outcomes)
 
 
-def decide_track(
-    audience: DataFrame,
-    rotation_log: DataFrame,
-    track: str,
-    offers: DataFrame,
-    bank_name: str = DEFAULT_BANK_NAME,
-) -> CampaignResult:
-    """Outcomes of one track for an audience of distinct customers (``offers`` as for :func:`decide`)."""
-    return decide(audience_of(audience, track), rotation_log, offers, bank_name)
-
-
-def _combine(results: list[CampaignResult]) -> CampaignResult:
-    return CampaignResult(_union([r.outcomes for r in results]))
-
-
 def mandatory_audience(accounts: DataFrame) -> DataFrame:
     """Every credit card holder on both mandatory tracks, with their lowest credit account's card type."""
     holders = credit_holders(accounts)
@@ -281,93 +262,3 @@ def _by_segment(mapping: dict[str, tuple[str, str]]) -> Column:
         cond = (F.col("product") == product) & (F.col("segment") == segment)
         out = F.when(cond, F.lit(t)) if out is None else out.when(cond, F.lit(t))
     return out
-
-
-def mandatory_campaign(
-    accounts: DataFrame, offers: DataFrame, rotation_log: DataFrame, as_of: dt.date, bank_name: str = DEFAULT_BANK_NAME
-) -> CampaignResult:
-    """Two monthly messages per credit card holder: the rotating spend offer text, and a rotating
-    feature, bank or programme offer (the feature offer matches the card type of the holder's
-    lowest credit account)."""
-    return decide(mandatory_audience(accounts), rotation_log, campaign_offers(offers, as_of, ["mandatory"]), bank_name)
-
-
-def _product_campaign(eligibility, offers, rotation_log, as_of, bank_name, products) -> CampaignResult:
-    audience = product_audience(eligibility, as_of, products)
-    return decide(audience, rotation_log, campaign_offers(offers, as_of, ["monthly"]), bank_name)
-
-
-def cash_loan_campaign(
-    eligibility: DataFrame, offers: DataFrame, rotation_log: DataFrame, as_of: dt.date, bank_name: str = DEFAULT_BANK_NAME
-) -> CampaignResult:
-    """Pre-approved cash loans in even months, texts filled with the customer's amount and interest."""
-    return _product_campaign(eligibility, offers, rotation_log, as_of, bank_name, ["cash_loan"])
-
-
-def card_insurance_campaign(
-    eligibility: DataFrame, offers: DataFrame, rotation_log: DataFrame, as_of: dt.date, bank_name: str = DEFAULT_BANK_NAME
-) -> CampaignResult:
-    """Card protection insurance in June and December; the list's flag is not used."""
-    return _product_campaign(eligibility, offers, rotation_log, as_of, bank_name, ["card_insurance"])
-
-
-def limit_enhancement_campaign(
-    eligibility: DataFrame, offers: DataFrame, rotation_log: DataFrame, as_of: dt.date, bank_name: str = DEFAULT_BANK_NAME
-) -> CampaignResult:
-    """Credit limit increases in January, April, July and November, texts with the new limit."""
-    return _product_campaign(eligibility, offers, rotation_log, as_of, bank_name, ["limit_enhancement"])
-
-
-def soft_mandatory_campaigns(
-    eligibility: DataFrame, offers: DataFrame, rotation_log: DataFrame, as_of: dt.date, bank_name: str = DEFAULT_BANK_NAME
-) -> CampaignResult:
-    """Cash loan, card insurance and limit enhancement for one date; out-of-season ones add nothing."""
-    return _product_campaign(eligibility, offers, rotation_log, as_of, bank_name, None)
-
-
-def renewal_campaign(
-    due: DataFrame, offers: DataFrame, rotation_log: DataFrame, as_of: dt.date, bank_name: str = DEFAULT_BANK_NAME
-) -> CampaignResult:
-    """Auto, health and life renewal reminders, each product an independent track."""
-    return decide(renewal_audience(due), rotation_log, campaign_offers(offers, as_of, ["same_day"]), bank_name)
-
-
-def dormancy_campaign(
-    customers: DataFrame,
-    offers: DataFrame,
-    rotation_log: DataFrame,
-    as_of: dt.date,
-    bank_name: str = DEFAULT_BANK_NAME,
-    tracks: list[str] | None = None,
-) -> CampaignResult:
-    """Activation (never used) and win-back (inactive) cycles for credit and debit cards."""
-    audience = dormancy_audience(customers, as_of, tracks)
-    return decide(audience, rotation_log, campaign_offers(offers, as_of, ["same_day"]), bank_name)
-
-
-def credit_activation_campaign(
-    customers: DataFrame, offers: DataFrame, rotation_log: DataFrame, as_of: dt.date, bank_name: str = DEFAULT_BANK_NAME
-) -> CampaignResult:
-    """Three-step cycle for customers who never used their credit card."""
-    return dormancy_campaign(customers, offers, rotation_log, as_of, bank_name, ["credit_activation"])
-
-
-def credit_winback_campaign(
-    customers: DataFrame, offers: DataFrame, rotation_log: DataFrame, as_of: dt.date, bank_name: str = DEFAULT_BANK_NAME
-) -> CampaignResult:
-    """Three-step cycle for credit card customers inactive for over three months."""
-    return dormancy_campaign(customers, offers, rotation_log, as_of, bank_name, ["credit_winback"])
-
-
-def debit_activation_campaign(
-    customers: DataFrame, offers: DataFrame, rotation_log: DataFrame, as_of: dt.date, bank_name: str = DEFAULT_BANK_NAME
-) -> CampaignResult:
-    """Three-step cycle, ending in a tax-saving offer, for never-used debit cards."""
-    return dormancy_campaign(customers, offers, rotation_log, as_of, bank_name, ["debit_activation"])
-
-
-def debit_winback_campaign(
-    customers: DataFrame, offers: DataFrame, rotation_log: DataFrame, as_of: dt.date, bank_name: str = DEFAULT_BANK_NAME
-) -> CampaignResult:
-    """Alternating trending-offer texts for inactive debit cards."""
-    return dormancy_campaign(customers, offers, rotation_log, as_of, bank_name, ["debit_winback"])

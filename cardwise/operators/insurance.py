@@ -48,22 +48,21 @@ def classify_insurance(txns: DataFrame, accounts: DataFrame) -> DataFrame:
 def insurance_profile(classified: DataFrame) -> DataFrame:
     """Per transacting customer: the latest life, health and auto payment and holding flags.
 
-    Only insurance payments (a small slice of all card spend) go through the per-kind
-    ``max(struct(date, amount))`` aggregate, which picks the latest payment and the larger amount
-    on a tie; the customer list itself is a hash-aggregated distinct over all transactions.
-    Customers with no insurance keep a row with nulls and zero flags.
+    Transactions are first reduced to one row per customer, kind and payment date with the larger
+    amount; spending on other things is one row per customer. Few rows thus reach the choice of the latest
+    payment, and the transactions are read once. Customers with no insurance keep a row with nulls and
+    zero flags.
     """
-    customers = classified.select("ucic").distinct()
-    dated = F.col("date_of_txn").isNotNull()
-    payments = classified.where(
-        dated & ((F.col("is_life") == 1) | (F.col("is_health") == 1) | (F.col("is_auto") == 1))
+    flags = [f"is_{k}" for k in KINDS]
+    insured = F.greatest(*flags) == 1
+    payments = classified.groupBy("ucic", *flags, F.when(insured, F.col("date_of_txn")).alias("date_of_txn")).agg(
+        F.max(F.when(insured, F.col("amount"))).alias("amount")
     )
-    aggs = []
-    for k in KINDS:
-        hit = F.col(f"is_{k}") == 1
-        aggs.append(F.max(F.when(hit, F.struct("date_of_txn", "amount"))).alias(f"__{k}"))
-    latest = payments.groupBy("ucic").agg(*aggs)
-    g = customers.join(latest, "ucic", "left")
+    dated = F.col("date_of_txn").isNotNull()
+    latest = [
+        F.max(F.when(dated & (F.col(f"is_{k}") == 1), F.struct("date_of_txn", "amount"))).alias(f"__{k}") for k in KINDS
+    ]
+    g = payments.groupBy("ucic").agg(*latest)
     cols = ["ucic"]
     for k in KINDS:
         cols += [

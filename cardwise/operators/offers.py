@@ -75,17 +75,6 @@ def pick_offers(scheduled: DataFrame, per_card_type: bool = True) -> DataFrame:
     )
 
 
-def offers_by_rule(scheduled: DataFrame) -> DataFrame:
-    """The offer to send per rule: per card type for feature offers, one per rule otherwise.
-
-    ``card_type`` is null on rows that apply to any card.
-    """
-    keyed = scheduled.withColumn(
-        "card_type", F.when(F.col("campaign_rules") == FEATURE_OFFER_RULE, F.col("card_type"))
-    )
-    return pick_offers(keyed, per_card_type=True)
-
-
 def card_offer_match(accounts: DataFrame, picked: DataFrame) -> DataFrame:
     """The feature offer for each credit account's card type (null when there is none)."""
     feat = picked.where(F.col("campaign_rules") == FEATURE_OFFER_RULE).select(

@@ -26,9 +26,13 @@ QUEUED = 0
 MESSAGE_KEY = ["customer_code", "offer_id", "delivery_date", "message_text"]
 
 
-def build_outbox(decisions: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Nine-column outbox rows: id 0 (the store assigns it), status queued, no secondary offers."""
+def build_outbox(decisions: DataFrame, run_ts: dt.datetime, keep: list[str] | None = None) -> DataFrame:
+    """Nine-column outbox rows: id 0 (the store assigns it), status queued, no secondary offers.
+
+    Columns of ``decisions`` named in ``keep`` come first.
+    """
     return decisions.select(
+        *(keep or []),
         F.lit(0).cast("bigint").alias("msg_system_id"),
         F.col("ucic").alias("customer_code"),
         F.col("campaign_id").cast("bigint").alias("campaign_id"),
@@ -42,6 +46,12 @@ def build_outbox(decisions: DataFrame, run_ts: dt.datetime) -> DataFrame:
     )
 
 
+def run_messages(decisions: DataFrame, as_of: dt.date, run_ts: dt.datetime) -> DataFrame:
+    """Outbox rows of one campaign run, with what identifies each message: ``ucic``, ``track``, ``as_of``."""
+    keyed = decisions.select("*", F.lit(as_of).alias("as_of"))
+    return build_outbox(keyed, run_ts, ["ucic", "track", "as_of"])
+
+
 def new_outbox_rows(decisions: DataFrame, existing: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Outbox rows for ``decisions`` that ``existing`` does not already hold (null-safe key)."""
     rows = build_outbox(decisions, run_ts)

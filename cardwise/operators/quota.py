@@ -63,6 +63,26 @@ def add_usage(ledger: DataFrame, counts: DataFrame, year: int, month: int) -> Da
     )
 
 
+def count_messages(month_rows: DataFrame, counts: DataFrame, year: int, month: int) -> DataFrame:
+    """A month's ledger rows with a run's messages added to ``sms_sent`` and to their buckets.
+
+    ``counts`` comes from :func:`bucket_counts`. Null counts as 0 when something is added; values to which
+    nothing is added stay as stored. Customers without a ledger row get one.
+    """
+    added = {b: F.coalesce(F.col(f"__n_{b}"), F.lit(0)) for b in BUCKETS}
+    added = {"sms_sent": added["mandatory"] + added["soft_mandatory"] + added["auto_reco"], **added}
+    return month_rows.drop("year", "month").join(counts, "ucic", "full_outer").select(
+        "ucic",
+        F.lit(year).alias("year"),
+        F.lit(month).alias("month"),
+        F.col("total_sms").cast("int").alias("total_sms"),
+        *[
+            F.when(n > 0, F.coalesce(F.col(c), F.lit(0)) + n).otherwise(F.col(c)).cast("int").alias(c)
+            for c, n in added.items()
+        ],
+    )
+
+
 def quota_usage(ledger: DataFrame, outbox: DataFrame, offers: DataFrame, year: int, month: int) -> DataFrame:
     """The month's ledger rows after counting the outbox's messages of that month."""
     return add_usage(ledger, bucket_counts(outbox_buckets(outbox, offers, year, month)), year, month)

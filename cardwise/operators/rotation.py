@@ -113,31 +113,3 @@ def rotation_step(rotation_log: DataFrame, tracks: list[str] | None = None) -> D
         "inner",
     )
     return j.select("ucic", "track", "state", "rule", "text_no", "next_state")
-
-
-def attach_state(audience: DataFrame, rotation_log: DataFrame, track: str) -> DataFrame:
-    """Add the stored ``state`` of the track (null for first contacts: no row or no value).
-
-    The rotation log holds one row per customer, so the left join never multiplies the
-    audience.
-    """
-    return audience.join(track_states(rotation_log, track), "ucic", "left")
-
-
-def first_contacts(audience: DataFrame, rotation_log: DataFrame) -> DataFrame:
-    """Audience members with no row in the rotation log at all."""
-    return audience.join(rotation_log.select("ucic"), "ucic", "left_anti")
-
-
-def advance_rotation(with_state: DataFrame, track: str) -> DataFrame:
-    """Add the track's ``rule``, ``text_no`` and ``next_state`` for each row's stored ``state``.
-
-    An unlisted or null state takes the track's "no contact yet" row. The transition table is
-    a few rows per track and is broadcast.
-    """
-    spark = with_state.sparkSession
-    tr = transitions_frame(spark, [track]).select(
-        F.col("state").alias("__tstate"), "rule", "text_no", "next_state"
-    )
-    eff = with_state.withColumn("__eff", effective_state(track))
-    return eff.join(F.broadcast(tr), F.col("__eff").eqNullSafe(F.col("__tstate")), "inner").drop("__eff", "__tstate")

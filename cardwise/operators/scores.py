@@ -110,63 +110,36 @@ def rank_in_category(scores: DataFrame) -> DataFrame:
     return scores.select(CATEGORY, MERCHANT, "merchant_weight", (F.col("id") + 1).cast("int").alias("rank"))
 
 
-# Categories with fewer pairs than this are ranked exactly; the window is bounded by this size.
-EXACT_BELOW_PAIRS = 10_000
+def approx_pair_quartiles(weights: DataFrame) -> DataFrame:
+    """Customer-merchant quartiles from the weights at the cutoffs, with no sort of a category.
 
-
-def approx_pair_quartiles(weights: DataFrame, accuracy: int = 20000, exact_below: int = EXACT_BELOW_PAIRS) -> DataFrame:
-    """Customer-merchant quartiles from approximate weight cutoffs, with no sort of a category.
-
-    Per category, ``percentile_approx`` gives the weights at the three quartile cutoffs (rank
-    error at most n/accuracy). Rows strictly above or below a cutoff weight are placed by
-    comparison. Rows whose weight equals a cutoff weight form a tie group; they are placed
-    exactly, by counting the rows above the tie and numbering the tie by merchant and ucic,
-    so a large tie at a cutoff cannot put far-away rows in the wrong quartile. Categories with
-    fewer than ``exact_below`` pairs are ranked exactly, where one percent is under one row.
+    Pairs are counted per category and weight: a small table, as weights depend only on a count and a
+    number of days. It gives the weight at each of the three cutoffs and the number of pairs above it. Pairs
+    with other weights are placed by comparison. Those that share a cutoff's weight are numbered by
+    merchant and ucic.
     """
-    n_by_cat = weights.groupBy(CATEGORY).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.percentile_approx(F.col("merchant_weight"), [0.75, 0.5, 0.25], accuracy).alias("__cut"),
-    )
-    cuts = n_by_cat.select(
-        F.col(CATEGORY).alias("__cat"),
-        "__n",
-        F.col("__cut")[0].alias("__w1"),
-        F.col("__cut")[1].alias("__w2"),
-        F.col("__cut")[2].alias("__w3"),
-    )
-    joined = weights.join(F.broadcast(cuts), F.col(CATEGORY).eqNullSafe(F.col("__cat")), "inner")
-    cols = ["ucic", CATEGORY, MERCHANT, "merchant_weight", "quartile"]
-    small = joined.where(F.col("__n") < exact_below)
-    exact_order = Window.partitionBy(CATEGORY).orderBy(
-        F.col("merchant_weight").desc(), F.col(MERCHANT).asc_nulls_last(), F.col("ucic").asc_nulls_last()
-    )
-    small = small.withColumn("quartile", quartile_of(F.row_number().over(exact_order) - 1, F.col("__n")))
-    j = joined.where(F.col("__n") >= exact_below)
     w = F.col("merchant_weight")
-    on_cut = (w == F.col("__w1")) | (w == F.col("__w2")) | (w == F.col("__w3"))
-    by_value = (
-        F.lit(1)
-        + F.when(w < F.col("__w1"), 1).otherwise(0)
-        + F.when(w < F.col("__w2"), 1).otherwise(0)
-        + F.when(w < F.col("__w3"), 1).otherwise(0)
+    counts = weights.groupBy(CATEGORY, w).agg(F.count("*").alias("__same"))
+    category = Window.partitionBy(CATEGORY)
+    placed = counts.select(
+        F.col(CATEGORY).alias("__cat"),
+        w.alias("__w"),
+        (F.sum("__same").over(category.orderBy(w.desc())) - F.col("__same")).alias("__above"),
+        "__same",
+        F.sum("__same").over(category).alias("__n"),
     )
-    clear = j.where(~on_cut).withColumn("quartile", by_value.cast("int"))
-    tied = j.where(on_cut)
-    # Exact positions for tie groups at a cutoff: rows above the tied weight, plus the order in the
-    # tie. The cutoffs are three rows per category, so the count is a broadcast join, not a sort.
-    cut_values = cuts.select(
-        "__cat", F.explode(F.array("__w1", "__w2", "__w3")).alias("__w")
-    ).distinct()
-    above = (
-        weights.join(
-            F.broadcast(cut_values),
-            F.col(CATEGORY).eqNullSafe(F.col("__cat")) & (F.col("merchant_weight") > F.col("__w")),
-            "inner",
-        )
-        .groupBy("__cat", "__w")
-        .agg(F.count(F.lit(1)).alias("__above"))
+    start = {k: k * F.floor(F.col("__n") / 4) for k in (1, 2, 3)}
+    at = {k: (F.col("__above") <= p) & (p < F.col("__above") + F.col("__same")) for k, p in start.items()}
+    cuts = placed.groupBy("__cat", "__n").agg(
+        *[F.max(F.when(here, F.col("__w"))).alias(f"__w{k}") for k, here in at.items()],
+        *[F.max(F.when(here, F.col("__above"))).alias(f"__above{k}") for k, here in at.items()],
     )
+    # One row per category.
+    j = weights.join(F.broadcast(cuts), F.col(CATEGORY).eqNullSafe(F.col("__cat")))
+    above = F.coalesce(*[F.when(w == F.col(f"__w{k}"), F.col(f"__above{k}")) for k in at])
+    by_value = F.lit(1) + sum((w < F.col(f"__w{k}")).cast("int") for k in at)
+    clear = j.where(above.isNull()).withColumn("quartile", by_value.cast("int"))
+    tied = j.where(above.isNotNull()).withColumn("__above", above)
     # Order inside a tie is merchant, then ucic. Rows are numbered per (tie, merchant) by ucic
     # and offset by the counts of the tie's earlier merchants (a table of merchants, not pairs),
     # so a large tie is spread over its merchants instead of one task.
@@ -186,14 +159,7 @@ def approx_pair_quartiles(weights: DataFrame, accuracy: int = 20000, exact_below
         & F.col(MERCHANT).eqNullSafe(F.col("__mm")),
         "inner",
     )
-    tied = tied.withColumn("__rn", F.col("__moff") + F.col("__rn0"))
-    tied = tied.join(
-        F.broadcast(above.withColumnRenamed("__cat", "__acat")),
-        F.col(CATEGORY).eqNullSafe(F.col("__acat")) & (F.col("merchant_weight") == F.col("__w")),
-        "left",
-    )
-    tied = tied.withColumn(
-        "quartile",
-        quartile_of(F.coalesce(F.col("__above"), F.lit(0)) + F.col("__rn") - 1, F.col("__n")),
-    )
-    return small.select(*cols).unionByName(clear.select(*cols)).unionByName(tied.select(*cols))
+    position = F.col("__above") + F.col("__moff") + F.col("__rn0") - 1
+    tied = tied.withColumn("quartile", quartile_of(position, F.col("__n")))
+    cols = ["ucic", CATEGORY, MERCHANT, "merchant_weight", "quartile"]
+    return clear.select(*cols).unionByName(tied.select(*cols))

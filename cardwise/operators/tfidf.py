@@ -6,7 +6,7 @@ in long form: one row per customer and term, never a vector per customer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwise.functions.scoring import idf
@@ -50,7 +50,13 @@ def term_frequency(tagged: DataFrame) -> DataFrame:
     return customer_terms(tagged).where(F.col("range_subcat").isNotNull())
 
 
-def _document_frequency(terms: DataFrame) -> DataFrame:
+def document_frequency(terms: DataFrame) -> DataFrame:
+    """Distinct customers per sub-category, and ``total_docs``: distinct customers with any tag.
+
+    Each customer-term pair is one row of ``terms`` (see :func:`customer_terms`), so counting rows per
+    term counts distinct customers without a global distinct. ``total_docs`` is one value,
+    computed once as a scalar subquery.
+    """
     per_term = (
         terms.where(F.col("range_subcat").isNotNull())
         .groupBy("range_subcat")
@@ -60,27 +66,16 @@ def _document_frequency(terms: DataFrame) -> DataFrame:
     return per_term.select("range_subcat", "doc_freq", total.scalar().alias("total_docs"))
 
 
-def document_frequency(tagged: DataFrame) -> DataFrame:
-    """Distinct customers per sub-category, and ``total_docs``: distinct customers with any tag.
-
-    Each customer-term pair appears once in :func:`customer_terms`, so counting its rows per
-    term counts distinct customers without a global distinct. ``total_docs`` is one value,
-    computed once as a scalar subquery.
-    """
-    return _document_frequency(customer_terms(tagged))
-
-
-def tfidf_affinity(tagged: DataFrame) -> DataFrame:
+def tfidf_affinity(terms: DataFrame) -> DataFrame:
     """Per customer and sub-category: tf, doc_freq, unsmoothed idf and ``tf_idfscore = tf * idf``.
 
     Customers with only untagged-to-term rows still count in the number of documents, so the
-    idf is never negative.
+    idf is never negative. ``terms`` is :func:`customer_terms`, best stored, as it is read three times.
     """
-    terms = customer_terms(tagged)
     tf = terms.where(F.col("range_subcat").isNotNull())
     # One row per sub-category: bounded by the merchant tag table, so it is broadcast and a
     # popular sub-category never gathers its customers in one shuffle partition.
-    j = tf.join(F.broadcast(_document_frequency(terms)), "range_subcat", "inner")
+    j = tf.join(F.broadcast(document_frequency(terms)), "range_subcat", "inner")
     score_idf = idf("total_docs", "doc_freq")
     return j.select(
         "ucic",
@@ -92,17 +87,21 @@ def tfidf_affinity(tagged: DataFrame) -> DataFrame:
     )
 
 
-def approx_term_reach(tagged: DataFrame, rsd: float = 0.008) -> DataFrame:
-    """Estimated distinct customers per sub-category, and in total, by HyperLogLog++.
+def approx_term_reach(tagged: DataFrame, precision: int = 15) -> DataFrame:
+    """Estimated distinct customers per sub-category, and in total, by HyperLogLog sketches.
 
-    With relative standard deviation ``rsd`` the error stays within 2.5 rsd (2% for the
-    default) with better than 95% confidence. Sketches merge map-side, so nothing is
-    de-duplicated exactly.
+    ``2**precision`` registers keep the relative standard deviation near 0.6 %. There is one sketch per
+    sub-category, merged map-side; the total is the union of these few sketches, so transactions are
+    read once.
     """
-    per_term = (
-        tagged.where(F.col("range_subcat").isNotNull())
-        .groupBy("range_subcat")
-        .agg(F.approx_count_distinct("ucic", rsd).cast("bigint").alias("approx_customers"))
+    sketches = tagged.groupBy("range_subcat").agg(F.hll_sketch_agg("ucic", precision).alias("sketch"))
+    everyone = F.hll_union_agg("sketch").over(Window.partitionBy())
+    return (
+        sketches.select("range_subcat", "sketch", everyone.alias("everyone"))
+        .where(F.col("range_subcat").isNotNull())
+        .select(
+            "range_subcat",
+            F.hll_sketch_estimate("sketch").alias("approx_customers"),
+            F.hll_sketch_estimate("everyone").alias("approx_total"),
+        )
     )
-    total = tagged.agg(F.approx_count_distinct("ucic", rsd).cast("bigint"))
-    return per_term.select("range_subcat", "approx_customers", total.scalar().alias("approx_total"))

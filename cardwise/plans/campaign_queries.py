@@ -1,20 +1,22 @@
 """Offer, audience, campaign and quota queries over a delivery folder.
 
 Each takes ``(spark, folder)`` (plus optional parameters) and returns a DataFrame. Campaign
-queries return their decisions without writing; the jobs in :mod:`cardwise.plans.jobs` store
-them and derive the outbox, rotation states and quota from the stored copy.
+queries run as the jobs in :mod:`cardwise.plans.jobs`, in a new store: these write the decisions, and
+derive the outbox, rotation states and quota from the stored copy.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.operators import audiences, campaigns, insurance, offers, outbox, quota, recommend
+from cardwise.operators import audiences, offers, outbox, quota, recommend
 from cardwise.operators.limits import account_limits as limits_of
 from cardwise.operators.offers import DEFAULT_BANK_NAME
+from cardwise.operators.response import campaign_response
 from cardwise.operators.rotation import rotation_step as rotation_step_of
 from cardwise.plans.inputs import DEFAULT_AS_OF, Inputs
 from cardwise.plans import jobs
@@ -90,90 +92,72 @@ def account_limits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Campaigns --------------------------------------------------------------------------------------
+def _run_group(spark: SparkSession, folder: str, group: str, as_of: dt.date, bank_name: str) -> DataFrame:
+    """Run a campaign group as a job in a new store under the session's checkpoint folder."""
+    return jobs.run_campaigns(spark, folder, Store.fresh(spark, f"campaign-{group}"), as_of, group, bank_name)
+
+
 def mandatory_campaign(
     spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, bank_name: str = DEFAULT_BANK_NAME
 ) -> DataFrame:
-    """Spend and feature/bank/programme messages for every credit card holder."""
-    inp = Inputs(spark, folder)
-    return campaigns.mandatory_campaign(inp.accounts(), inp.offers(), inp.raw.rotation_log, as_of, bank_name).decisions
+    """Spend and feature, bank or programme messages for every credit card holder."""
+    return _run_group(spark, folder, "mandatory", as_of, bank_name)
 
 
 def cash_loan_campaign(
     spark: SparkSession, folder: str, as_of: dt.date = PRODUCT_AS_OF, bank_name: str = DEFAULT_BANK_NAME
 ) -> DataFrame:
     """Cash loan offers for listed customers in even months."""
-    inp = Inputs(spark, folder)
-    return campaigns.cash_loan_campaign(inp.eligibility(), inp.offers(), inp.raw.rotation_log, as_of, bank_name).decisions
+    return _run_group(spark, folder, "cash_loan", as_of, bank_name)
 
 
 def card_insurance_campaign(
     spark: SparkSession, folder: str, as_of: dt.date = PRODUCT_AS_OF, bank_name: str = DEFAULT_BANK_NAME
 ) -> DataFrame:
     """Card insurance offers for listed customers in June and December."""
-    inp = Inputs(spark, folder)
-    return campaigns.card_insurance_campaign(
-        inp.eligibility(), inp.offers(), inp.raw.rotation_log, as_of, bank_name
-    ).decisions
+    return _run_group(spark, folder, "card_insurance", as_of, bank_name)
 
 
 def limit_enhancement_campaign(
     spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, bank_name: str = DEFAULT_BANK_NAME
 ) -> DataFrame:
     """Limit enhancement offers in January, April, July and November."""
-    inp = Inputs(spark, folder)
-    return campaigns.limit_enhancement_campaign(
-        inp.eligibility(), inp.offers(), inp.raw.rotation_log, as_of, bank_name
-    ).decisions
+    return _run_group(spark, folder, "limit_enhancement", as_of, bank_name)
 
 
 def renewal_campaign(
     spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, bank_name: str = DEFAULT_BANK_NAME
 ) -> DataFrame:
-    """Auto, health and life renewal reminders."""
-    inp = Inputs(spark, folder)
-    profile = insurance.insurance_profile(insurance.classify_insurance(inp.card_transactions(), inp.accounts()))
-    due = insurance.renewals_due(profile, as_of)
-    return campaigns.renewal_campaign(due, inp.offers(), inp.raw.rotation_log, as_of, bank_name).decisions
-
-
-def _dormancy(spark: SparkSession, folder: str, as_of: dt.date, bank_name: str, track: str) -> DataFrame:
-    inp = Inputs(spark, folder)
-    return campaigns.dormancy_campaign(
-        inp.customers(), inp.offers(), inp.raw.rotation_log, as_of, bank_name, [track]
-    ).decisions
+    """Auto, health and life insurance renewal reminders."""
+    return _run_group(spark, folder, "renewal", as_of, bank_name)
 
 
 def credit_activation_campaign(
     spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, bank_name: str = DEFAULT_BANK_NAME
 ) -> DataFrame:
     """Three-step cycle for customers who never used their credit card."""
-    return _dormancy(spark, folder, as_of, bank_name, "credit_activation")
+    return _run_group(spark, folder, "credit_activation", as_of, bank_name)
 
 
 def credit_winback_campaign(
     spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, bank_name: str = DEFAULT_BANK_NAME
 ) -> DataFrame:
     """Three-step cycle for inactive credit card customers."""
-    return _dormancy(spark, folder, as_of, bank_name, "credit_winback")
+    return _run_group(spark, folder, "credit_winback", as_of, bank_name)
 
 
 def debit_activation_campaign(
     spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, bank_name: str = DEFAULT_BANK_NAME
 ) -> DataFrame:
     """Three-step cycle for customers who never used their debit card."""
-    return _dormancy(spark, folder, as_of, bank_name, "debit_activation")
+    return _run_group(spark, folder, "debit_activation", as_of, bank_name)
 
 
 def debit_winback_campaign(
     spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, bank_name: str = DEFAULT_BANK_NAME
 ) -> DataFrame:
     """Alternating trending-offer texts for inactive debit card customers."""
-    return _dormancy(spark, folder, as_of, bank_name, "debit_winback")
-
-
-def _run_group(spark: SparkSession, folder: str, group: str, as_of: dt.date, bank_name: str) -> DataFrame:
-    """Run a campaign group as a job in a new store under the session's checkpoint folder."""
-    return jobs.run_campaigns(spark, folder, Store.fresh(spark, f"campaign-{group}"), as_of, group, bank_name)
+    return _run_group(spark, folder, "debit_winback", as_of, bank_name)
 
 
 def soft_mandatory_run(
@@ -197,6 +181,61 @@ def campaign_day_run(
     return _run_group(spark, folder, "daily", as_of, bank_name)
 
 
+def cohort_campaign_run(
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    bank_name: str = DEFAULT_BANK_NAME,
+    cohort: str = "pilot",
+) -> DataFrame:
+    """The day's campaigns for the customers of one listed cohort only."""
+    listed = Inputs(spark, folder).raw.cohort_list.where(F.col("cohort") == cohort).select("ucic")
+    store = Store.fresh(spark, "campaign-cohort")
+    return jobs.run_campaigns(spark, folder, store, as_of, bank_name=bank_name, cohort=(cohort, listed))
+
+
+def _after_day_run(
+    spark: SparkSession, folder: str, as_of: dt.date, bank_name: str, run_ts: dt.datetime | None = None
+) -> jobs.CampaignStore:
+    """The campaign tables as one daily run leaves them."""
+    store = Store.fresh(spark, "campaign-after")
+    jobs.run_campaigns(spark, folder, store, as_of, bank_name=bank_name, run_ts=run_ts)
+    return jobs.CampaignStore(store, Inputs(spark, folder))
+
+
+def campaign_outbox_append(
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    bank_name: str = DEFAULT_BANK_NAME,
+    run_ts: dt.datetime | None = None,
+) -> DataFrame:
+    """The messages that one daily run appends to the outbox, each with its customer, track and run date."""
+    return _after_day_run(spark, folder, as_of, bank_name, run_ts).messages()
+
+
+def rotation_after_run(
+    spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, bank_name: str = DEFAULT_BANK_NAME
+) -> DataFrame:
+    """The rotation log after one daily run."""
+    return _after_day_run(spark, folder, as_of, bank_name).rotation()
+
+
+def quota_after_run(
+    spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, bank_name: str = DEFAULT_BANK_NAME
+) -> DataFrame:
+    """The quota ledger after one daily run."""
+    return _after_day_run(spark, folder, as_of, bank_name).ledger()
+
+
+def campaign_response_report(
+    spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, days: int = 30
+) -> DataFrame:
+    """Card use before and after the messages sent, per offer."""
+    inp = Inputs(spark, folder)
+    return campaign_response(inp.raw.message_outbox, inp.card_transactions(), inp.accounts(), as_of, days)
+
+
 def campaign_backfill(
     spark: SparkSession, folder: str, start: dt.date = DEFAULT_AS_OF, months: int = 6, bank_name: str = DEFAULT_BANK_NAME
 ) -> DataFrame:
@@ -211,12 +250,11 @@ def outbox_build(
     as_of: dt.date = DEFAULT_AS_OF,
     run_ts: dt.datetime | None = None,
     bank_name: str = DEFAULT_BANK_NAME,
-    group: str = "mandatory",
+    group: str = "daily",
 ) -> DataFrame:
-    """Outbox rows for one campaign's messages (mandatory by default), skipping messages already queued."""
+    """Outbox rows for a campaign group's messages, skipping messages already queued."""
     inp = Inputs(spark, folder)
-    parts = jobs.CAMPAIGN_GROUPS[group]
-    decisions = jobs.campaign_decisions(inp, inp.raw.rotation_log, as_of, bank_name, parts).decisions
+    decisions = jobs.campaign_decisions(inp, inp.raw.rotation_log, as_of, bank_name, group).decisions
     ts = run_ts or dt.datetime(as_of.year, as_of.month, as_of.day)
     return outbox.new_outbox_rows(decisions, inp.raw.message_outbox, ts)
 
@@ -243,6 +281,25 @@ def feed_ingest_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.feed_ingest_run(spark, folder, Store.fresh(spark, "ingest"))
 
 
+def reporting_export_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Export to new reporting tables, then retry: rows appended at first and rows stored after the retry."""
+    target = Store.fresh(spark, "reporting")
+    appended = jobs.export_to_reporting_store(spark, folder, target, Store.fresh(spark, "reporting-export"))
+    jobs.export_to_reporting_store(spark, folder, target, Store.fresh(spark, "reporting-retry"))
+    rows = [
+        new.agg(F.count("*").alias("appended")).select(
+            F.lit(table).alias("target"), "appended", target.read(table).agg(F.count("*")).scalar().alias("stored")
+        )
+        for table, new in appended.items()
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def customer_profile_snapshot(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One profile per customer, written to a new store."""
+    return jobs.customer_profile_snapshot(spark, folder, Store.fresh(spark, "profiles"), as_of)
+
+
 def monthly_statement_job(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly statement load and account limits refresh into a new store."""
     return jobs.monthly_statement_job(spark, folder, Store.fresh(spark, "monthly"))
@@ -259,16 +316,11 @@ def unsent_report(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_
     return jobs.campaign_decisions(inp, inp.raw.rotation_log, as_of, bank_name).unsent
 
 
-def cohort_restriction(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers restricted to a cohort: here, everyone named on a product audience list.
-
-    The cohort is read from the eligibility feed as delivered (trimmed ucic), so listing a
-    customer twice does not repeat them and unknown entries add nothing.
-    """
+def cohort_restriction(spark: SparkSession, folder: str, cohort: DataFrame | list[str] | None = None) -> DataFrame:
+    """Customers limited to a list of ids, compared as exact text; by default everyone on the cohort lists."""
     inp = Inputs(spark, folder)
-    cohort = inp.raw.eligibility_feed.select(F.trim("ucic").alias("ucic")).where(F.col("ucic").isNotNull())
     customers = inp.customers().select("ucic", "persona", "last_txn_date_cred", "last_txn_date_debit")
-    return audiences.restrict_to_cohort(customers, cohort)
+    return audiences.restrict_to_cohort(customers, inp.raw.cohort_list if cohort is None else cohort)
 
 
 def auto_recommendation(

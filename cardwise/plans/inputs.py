@@ -22,10 +22,10 @@ DEFAULT_AS_OF = dt.date(2016, 7, 1)
 class Inputs:
     """Raw tables and the cleaned tables derived from them."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, feeds: str | None = None):
         self.spark = spark
         self.folder = folder
-        self.raw = Tables(spark, folder)
+        self.raw = Tables(spark, folder, feeds)
 
     # Customers and accounts -------------------------------------------------------------
     def accounts_and_rejects(self) -> tuple[DataFrame, DataFrame]:

@@ -12,19 +12,25 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.operators import campaigns, ingest, insurance, quota, scores, tfidf
-from cardwise.operators.activity import scoring_transactions
-from cardwise.operators.audiences import account_mix, quota_allowance
+from cardwise.operators.activity import customer_merchant_activity, scoring_transactions
+from cardwise.operators.audiences import account_mix, quota_allowance, restrict_to_cohort
+from cardwise.operators.export import customer_export, transaction_export
 from cardwise.operators.limits import account_limits
-from cardwise.operators.outbox import OUTBOX_COLUMNS, new_outbox_rows
+from cardwise.operators.outbox import OUTBOX_COLUMNS, run_messages
 from cardwise.operators.offers import DEFAULT_BANK_NAME
+from cardwise.operators.profile import customer_profiles
 from cardwise.operators.rotation import STATE_COLUMNS, TRACK_COLUMNS
 from cardwise.plans.inputs import DEFAULT_AS_OF, Inputs
+from cardwise.sources.files import read_delimited, read_feed_inferred
+from cardwise.sources.relational import ReportingDatabase, missing_rows
 from cardwise.sources.store import Store, write_snapshot
+from cardwise.sources.tables import BANK_FEEDS
 
 
 def _counts(spark: SparkSession, parts: list[tuple[str, DataFrame, DataFrame | None]], name: str) -> DataFrame:
@@ -41,13 +47,14 @@ def _counts(spark: SparkSession, parts: list[tuple[str, DataFrame, DataFrame | N
 
 
 # Daily ingestion --------------------------------------------------------------------------------
-def feed_ingest_run(spark: SparkSession, folder: str, store: Store) -> DataFrame:
+def feed_ingest_run(spark: SparkSession, folder: str, store: Store, feeds: str | None = None) -> DataFrame:
     """Load customers, accounts, transactions and credit statements; write rejects per feed.
 
     Every table is replaced as a whole, so a rerun on the same inputs writes the same tables and
-    counts. Errors propagate and fail the run.
+    counts. Errors propagate and fail the run. ``feeds`` is the folder of the bank feeds, where they are not
+    in ``folder``.
     """
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, feeds)
     credit, credit_rej = inp.credit_customers()
     debit, debit_rej = inp.debit_customers()
     customers = ingest.customer_master(credit, debit)
@@ -59,10 +66,10 @@ def feed_ingest_run(spark: SparkSession, folder: str, store: Store) -> DataFrame
 
     write_snapshot(customers, store.path("ingest/customer"), replace=True)
     write_snapshot(accounts, store.path("ingest/account"), replace=True)
-    # Partitioned by type and month so date-bounded readers prune; each task writes the partitions
-    # it holds, so no month is funnelled through one task.
+    # Partitioned by type and month so date-bounded readers prune. Rebalancing gathers a month's rows into
+    # files of a good size and splits large months over several tasks.
     write_snapshot(
-        txns.withColumn("txn_month", F.date_format("date_of_txn", "yyyy-MM")),
+        txns.withColumn("txn_month", F.date_format("date_of_txn", "yyyy-MM")).hint("rebalance", "type", "txn_month"),
         store.path("ingest/transaction"),
         replace=True,
         partition_by=["type", "txn_month"],
@@ -91,6 +98,23 @@ def feed_ingest_run(spark: SparkSession, folder: str, store: Store) -> DataFrame
     )
 
 
+def delimited_feed_run(spark: SparkSession, delivery: str, folder: str, store: Store) -> DataFrame:
+    """Load a delivery of pipe-delimited feed files: all that :func:`feed_ingest_run` loads, and debit statements.
+
+    ``delivery`` has a folder of files with header lines for each feed; the lookups come from
+    ``folder``. The files are parsed once, into the store. A line without an account number is rejected.
+    A rerun replaces all tables.
+    """
+    for feed in BANK_FEEDS:
+        write_snapshot(read_delimited(spark, f"{delivery}/{feed}"), store.path(f"landed/{feed}.parquet"), replace=True)
+    counts = feed_ingest_run(spark, folder, store, store.path("landed"))
+    statements, rejects = ingest.debit_statements(read_feed_inferred(spark, f"{delivery}/debit_statement_feed"))
+    write_snapshot(statements, store.path("ingest/debit_statement"), replace=True)
+    write_snapshot(rejects, store.path("ingest/rejects/debit_statement"), replace=True)
+    debit = ("debit_statement", store.read("ingest/debit_statement"), store.read("ingest/rejects/debit_statement"))
+    return counts.unionByName(_counts(spark, [debit], "target"))
+
+
 # Monthly statements -----------------------------------------------------------------------------
 def monthly_statement_job(spark: SparkSession, folder: str, store: Store) -> DataFrame:
     """Load the statement feed, then refresh the account limits table from the stored statements.
@@ -121,10 +145,12 @@ def scoring_run(spark: SparkSession, folder: str, store: Store, as_of: dt.date =
     card = store.read(f"{base}/card_transactions")
     accounts = store.read(f"{base}/accounts")
     st = scoring_transactions(card, accounts, as_of)
+    tagged = tfidf.tagged_transactions(card, accounts, inp.raw.merchant_tags)
+    terms = store.replace(tfidf.customer_terms(tagged), f"{base}/terms")
     outputs = {
         "merchant_scores": scores.merchant_scores(st, as_of),
         "customer_merchant_scores": scores.customer_merchant_scores(st, as_of),
-        "tfidf_affinity": tfidf.tfidf_affinity(tfidf.tagged_transactions(card, accounts, inp.raw.merchant_tags)),
+        "tfidf_affinity": tfidf.tfidf_affinity(terms),
         "insurance_profile": insurance.insurance_profile(insurance.classify_insurance(card, accounts)),
     }
     for name, df in outputs.items():
@@ -138,13 +164,52 @@ def scoring_run(spark: SparkSession, folder: str, store: Store, as_of: dt.date =
     return reduce(DataFrame.unionByName, frames)
 
 
+def customer_profile_snapshot(spark: SparkSession, folder: str, store: Store, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Write one profile per customer; a rerun replaces the snapshot.
+
+    The card transactions, which three of its parts need, are cleaned once.
+    """
+    inp = Inputs(spark, folder)
+    accounts = store.replace(inp.accounts(), "profiles/inputs/accounts")
+    card = store.replace(inp.card_transactions(), "profiles/inputs/card_transactions")
+    terms = store.replace(
+        tfidf.customer_terms(tfidf.tagged_transactions(card, accounts, inp.raw.merchant_tags)), "profiles/inputs/terms"
+    )
+    profiles = customer_profiles(
+        inp.customers(),
+        account_mix(accounts),
+        account_limits(accounts, inp.statements_and_rejects()[0]),
+        customer_merchant_activity(scoring_transactions(card, accounts, as_of), as_of),
+        tfidf.tfidf_affinity(terms),
+        insurance.insurance_profile(insurance.classify_insurance(card, accounts)),
+    )
+    return store.replace(profiles, "profiles/customer_profile")
+
+
 # Campaign runs ----------------------------------------------------------------------------------
+# What can run by itself, and the tracks that it sends. Runs may overlap: a customer gets one message
+# per track and date, whichever run comes first.
 CAMPAIGN_GROUPS = {
-    "mandatory": ["mandatory"],
-    "soft_mandatory": ["soft_mandatory"],
-    "renewal": ["renewal"],
-    "dormancy": ["dormancy"],
-    "daily": ["mandatory", "soft_mandatory", "renewal", "dormancy"],
+    "mandatory": ["mandatory_spend", "mandatory_offer"],
+    "cash_loan": ["cash_loan"],
+    "card_insurance": ["card_insurance"],
+    "limit_enhancement": ["limit_enhancement"],
+    "soft_mandatory": ["cash_loan", "card_insurance", "limit_enhancement"],
+    "renewal": list(campaigns.RENEWAL_TRACKS.values()),
+    "credit_activation": ["credit_activation"],
+    "credit_winback": ["credit_winback"],
+    "debit_activation": ["debit_activation"],
+    "debit_winback": ["debit_winback"],
+    "dormancy": list(campaigns.DORMANCY_TRACKS),
+    "daily": list(campaigns.TRACK_SCOPES),
+}
+
+# The derived table that the audiences of each track come from.
+AUDIENCE_TABLES = {
+    "accounts": CAMPAIGN_GROUPS["mandatory"],
+    "eligibility": CAMPAIGN_GROUPS["soft_mandatory"],
+    "insurance_profile": CAMPAIGN_GROUPS["renewal"],
+    "customers": CAMPAIGN_GROUPS["dormancy"],
 }
 
 
@@ -184,18 +249,9 @@ class CampaignInputs:
         return self.tables[name] if name in self.tables else self._build(name)
 
     @staticmethod
-    def needed(parts: list[str]) -> set[str]:
-        """The derived tables the campaign families of ``parts`` read."""
-        needed = set()
-        if "mandatory" in parts:
-            needed.add("accounts")
-        if "soft_mandatory" in parts:
-            needed.add("eligibility")
-        if "renewal" in parts:
-            needed.add("insurance_profile")
-        if "dormancy" in parts:
-            needed.add("customers")
-        return needed
+    def needed(tracks: list[str]) -> set[str]:
+        """The derived tables that the audiences of ``tracks`` come from."""
+        return {table for table, fed in AUDIENCE_TABLES.items() if set(fed) & set(tracks)}
 
     def materialize(self, store: Store, rel: str, names: set[str]) -> "CampaignInputs":
         """Write the named tables once under ``rel`` and read them back from there."""
@@ -205,28 +261,28 @@ class CampaignInputs:
         return CampaignInputs(self.inp, tables)
 
 
+def campaign_audience(inputs: CampaignInputs, as_of: dt.date, tracks: list[str]) -> DataFrame:
+    """Everyone the tracks are meant for on one date, one row per customer and track."""
+    audience_of = {
+        "accounts": campaigns.mandatory_audience,
+        "eligibility": lambda listed: campaigns.product_audience(listed, as_of),
+        "insurance_profile": lambda held: campaigns.renewal_audience(insurance.renewals_due(held, as_of)),
+        "customers": lambda customers: campaigns.dormancy_audience(customers, as_of),
+    }
+    parts = [audience_of[name](inputs.get(name)) for name in sorted(CampaignInputs.needed(tracks))]
+    return reduce(DataFrame.unionByName, parts).where(F.col("track").isin(tracks))
+
+
 def campaign_decisions(
-    inputs: CampaignInputs | Inputs,
+    inputs: Inputs,
     rotation_log: DataFrame,
     as_of: dt.date,
     bank_name: str = DEFAULT_BANK_NAME,
-    parts: list[str] | None = None,
+    group: str = "daily",
 ) -> campaigns.CampaignResult:
-    """Outcomes of the named campaign families for one date, against the given rotation state."""
-    ci = inputs if isinstance(inputs, CampaignInputs) else CampaignInputs(inputs)
-    parts = parts or CAMPAIGN_GROUPS["daily"]
-    audiences = []
-    if "mandatory" in parts:
-        audiences.append(campaigns.mandatory_audience(ci.get("accounts")))
-    if "soft_mandatory" in parts:
-        audiences.append(campaigns.product_audience(ci.get("eligibility"), as_of))
-    if "renewal" in parts:
-        audiences.append(campaigns.renewal_audience(insurance.renewals_due(ci.get("insurance_profile"), as_of)))
-    if "dormancy" in parts:
-        audiences.append(campaigns.dormancy_audience(ci.get("customers"), as_of))
-    audience = reduce(DataFrame.unionByName, audiences)
-    offers = campaigns.campaign_offers(ci.get("offers"), as_of)
-    return campaigns.decide(audience, rotation_log, offers, bank_name)
+    """Outcomes of a campaign group for one date against the given rotation state, without writing."""
+    audience = campaign_audience(CampaignInputs(inputs), as_of, CAMPAIGN_GROUPS[group])
+    return campaigns.decide(audience, rotation_log, campaigns.campaign_offers(inputs.offers(), as_of), bank_name)
 
 
 def next_rotation(rotation_log: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -254,68 +310,93 @@ def next_rotation(rotation_log: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
+class CampaignRun(NamedTuple):
+    """A completed run: its place in the order of runs, its name and its date."""
+
+    seq: int
+    name: str
+    as_of: dt.date
+
+
 class CampaignStore:
     """Run bookkeeping of campaign runs in a :class:`Store`.
 
-    Completed runs are numbered in order. The state after run ``n`` is the rotation and ledger
-    snapshot written by run ``n``; the outbox is the given outbox plus the new rows of every
-    completed run.
+    Completed runs are numbered in order. Each has its outcomes, its outbox messages, the rotation log as
+    it left it, and its month of the quota ledger. What a failed run wrote is never read: its number goes
+    to the next run, which writes the same folders anew.
     """
 
     def __init__(self, store: Store, inp: Inputs):
         self.store = store
         self.inp = inp
-        self._completed: list[tuple[int, str]] | None = None
+        self._completed: list[CampaignRun] | None = None
 
-    def completed(self) -> list[tuple[int, str]]:
+    def completed(self) -> list[CampaignRun]:
         """Completed runs in order, read once and kept until this store object marks a run."""
         if self._completed is None:
             if not self.store.children("_runs"):
                 self._completed = []
             else:
                 # One row per completed run: a bounded bookkeeping table, not customer data.
-                rows = self.store.read("_runs").select("seq", "run").collect()
-                self._completed = sorted((int(r["seq"]), r["run"]) for r in rows)
+                rows = self.store.read("_runs").select("seq", "run", "as_of").collect()
+                self._completed = sorted(CampaignRun(int(r["seq"]), r["run"], r["as_of"]) for r in rows)
         return self._completed
 
-    def seq_of(self, run: str) -> int | None:
-        for s, r in self.completed():
-            if r == run:
-                return s
-        return None
-
-    def families_done(self, as_of: dt.date) -> set[str]:
-        """Campaign families that completed runs of any group have sent for one date."""
-        groups = [run.removesuffix(f"/as_of={as_of}") for _, run in self.completed() if run.endswith(f"/as_of={as_of}")]
-        return {family for group in groups for family in CAMPAIGN_GROUPS[group]}
+    def seq_of(self, name: str) -> int | None:
+        """Number of the completed run of this name, if there is one."""
+        return next((run.seq for run in self.completed() if run.name == name), None)
 
     def last_seq(self) -> int:
         done = self.completed()
-        return done[-1][0] if done else 0
+        return done[-1].seq if done else 0
+
+    def _read_runs(self, table: str, seqs: list[int]) -> DataFrame:
+        return self.store.spark.read.parquet(*[self.store.path(f"{table}/seq={s}") for s in seqs])
 
     def rotation(self) -> DataFrame:
+        """The rotation log as the last run left it."""
         s = self.last_seq()
         return self.store.read(f"rotation/seq={s}") if s else self.inp.raw.rotation_log
 
+    def ledger_month(self, year: int, month: int) -> DataFrame:
+        """One month of the quota ledger as the month's last run left it."""
+        seqs = [run.seq for run in self.completed() if (run.as_of.year, run.as_of.month) == (year, month)]
+        if seqs:
+            return self._read_runs("ledger", [max(seqs)])
+        delivered = self.inp.raw.quota_ledger.where((F.col("year") == year) & (F.col("month") == month))
+        return quota.ledger_rows(delivered)
+
     def ledger(self) -> DataFrame:
-        s = self.last_seq()
-        return self.store.read(f"ledger/seq={s}") if s else self.inp.raw.quota_ledger
+        """The whole quota ledger: months with runs as these left them, the others as delivered."""
+        latest = {run.as_of.year * 12 + run.as_of.month: run.seq for run in self.completed()}
+        delivered = quota.ledger_rows(self.inp.raw.quota_ledger).select(*quota.LEDGER_COLUMNS)
+        if not latest:
+            return delivered
+        others = delivered.where(~(F.col("year") * 12 + F.col("month")).isin(list(latest)))
+        return others.unionByName(self._read_runs("ledger", list(latest.values())))
+
+    def messages(self) -> DataFrame:
+        """The messages of all runs, each identified by customer, track and run date."""
+        return self._read_runs("outbox", [run.seq for run in self.completed()])
 
     def outbox(self) -> DataFrame:
-        base = self.inp.raw.message_outbox.select(*OUTBOX_COLUMNS)
-        s = self.last_seq()
-        if not s:
-            return base
-        runs = self.store.read("outbox").where(F.col("seq") <= s).select(*OUTBOX_COLUMNS)
-        return base.unionByName(runs)
+        """The outbox as delivered, followed by the messages of all runs."""
+        delivered = self.inp.raw.message_outbox.select(*OUTBOX_COLUMNS)
+        return delivered.unionByName(self.messages().select(*OUTBOX_COLUMNS)) if self.completed() else delivered
+
+    def unsent_on(self, audience: DataFrame, as_of: dt.date) -> DataFrame:
+        """The rows of ``audience`` that no run has sent a message for this date."""
+        seqs = [run.seq for run in self.completed() if run.as_of == as_of]
+        if not seqs:
+            return audience
+        return audience.join(self._read_runs("outbox", seqs).select("ucic", "track"), ["ucic", "track"], "left_anti")
 
     def outcomes(self, seq: int) -> DataFrame:
         return self.store.read(f"outcomes/seq={seq}")
 
-    def mark(self, seq: int, run: str) -> None:
-        self.store.spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(self.store.path(f"_runs/seq={seq}"))
+    def mark(self, seq: int, name: str, as_of: dt.date) -> None:
+        """Record a run as complete; its tables count from now on."""
+        self.store.replace(self.store.spark.createDataFrame([(name, as_of)], "run string, as_of date"), f"_runs/seq={seq}")
         self._completed = None
 
 
@@ -328,57 +409,56 @@ def run_campaigns(
     bank_name: str = DEFAULT_BANK_NAME,
     run_ts: dt.datetime | None = None,
     inputs: CampaignInputs | None = None,
+    cohort: tuple[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Run a campaign group for one date and return its decisions.
+    """Run a campaign or a group of them for one date and return its decisions.
 
     Steps: store every audience member's outcome once under the run, then derive from that
-    stored copy the outbox rows (skipping messages already queued), the next rotation states
-    and the month's quota (allowance refreshed first for the daily group), and mark the run
-    complete. A completed run returns its stored decisions and changes nothing. Groups overlap; a
-    family that another group's run has sent for the same date is left out, so no customer gets its
-    message twice. A retry after a failure recomputes from the last completed state and rewrites its
+    stored copy the outbox rows, the next rotation states and the month's quota (allowance refreshed
+    first for the daily group), and mark the run complete. A completed run returns its stored decisions
+    and changes nothing. Customers who already got a track's message for the date, from whichever
+    run, are left out. A retry after a failure recomputes from the last completed state and rewrites its
     own folders.
+
+    ``cohort``, a name and a table of ``ucic``, limits the run to these customers (compared as exact
+    text). A later run without it reaches the others.
     """
     inp = Inputs(spark, folder)
     cs = CampaignStore(store, inp)
-    run = f"{group}/as_of={as_of}"
-    done = cs.seq_of(run)
+    name = f"{group}/cohort={cohort[0]}/as_of={as_of}" if cohort else f"{group}/as_of={as_of}"
+    done = cs.seq_of(name)
     if done is not None:
         return campaigns.decisions_of(cs.outcomes(done))
-    sent = cs.families_done(as_of)
-    parts = [family for family in CAMPAIGN_GROUPS[group] if family not in sent]
-    if not parts:
-        return campaigns.decisions_of(cs.outcomes(cs.last_seq())).limit(0)
     seq = cs.last_seq() + 1
-    # The derived inputs are stored once per run, so the decision plan and every later step
-    # start from small stored tables instead of re-deriving them from the raw feeds.
-    needed = CampaignInputs.needed(parts) | ({"accounts"} if group == "daily" else set())
-    ci = (inputs or CampaignInputs(inp)).materialize(store, f"inputs/{run}/{delivery_key(folder)}", needed)
-    rotation_before = cs.rotation()
-    ledger_before = cs.ledger()
-    outbox_before = cs.outbox()
-    run_ts = run_ts or dt.datetime(as_of.year, as_of.month, as_of.day)
-
-    result = campaign_decisions(ci, rotation_before, as_of, bank_name, parts)
-    outcomes = store.replace(result.outcomes, f"outcomes/seq={seq}")
+    tracks = CAMPAIGN_GROUPS[group]
+    ci = inputs or CampaignInputs(inp)
+    if group == "daily":
+        # Stored once, so that the decision plan and the allowance start from small tables.
+        ci = ci.materialize(store, f"inputs/{name}/{delivery_key(folder)}", CampaignInputs.needed(tracks))
+
+    audience = cs.unsent_on(campaign_audience(ci, as_of, tracks), as_of)
+    if cohort:
+        audience = restrict_to_cohort(audience, cohort[1])
+    rotation = cs.rotation()
+    scopes = sorted({campaigns.TRACK_SCOPES[track] for track in tracks})
+    offers = campaigns.campaign_offers(inp.offers(), as_of, scopes)
+    outcomes = store.replace(campaigns.decide(audience, rotation, offers, bank_name).outcomes, f"outcomes/seq={seq}")
     decisions = campaigns.decisions_of(outcomes)
 
-    store.replace(new_outbox_rows(decisions, outbox_before, run_ts), f"outbox/seq={seq}")
-    store.replace(next_rotation(rotation_before, decisions), f"rotation/seq={seq}")
+    run_ts = run_ts or dt.datetime(as_of.year, as_of.month, as_of.day)
+    store.replace(run_messages(decisions, as_of, run_ts), f"outbox/seq={seq}")
+    store.replace(next_rotation(rotation, decisions), f"rotation/seq={seq}")
 
-    ledger = ledger_before
+    month = cs.ledger_month(as_of.year, as_of.month)
     if group == "daily":
         accounts = ci.get("accounts")
-        ledger = quota.set_allowance(ledger, quota_allowance(account_mix(accounts), as_of))
+        if cohort:
+            accounts = restrict_to_cohort(accounts, cohort[1])
+        month = quota.set_allowance(month, quota_allowance(account_mix(accounts), as_of))
     buckets = F.create_map(*[x for t, b in campaigns.QUOTA_BUCKETS.items() for x in (F.lit(t), F.lit(b))])
-    counted = decisions.select("ucic", buckets[F.col("track")].alias("bucket"))
-    month_rows = quota.add_usage(ledger, quota.bucket_counts(counted), as_of.year, as_of.month)
-    other = quota.ledger_rows(ledger).where(~((F.col("year") == as_of.year) & (F.col("month") == as_of.month)))
-    store.replace(
-        other.select(*quota.LEDGER_COLUMNS).unionByName(month_rows.select(*quota.LEDGER_COLUMNS)),
-        f"ledger/seq={seq}",
-    )
-    cs.mark(seq, run)
+    counts = quota.bucket_counts(decisions.select("ucic", buckets[F.col("track")].alias("bucket")))
+    store.replace(quota.count_messages(month, counts, as_of.year, as_of.month), f"ledger/seq={seq}")
+    cs.mark(seq, name, as_of)
     return decisions
 
 
@@ -418,33 +498,22 @@ def campaign_backfill(
 
 # Reporting exports ------------------------------------------------------------------------------
 def export_to_reporting_store(
-    spark: SparkSession,
-    folder: str,
-    url: str,
-    properties: dict[str, str] | None = None,
-    transactions_table: str = "transactions",
-    customers_table: str = "customers",
+    spark: SparkSession, folder: str, target: Store | ReportingDatabase, kept: Store
 ) -> dict[str, DataFrame]:
-    """Append distinct credit transactions and debit customers to the relational reporting store.
+    """Append distinct credit transactions and debit customers to the reporting tables.
 
-    Each export is compared with the target as it is now (read through the same connector) and
-    only rows it lacks are appended, in one batched write, so a retried export adds no
-    duplicates. Returns the appended rows per table.
+    Each export is compared with its table as it is now, and only the rows that it lacks are
+    appended, so a retry after a stop between or within the tables adds no row twice. The new rows are first
+    written to ``kept``, as comparing again after the append would find none. Returns them per table.
     """
-    from cardwise.operators.export import customer_export, transaction_export
-    from cardwise.sources.relational import append_new_rows, business_columns, read_jdbc, write_jdbc
-
     inp = Inputs(spark, folder)
     exports = {
-        transactions_table: transaction_export(inp.raw.txn_feed, inp.raw.name_map),
-        customers_table: customer_export(inp.debit_customers()[0]),
+        "transactions": transaction_export(inp.raw.txn_feed, inp.raw.name_map),
+        "customer": customer_export(inp.debit_customers()[0]),
     }
-    kept = Store.fresh(spark, "reporting-export")
     appended = {}
     for table, rows in exports.items():
-        existing = read_jdbc(spark, url, table, properties)
-        # The new rows are kept, as comparing again after the append would find none.
-        new = kept.replace(append_new_rows(rows, existing, business_columns(rows)), table)
-        write_jdbc(new, url, table, properties)
-        appended[table] = new
+        new = missing_rows(rows, target.read(table)) if target.has(table) else rows
+        appended[table] = kept.replace(new, f"appended/{table}")
+        target.append(appended[table], table)
     return appended

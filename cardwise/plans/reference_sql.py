@@ -634,5 +634,5 @@ WHERE CASE WHEN t.state = 1 THEN o.sms_text_2 ELSE o.sms_text_1 END IS NOT NULL
 
 COHORT_RESTRICTION_SQL = f"""
 SELECT ucic, persona, last_txn_date_cred, last_txn_date_debit FROM ({CUSTOMER_MASTER_SQL})
-WHERE ucic IN (SELECT trim(ucic) FROM eligibility_feed WHERE ucic IS NOT NULL)
+WHERE ucic IN (SELECT ucic FROM cohort_list WHERE ucic IS NOT NULL)
 """

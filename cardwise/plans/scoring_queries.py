@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwise.operators import activity, insurance, scores, tfidf
 from cardwise.plans.inputs import DEFAULT_AS_OF, Inputs
+from cardwise.sources.store import Store
 
 
 def merchant_activity(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -36,7 +37,7 @@ def merchant_rank_in_category(spark: SparkSession, folder: str, as_of: dt.date =
 
 
 def approx_pair_quartiles(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Customer-merchant quartiles from approximate cutoffs."""
+    """Customer-merchant quartiles from the weights at the cutoffs."""
     w = scores.customer_merchant_weights(Inputs(spark, folder).scoring_transactions(as_of), as_of)
     return scores.approx_pair_quartiles(w)
 
@@ -52,14 +53,19 @@ def term_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return tfidf.term_frequency(tagged_transactions(spark, folder))
 
 
+def _stored_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Tagged transactions per customer and sub-category, counted once and stored."""
+    return Store.fresh(spark, "terms").replace(tfidf.customer_terms(tagged_transactions(spark, folder)), "terms")
+
+
 def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct customers per sub-category, and in total."""
-    return tfidf.document_frequency(tagged_transactions(spark, folder))
+    return tfidf.document_frequency(_stored_terms(spark, folder))
 
 
 def tfidf_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """TF-IDF affinity of customers to merchant sub-categories."""
-    return tfidf.tfidf_affinity(tagged_transactions(spark, folder))
+    return tfidf.tfidf_affinity(_stored_terms(spark, folder))
 
 
 def approx_term_reach(spark: SparkSession, folder: str) -> DataFrame:

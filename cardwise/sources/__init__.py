@@ -3,13 +3,13 @@
 from cardwise.sources.tables import FEED_TABLES, Tables, read_table
 from cardwise.sources.files import feed_manifest_of, read_feed, read_feed_inferred, read_lookup
 from cardwise.sources.store import Store, upsert, write_snapshot
-from cardwise.sources.relational import append_new_rows, read_jdbc, write_jdbc
+from cardwise.sources.relational import missing_rows, read_jdbc, write_jdbc
 
 __all__ = [
     "FEED_TABLES",
     "Store",
     "Tables",
-    "append_new_rows",
+    "missing_rows",
     "feed_manifest_of",
     "read_feed",
     "read_feed_inferred",

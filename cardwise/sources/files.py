@@ -8,6 +8,15 @@ from pyspark.sql import types as T
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+# Quoted values may hold separators, doubled quotes and line breaks.
+QUOTING = {"quote": '"', "escape": '"', "multiLine": True}
+
+
+def read_delimited(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
+    """Read feed files whose header lines name their columns, all values as text."""
+    return spark.read.options(header=True, sep=sep, **QUOTING).csv(path)
+
+
 def text_schema(columns: list[str]) -> StructType:
     """All-text schema binding columns by position, as delivered."""
     return StructType([StructField(c, StringType(), True) for c in columns])
@@ -27,6 +36,7 @@ def read_feed(
         .option("header", True)
         .option("sep", sep)
         .option("mode", "PERMISSIVE")
+        .options(**QUOTING)
         .csv(path)
     )
     if with_file:
@@ -44,12 +54,14 @@ def read_feed_inferred(
 ) -> DataFrame:
     """Read a feed whose names come from its header and whose types are inferred from the data.
 
-    ``text_columns`` stay text: keys that look like numbers would lose their leading zeros.
+    ``text_columns`` stay text: keys that look like numbers would lose their leading zeros. A feed without a
+    ``source_file`` column gets the name of the file that each line is in.
     """
-    reader = spark.read.option("header", True).option("sep", sep)
-    inferred = reader.option("inferSchema", True).csv(path).schema
+    options = {"header": True, "sep": sep, **QUOTING}
+    inferred = spark.read.options(**options, inferSchema=True).csv(path).schema
     kept = [T.StructField(f.name, T.StringType() if f.name in text_columns else f.dataType) for f in inferred]
-    return reader.schema(T.StructType(kept)).csv(path).withColumn("source_file", F.col("_metadata.file_name"))
+    rows = spark.read.options(**options).schema(T.StructType(kept)).csv(path)
+    return rows if "source_file" in rows.columns else rows.withColumn("source_file", F.col("_metadata.file_name"))
 
 
 def feed_manifest_of(df: DataFrame, feed_table: str, file_col: str = "source_file") -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
@@ -21,19 +24,39 @@ def write_jdbc(
     df.write.jdbc(url, table, mode="append", properties=props)
 
 
-def business_columns(df: DataFrame) -> list[str]:
-    """The columns that tell rows apart: all but ``id``, which the relational store assigns itself."""
-    return [c for c in df.columns if c != "id"]
+# Columns that the relational store fills in itself; they never tell rows apart.
+ASSIGNED_COLUMNS = ["id", "customer_id", "created_on", "updated_on"]
 
 
-def append_new_rows(df: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of ``df`` whose key is not yet in ``existing``, so a retried append adds nothing.
+def missing_rows(rows: DataFrame, existing: DataFrame) -> DataFrame:
+    """The rows that ``existing`` lacks, counting equal rows, so a retried append adds nothing.
 
-    Keys compare null-safely. ``existing`` is the target as it is now, read through the same
-    connector the append uses.
+    Three equal rows of which the table holds one leave two. Columns that the store assigns are not compared
+    and come back as 0, or null where they are no numbers.
     """
-    cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(existing[k])
-        cond = c if cond is None else cond & c
-    return df.join(existing.select(*keys), on=cond, how="left_anti") if cond is not None else df
+    compared = [c for c in rows.columns if c not in ASSIGNED_COLUMNS]
+    missing = rows.select(*compared).exceptAll(existing.select(*compared))
+    unassigned = {
+        f.name: F.lit(0 if f.dataType.typeName() == "integer" else None).cast(f.dataType)
+        for f in rows.schema
+        if f.name in ASSIGNED_COLUMNS
+    }
+    return missing.withColumns(unassigned).select(*rows.columns)
+
+
+@dataclass(frozen=True)
+class ReportingDatabase:
+    """Reporting tables in a relational database; the tables exist already."""
+
+    spark: SparkSession
+    url: str
+    properties: dict[str, str] | None = None
+
+    def has(self, table: str) -> bool:
+        return True
+
+    def read(self, table: str) -> DataFrame:
+        return read_jdbc(self.spark, self.url, table, self.properties)
+
+    def append(self, rows: DataFrame, table: str) -> None:
+        write_jdbc(rows, self.url, table, self.properties)

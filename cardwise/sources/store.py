@@ -8,7 +8,6 @@ the same folders with the same rows.
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,14 +77,6 @@ def upsert(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame
     return joined.select(*out)
 
 
-_SAFE = re.compile(r"[^A-Za-z0-9_.=-]")
-
-
-def run_key(*parts: object) -> str:
-    """A folder-safe key for one run, e.g. ``campaign=daily/as_of=2016-07-01``."""
-    return "/".join(_SAFE.sub("_", str(p)) for p in parts)
-
-
 class Store:
     """A folder of job outputs on shared storage."""
 
@@ -126,11 +117,6 @@ class Store:
     def children(self, rel: str) -> list[str]:
         return list_children(self.spark, self.path(rel))
 
-    def mark_done(self, rel: str) -> None:
-        """Record that the run at ``rel`` finished; readers only trust finished runs."""
-        self.spark.createDataFrame([(rel,)], "run string").coalesce(1).write.mode("overwrite").parquet(
-            self.path(f"_done/{rel}")
-        )
-
-    def is_done(self, rel: str) -> bool:
-        return self.has(f"_done/{rel}")
+    def append(self, df: DataFrame, rel: str) -> None:
+        """Add rows to the table at ``rel``, which need not exist yet."""
+        df.write.mode("append").parquet(self.path(rel))

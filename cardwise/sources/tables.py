@@ -6,12 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The feeds that the bank's card and account systems deliver as files.
+BANK_FEEDS = ["holder_feed", "txn_feed", "savings_feed", "statement_feed"]
+
 # The bank feeds and campaign tables a run reads, as delivered.
 FEED_TABLES = [
-    "holder_feed",
-    "txn_feed",
-    "savings_feed",
-    "statement_feed",
+    *BANK_FEEDS,
     "persona_feed",
     "name_map",
     "merchant_tags",
@@ -20,6 +20,7 @@ FEED_TABLES = [
     "rotation_log",
     "quota_ledger",
     "message_outbox",
+    "cohort_list",
 ]
 
 
@@ -34,14 +35,15 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 
 @dataclass(frozen=True)
 class Tables:
-    """Lazy handles on the raw tables of one delivery folder."""
+    """Lazy handles on the raw tables of one delivery folder; ``feeds`` may hold the bank feeds instead."""
 
     spark: SparkSession
     folder: str
+    feeds: str | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in FEED_TABLES:
-            return read_table(self.spark, self.folder, name)
+            return read_table(self.spark, self.feeds if self.feeds and name in BANK_FEEDS else self.folder, name)
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:

@@ -20,6 +20,11 @@ def _empty_rotation(spark):
     return spark.createDataFrame([], ROTATION_SCHEMA)
 
 
+def _cash_loans(spark, eligibility, offers, as_of):
+    audience = campaigns.product_audience(eligibility, as_of, ["cash_loan"])
+    return campaigns.decide(audience, _empty_rotation(spark), campaigns.campaign_offers(offers, as_of), "Acme")
+
+
 def _rules(offers):
     return {r.offer_id: (r.campaign_rules, r.sms_text_1, r.sms_text_2) for r in offers.collect()}
 
@@ -54,7 +59,7 @@ def test_mandatory_rotation_four_runs(spark, sf0001):
     )
     seen = _replay(
         spark,
-        lambda rot: campaigns.mandatory_campaign(accounts, offers, rot, AS_OF, "Acme").decisions,
+        lambda rot: campaigns.decide(campaigns.mandatory_audience(accounts), rot, campaigns.campaign_offers(offers, AS_OF), "Acme").decisions,
         4,
         rules,
     )
@@ -76,7 +81,7 @@ def test_credit_activation_five_runs(spark, sf0001):
     cust = _dormant(spark, "NA", None)
     seen = _replay(
         spark,
-        lambda rot: campaigns.dormancy_campaign(cust, offers, rot, AS_OF, "Acme", ["credit_activation"]).decisions,
+        lambda rot: campaigns.decide(campaigns.dormancy_audience(cust, AS_OF, ["credit_activation"]), rot, campaigns.campaign_offers(offers, AS_OF), "Acme").decisions,
         5,
         _rules(offers),
     )
@@ -91,7 +96,7 @@ def test_credit_winback_four_runs(spark, sf0001):
     cust = _dormant(spark, "2015-01-01", None)
     seen = _replay(
         spark,
-        lambda rot: campaigns.dormancy_campaign(cust, offers, rot, AS_OF, "Acme", ["credit_winback"]).decisions,
+        lambda rot: campaigns.decide(campaigns.dormancy_audience(cust, AS_OF, ["credit_winback"]), rot, campaigns.campaign_offers(offers, AS_OF), "Acme").decisions,
         4,
         _rules(offers),
     )
@@ -106,7 +111,7 @@ def test_unknown_state_restarts_cycle(spark, sf0001):
     rot = spark.createDataFrame(
         [("u1",) + tuple(9 if c == "debit_nump" else None for c in STATE_COLUMNS) + (None,)], ROTATION_SCHEMA
     )
-    r = campaigns.dormancy_campaign(cust, offers, rot, AS_OF, "Acme", ["debit_activation"]).decisions.first()
+    r = campaigns.decide(campaigns.dormancy_audience(cust, AS_OF, ["debit_activation"]), rot, campaigns.campaign_offers(offers, AS_OF), "Acme").decisions.first()
     assert (r.state, r.next_state) == (9, 1)
     assert _rules(offers)[r.offer_id][0] == "Bank offer wall"
 
@@ -118,10 +123,10 @@ def test_missing_template_value_keeps_state(spark, sf0001):
         [("cash_loan", "u1", "50000", "13.25", None, None), ("cash_loan", "u2", None, "13.25", None, None)],
         "product string, ucic string, amount string, interest string, limit_amount string, flag string",
     )
-    res = campaigns.cash_loan_campaign(elig, offers, _empty_rotation(spark), dt.date(2016, 6, 1), "Acme")
+    res = _cash_loans(spark, elig, offers, dt.date(2016, 6, 1))
     assert [r.ucic for r in res.decisions.collect()] == ["u1"]
     assert [(r.ucic, r.reason) for r in res.unsent.collect()] == [("u2", "missing_template_value")]
-    out_of_season = campaigns.cash_loan_campaign(elig, offers, _empty_rotation(spark), dt.date(2016, 7, 1), "Acme")
+    out_of_season = _cash_loans(spark, elig, offers, dt.date(2016, 7, 1))
     assert out_of_season.outcomes.count() == 0
 
 
@@ -141,7 +146,7 @@ def test_daily_run_retry_changes_nothing(spark, sf0001):
     ledger = store.read("ledger/seq=1").where((F.col("year") == 2016) & (F.col("month") == 7))
     base = Inputs(spark, sf0001).raw.quota_ledger.where((F.col("year") == 2016) & (F.col("month") == 7))
     counted = sum(1 for r in rows1 if r[1] in campaigns.QUOTA_BUCKETS)
-    added = ledger.agg(F.sum("sms_sent")).first()[0] - (base.agg(F.sum(F.coalesce("mandatory", F.lit(0)) + F.coalesce("soft_mandatory", F.lit(0)) + F.coalesce("auto_reco", F.lit(0)))).first()[0] or 0)
+    added = ledger.agg(F.sum("sms_sent")).first()[0] - (base.agg(F.sum("sms_sent")).first()[0] or 0)
     assert added == counted
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cardwise.operators import scores
 from cardwise.operators.rotation import TRACK_COLUMNS, TRANSITIONS
 from cardwise.plans import campaign_queries as cq
+from cardwise.plans import ingest_queries as iq
 from cardwise.plans import jobs
 from cardwise.plans import scoring_queries as sq
 from cardwise.plans.inputs import Inputs
@@ -25,11 +26,7 @@ def _rows(df, cols=None):
 def test_approx_pair_quartiles_within_bound(spark, sf001):
     exact = sq.customer_merchant_scores(spark, sf001)
     weights = scores.customer_merchant_weights(Inputs(spark, sf001).scoring_transactions(), dt.date(2016, 7, 1))
-    # A low exact threshold sends every category of 500 or more pairs down the approximate path;
-    # below a few hundred pairs, one percent is under a row and only exact ranking can meet it.
-    approx = scores.approx_pair_quartiles(weights, exact_below=500)
-    sizes = weights.groupBy("cleaned_merchant_category").count()
-    assert sizes.where("count >= 500").count() > 0
+    approx = scores.approx_pair_quartiles(weights)
     key = ["ucic", "cleaned_merchant_category", "cleaned_merchant_name"]
     j = exact.alias("e").join(approx.alias("a"), key).select(
         "e.id", "e.quartile", F.col("a.quartile").alias("aq"), "e.cleaned_merchant_category"
@@ -182,9 +179,28 @@ def test_auto_recommendation_brute_force(spark, sf001):
         assert got[u].affinity == pytest.approx(a, rel=1e-9)
 
 
-def test_cohort_restriction(spark, sf001):
-    got = {r.ucic for r in cq.cohort_restriction(spark, sf001).collect()}
-    inp = Inputs(spark, sf001)
-    listed = {(r.ucic or "").strip() for r in inp.raw.eligibility_feed.select("ucic").collect()}
-    customers = {r.ucic for r in inp.customers().select("ucic").collect()}
-    assert got == listed & customers
+def test_cohort_restriction_takes_exact_ids(spark, sf0001):
+    ids = [r.ucic for r in Inputs(spark, sf0001).customers().select("ucic").limit(3).collect()]
+    got = cq.cohort_restriction(spark, sf0001, [ids[0], ids[0], ids[1] + " ", ids[2], "unknown"])
+    assert sorted(r.ucic for r in got.collect()) == sorted([ids[0], ids[2]])
+
+
+def test_cohort_run_then_full_run_equal_one_full_run(spark, sf0001):
+    inp, as_of = Inputs(spark, sf0001), dt.date(2016, 7, 1)
+    ids = [r.ucic for r in inp.customers().select("ucic").orderBy("ucic").limit(40).collect()]
+    cohort = ("chosen", spark.createDataFrame([(u,) for u in ids + ids[:5]], "ucic string"))
+    both, single = Store.fresh(spark, "test-cohort"), Store.fresh(spark, "test-whole")
+    part = jobs.run_campaigns(spark, sf0001, both, as_of, cohort=cohort)
+    assert 0 < part.count() and {r.ucic for r in part.select("ucic").collect()} <= set(ids)
+    jobs.run_campaigns(spark, sf0001, both, as_of)
+    jobs.run_campaigns(spark, sf0001, single, as_of)
+    got, want = jobs.CampaignStore(both, inp), jobs.CampaignStore(single, inp)
+    assert _rows(got.messages()) == _rows(want.messages())
+    assert _rows(got.rotation()) == _rows(want.rotation())
+    assert _rows(got.ledger()) == _rows(want.ledger())
+
+
+def test_reporting_export_retry_adds_nothing(spark, sf0001):
+    rows = {r.target: (r.appended, r.stored) for r in cq.reporting_export_run(spark, sf0001).collect()}
+    transactions, customers = iq.transaction_export(spark, sf0001), iq.customer_export(spark, sf0001)
+    assert rows == {"transactions": (transactions.count(),) * 2, "customer": (customers.count(),) * 2}

@@ -178,7 +178,7 @@ def test_approx_quartiles_place_large_ties_exactly(spark):
     df = spark.createDataFrame(
         rows, "cleaned_merchant_category string, cleaned_merchant_name string, ucic string, merchant_weight double"
     )
-    got = {r.ucic: r.quartile for r in approx_pair_quartiles(df, exact_below=2).collect()}
+    got = {r.ucic: r.quartile for r in approx_pair_quartiles(df).collect()}
     ordered = sorted(rows, key=lambda r: (-r[3], r[1], r[2]))
     n, c = len(rows), len(rows) // 4
     for i, r in enumerate(ordered):

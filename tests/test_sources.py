@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from cardwise.operators.ingest import debit_statements
 from cardwise.sources.files import feed_manifest_of, read_feed, read_feed_inferred, read_lookup
-from cardwise.sources.relational import append_new_rows, business_columns
-from cardwise.sources.relational import append_new_rows
+from cardwise.sources.relational import missing_rows
 from cardwise.sources.store import Store, write_snapshot
 
 
@@ -76,18 +75,18 @@ def test_write_once_keeps_first_copy(spark):
     assert [r.x for r in first.collect()] == [r.x for r in again.collect()] == [1]
 
 
-def test_append_new_rows_is_retry_safe(spark):
+def test_missing_rows_are_retry_safe(spark):
     existing = spark.createDataFrame([("a", 1), ("b", None)], "k string, v int")
     new = spark.createDataFrame([("a", 1), ("b", None), ("c", 3)], "k string, v int")
-    once = append_new_rows(new, existing, ["k", "v"])
+    once = missing_rows(new, existing)
     assert [tuple(r) for r in once.collect()] == [("c", 3)]
     after = existing.unionByName(once)
-    assert append_new_rows(new, after, ["k", "v"]).count() == 0
+    assert missing_rows(new, after).count() == 0
     assert after.where(F.col("k") == "c").count() == 1
 
 
 def test_retried_export_adds_nothing_when_the_store_assigned_ids(spark):
     rows = spark.createDataFrame([(0, "a", None), (0, "b", 1)], "id int, name string, amount int")
     stored_rows = spark.createDataFrame([(17, "a", None), (18, "b", 1)], "id int, name string, amount int")
-    assert append_new_rows(rows, stored_rows, business_columns(rows)).count() == 0
-    assert append_new_rows(rows, stored_rows.limit(1), business_columns(rows)).count() == 1
+    assert missing_rows(rows, stored_rows).count() == 0
+    assert missing_rows(rows, stored_rows.limit(1)).count() == 1
