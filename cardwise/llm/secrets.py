@@ -8,6 +8,10 @@ the string: names and words repeat parts of these and shrink, keys do not.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -26,7 +30,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_ASSIGNED = 12
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# "=" is no part of it, or a name and its value would be one string.
+LEAST_CANDIDATE = 20
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{LEAST_CANDIDATE},}}")
+_PADDING = re.compile("={0,2}")
 _SENSITIVE = re.compile(
     r"(?i:auth|bearer|credential|private|signature|session|cookie|passphrase|pwd|key|secret|token|password|login)[^\n]*$"
 )
@@ -60,20 +67,52 @@ def novelty(candidate: str, surroundings: str) -> float:
     return (len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))) / len(candidate)
 
 
+def _surroundings(text: str, start: int, end: int) -> str:
+    """The text on both sides of a candidate. Its other copies are blanked, or each would hide how new the string is."""
+    candidate, reach = text[start:end], SURROUNDINGS + end - start
+    blank = " " * len(candidate)
+    before = text[max(0, start - reach) : start].replace(candidate, blank)
+    return before[-SURROUNDINGS:] + text[end : end + reach].replace(candidate, blank)[:SURROUNDINGS]
+
+
+def _places(text: str, strings: set[str]) -> Iterator[tuple[int, int]]:
+    """Start and end of every occurrence of the strings, the longest at each place, with base64 padding."""
+    lengths = defaultdict(set)
+    for string in strings:
+        lengths[string[:LEAST_CANDIDATE]].add(len(string))
+    for run in _CANDIDATE.finditer(text) if strings else ():
+        at = run.start()
+        while at <= run.end() - LEAST_CANDIDATE:
+            fitting = lengths.get(text[at : at + LEAST_CANDIDATE], ())
+            length = max((n for n in fitting if text[at : at + n] in strings), default=0)
+            if length:
+                yield at, _PADDING.match(text, at + length).end()
+            at += length or 1
+
+
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets in a text, in code points, by start and kind."""
     found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= LEAST_ASSIGNED]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
+    found.sort(key=lambda s: s[1])
+    starts, reach = [s[1] for s in found], list(accumulate((s[2] for s in found), max))
+
+    def known(start: int, end: int) -> bool:
+        """Whether a fixed kind overlaps the span."""
+        before = bisect_left(starts, end)
+        return before > 0 and reach[before - 1] > start
+
+    novel = set()
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
         mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-        if not mixed or any(a < end and start < b for _, a, b in found):
+        if not mixed or m[0] in novel or known(start, end):
             continue
         if _SENSITIVE.search(text, max(0, start - CONTEXT), start):
-            around = text[max(0, start - SURROUNDINGS) : start] + text[end : end + SURROUNDINGS]
-            if novelty(m[0], around) >= LEAST_NOVELTY:
-                found.append(("novel", start, end))
+            if novelty(m[0], _surroundings(text, start, end)) >= LEAST_NOVELTY:
+                novel.add(m[0])
+    found += [("novel", *place) for place in _places(text, novel) if not known(*place)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
