@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import pandas as pd
@@ -37,6 +37,10 @@ _PADDING = re.compile("={0,2}")
 _SENSITIVE = re.compile(
     r"(?i:auth|bearer|credential|private|signature|session|cookie|passphrase|pwd|key|secret|token|password|login)[^\n]*$"
 )
+# What may stand between a sensitive word and its value, or between the lines of one value, read backwards.
+_LEAD = re.compile(r"\W*")
+LEAD_BREAKS = 2
+_MARKER = re.compile(r"-----(BEGIN|END) [A-Z0-9 ]+-----")
 # Characters before a candidate that are searched for a sensitive word, and on each side that prime the dictionary.
 CONTEXT = 60
 SURROUNDINGS = 400
@@ -90,28 +94,62 @@ def _places(text: str, strings: set[str]) -> Iterator[tuple[int, int]]:
             at += length or 1
 
 
+def _overlap(spans: list[tuple[str, int, int]]) -> Callable[[int, int], bool]:
+    """A function that tells whether any of the spans overlaps a start and end."""
+    spans = sorted(spans, key=lambda s: s[1])
+    starts, reach = [s[1] for s in spans], list(accumulate((s[2] for s in spans), max))
+
+    def overlaps(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and reach[before - 1] > start
+
+    return overlaps
+
+
+def _blocks(text: str) -> list[tuple[int, int]]:
+    """Start and end of what stands between the BEGIN and END lines of keys and other sensitive PEM blocks."""
+    markers = list(_MARKER.finditer(text))
+    return [
+        (a.end() + len(body) - len(body.lstrip()), a.end() + len(body.rstrip()))
+        for a, b in zip(markers, markers[1:])
+        if (a[1], b[1]) == ("BEGIN", "END") and _SENSITIVE.search(a[0]) and (body := text[a.end() : b.start()]).strip()
+    ]
+
+
+def _sensitive_candidates(text: str) -> Iterator[re.Match]:
+    """Candidates that follow a sensitive word on their line or the one above, or adjoin such a candidate."""
+    last, sensitive = 0, False
+    for m in _CANDIDATE.finditer(text):
+        lead = _LEAD.match(text[last : m.start()][::-1]).end()
+        word_end = m.start() - lead
+        near = text.count("\n", word_end, m.start()) <= LEAD_BREAKS
+        adjoins = sensitive and word_end == last
+        sensitive = near and (adjoins or bool(_SENSITIVE.search(text, max(0, word_end - CONTEXT), word_end)))
+        last = _PADDING.match(text, m.end()).end()
+        if sensitive:
+            yield m
+
+
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets in a text, in code points, by start and kind."""
     found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= LEAST_ASSIGNED]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    found.sort(key=lambda s: s[1])
-    starts, reach = [s[1] for s in found], list(accumulate((s[2] for s in found), max))
-
-    def known(start: int, end: int) -> bool:
-        """Whether a fixed kind overlaps the span."""
-        before = bisect_left(starts, end)
-        return before > 0 and reach[before - 1] > start
-
+    known = _overlap(found)
     novel = set()
-    for m in _CANDIDATE.finditer(text):
-        start, end = m.span()
+
+    def is_novel(m: re.Match) -> bool:
         mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-        if not mixed or m[0] in novel or known(start, end):
-            continue
-        if _SENSITIVE.search(text, max(0, start - CONTEXT), start):
-            if novelty(m[0], _surroundings(text, start, end)) >= LEAST_NOVELTY:
+        if m[0] not in novel and mixed and not known(*m.span()):
+            if novelty(m[0], _surroundings(text, *m.span())) >= LEAST_NOVELTY:
                 novel.add(m[0])
+        return m[0] in novel
+
+    for m in _sensitive_candidates(text):
+        is_novel(m)
+    # A block is one secret, with its short last line.
+    found += [("novel", a, b) for a, b in _blocks(text) if any([is_novel(m) for m in _CANDIDATE.finditer(text, a, b)])]
+    known = _overlap(found)
     found += [("novel", *place) for place in _places(text, novel) if not known(*place)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
