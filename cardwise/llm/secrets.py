@@ -8,10 +8,11 @@ the string: names and words repeat parts of these and shrink, keys do not.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from math import ceil
 
 import pandas as pd
 import zstandard
@@ -46,6 +47,8 @@ CONTEXT = 60
 SURROUNDINGS = 400
 # A candidate is reported when it adds at least this many compressed bytes per character.
 LEAST_NOVELTY = 0.8
+# Long strings are measured in pieces: zstandard codes many characters of a small alphabet in less than a byte each.
+PIECE = 40
 
 _IDENTIFIERS = (
     b"access account address application array authorization backend boolean bucket cache certificate character "
@@ -63,12 +66,14 @@ _IDENTIFIERS = (
 
 
 def novelty(candidate: str, surroundings: str) -> float:
-    """Compressed bytes that ``candidate`` adds for each of its characters."""
+    """Compressed bytes that ``candidate`` adds for each of its characters, in the piece where they are most."""
     primed = zstandard.ZstdCompressionDict(
         _IDENTIFIERS + surroundings.encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT
     )
     compressor = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False)
-    return (len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))) / len(candidate)
+    empty, count = len(compressor.compress(b"")), ceil(len(candidate) / PIECE)
+    edges = [len(candidate) * k // count for k in range(count + 1)]
+    return max((len(compressor.compress(candidate[a:b].encode())) - empty) / (b - a) for a, b in pairwise(edges))
 
 
 def _surroundings(text: str, start: int, end: int) -> str:
@@ -94,16 +99,16 @@ def _places(text: str, strings: set[str]) -> Iterator[tuple[int, int]]:
             at += length or 1
 
 
-def _overlap(spans: list[tuple[str, int, int]]) -> Callable[[int, int], bool]:
-    """A function that tells whether any of the spans overlaps a start and end."""
+def _finder(spans: list[tuple[str, int, int]]) -> Callable[[int, int], bool]:
+    """A function that tells whether any span starts at ``start`` or before and ends at ``end`` or after."""
     spans = sorted(spans, key=lambda s: s[1])
     starts, reach = [s[1] for s in spans], list(accumulate((s[2] for s in spans), max))
 
-    def overlaps(start: int, end: int) -> bool:
-        before = bisect_left(starts, end)
-        return before > 0 and reach[before - 1] > start
+    def found(start: int, end: int) -> bool:
+        before = bisect_right(starts, start)
+        return before > 0 and reach[before - 1] >= end
 
-    return overlaps
+    return found
 
 
 def _blocks(text: str) -> list[tuple[int, int]]:
@@ -111,7 +116,7 @@ def _blocks(text: str) -> list[tuple[int, int]]:
     markers = list(_MARKER.finditer(text))
     return [
         (a.end() + len(body) - len(body.lstrip()), a.end() + len(body.rstrip()))
-        for a, b in zip(markers, markers[1:])
+        for a, b in pairwise(markers)
         if (a[1], b[1]) == ("BEGIN", "END") and _SENSITIVE.search(a[0]) and (body := text[a.end() : b.start()]).strip()
     ]
 
@@ -135,12 +140,14 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= LEAST_ASSIGNED]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    known = _overlap(found)
+    covered, assigned = _finder(found), _finder([s for s in found if s[0] == "assign"])
     novel = set()
 
     def is_novel(m: re.Match) -> bool:
         mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-        if m[0] not in novel and mixed and not known(*m.span()):
+        # A hex run may be a part of a longer secret; a string that reaches into an assignment is its name.
+        known = covered(*m.span()) or assigned(m.end() - 1, m.start() + 1)
+        if m[0] not in novel and mixed and not known:
             if novelty(m[0], _surroundings(text, *m.span())) >= LEAST_NOVELTY:
                 novel.add(m[0])
         return m[0] in novel
@@ -149,8 +156,8 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
         is_novel(m)
     # A block is one secret, with its short last line.
     found += [("novel", a, b) for a, b in _blocks(text) if any([is_novel(m) for m in _CANDIDATE.finditer(text, a, b)])]
-    known = _overlap(found)
-    found += [("novel", *place) for place in _places(text, novel) if not known(*place)]
+    covered = _finder(found)
+    found += [("novel", *place) for place in _places(text, novel) if not covered(*place)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
