@@ -32,7 +32,7 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_ASSIGNED = 12
 
 # "=" is no part of it, or a name and its value would be one string.
-LEAST_CANDIDATE = 20
+LEAST_CANDIDATE = 12
 _CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{LEAST_CANDIDATE},}}")
 _PADDING = re.compile("={0,2}")
 _SENSITIVE = re.compile(
@@ -64,6 +64,22 @@ _IDENTIFIERS = (
     b"value variable version 0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 )
 
+_PAIRS = {a + b for a, b in pairwise(_IDENTIFIERS.decode().partition(" 0123")[0])}
+# Short strings and those without a digit can be words that the dictionary lacks, which are as new as keys. They are
+# measured when fewer of their neighbouring characters than this are pairs found in words.
+WORD_PAIRS = 0.5
+SURE_LENGTH = 20
+
+
+def like_words(candidate: str) -> bool:
+    """Whether a string is a number, or short or digit-free and put together like words and names."""
+    if not any(c.isalpha() for c in candidate):
+        return True
+    if len(candidate) >= SURE_LENGTH and any(c.isdigit() for c in candidate):
+        return False
+    pairs = [a + b for a, b in pairwise(re.sub("[_/+-]", " ", candidate.lower()))]
+    return sum(" " in p or p in _PAIRS for p in pairs) >= WORD_PAIRS * len(pairs)
+
 
 def novelty(candidate: str, surroundings: str) -> float:
     """Compressed bytes that ``candidate`` adds for each of its characters, in the piece where they are most."""
@@ -144,10 +160,9 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     novel = set()
 
     def is_novel(m: re.Match) -> bool:
-        mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
         # A hex run may be a part of a longer secret; a string that reaches into an assignment is its name.
         known = covered(*m.span()) or assigned(m.end() - 1, m.start() + 1)
-        if m[0] not in novel and mixed and not known:
+        if m[0] not in novel and not known and not like_words(m[0]):
             if novelty(m[0], _surroundings(text, *m.span())) >= LEAST_NOVELTY:
                 novel.add(m[0])
         return m[0] in novel
