@@ -1,9 +1,9 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and verification.
 
-A text's elements are its five-word shingles, weighted by one plus the logarithm of how often they
-occur. Each element sends arrivals to random registers as a Poisson process with its weight as rate; a
-register keeps the element that arrives first. Two texts agree in a register with a probability equal to
-their probability Jaccard similarity. An element stops as soon as its next arrival is later than
+A text's elements are its five-word shingles, all of one weight however often they occur. Each element
+sends arrivals to random registers as a Poisson process; a register keeps the element that arrives
+first. Two texts agree in a register with a probability equal to the Jaccard similarity of their shingle
+sets, which is also what the threshold means. An element stops as soon as its next arrival is later than
 all registers' first ones, so a signature takes little more than one step per element.
 
 Signatures are cut into bands. Texts that agree in a band are candidates, and candidates are linked when
@@ -40,7 +40,7 @@ def shingles(text: str) -> np.ndarray:
     return mix(runs(hashes, min(SHINGLE_WORDS, len(hashes)))) if len(hashes) else hashes
 
 
-def signatures(elements: np.ndarray, weights: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
+def signatures(elements: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
     """One row of registers for each of ``count`` texts; ``owners`` says whose each element is."""
     first = np.full(count * REGISTERS, np.inf)
     time = np.zeros(len(elements))
@@ -51,7 +51,7 @@ def signatures(elements: np.ndarray, weights: np.ndarray, owners: np.ndarray, co
         state[active] += _STEP
         draw = mix(state[active])
         # The high bits give the waiting time, the low ones the register.
-        time[active] -= np.log(((draw >> np.uint64(12)) + 0.5) * 2.0**-52) / weights[active]
+        time[active] -= np.log(((draw >> np.uint64(12)) + 0.5) * 2.0**-52)
         at = owners[active] * REGISTERS + (mix(draw) % np.uint64(REGISTERS)).astype(np.int64)
         np.minimum.at(first, at, time[active])
         arrivals.append((at, time[active], elements[active]))
@@ -67,15 +67,14 @@ def signatures(elements: np.ndarray, weights: np.ndarray, owners: np.ndarray, co
 def band_keys(texts: list[str]) -> list[np.ndarray | None]:
     """A key per band for each text; none for a text without words."""
     out: list[np.ndarray | None] = []
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+    held: list[np.ndarray] = []
 
     def flush() -> None:
-        sizes = [len(e) for e, _ in held]
+        sizes = [len(e) for e in held]
         full = [k for k, size in enumerate(sizes) if size]
         if full:
             registers = signatures(
-                np.concatenate([held[k][0] for k in full]),
-                np.concatenate([held[k][1] for k in full]),
+                np.concatenate([held[k] for k in full]),
                 np.repeat(np.arange(len(full)), [sizes[k] for k in full]),
                 len(full),
             )
@@ -88,9 +87,8 @@ def band_keys(texts: list[str]) -> list[np.ndarray | None]:
 
     size = 0
     for text in texts:
-        elements, counts = np.unique(shingles(text), return_counts=True)
-        held.append((elements, 1 + np.log(counts)))
-        size += len(elements)
+        held.append(np.unique(shingles(text)))
+        size += len(held[-1])
         if size >= BATCH_SHINGLES:
             flush()
             size = 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwise.llm.components import components
 from cardwise.llm.decontaminate import find_contamination, without_contamination
-from cardwise.llm.neardup import near_duplicates, without_near_duplicates
+from cardwise.llm.neardup import band_keys, near_duplicates, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, class_id string, node int"
 
@@ -50,6 +50,16 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert near_duplicates(df.limit(0)).count() == 0
 
 
+def test_repeated_passages_do_not_hide_copies():
+    rng = random.Random(8)
+    for _ in range(40):
+        words = [f"w{rng.randrange(99999)}" for _ in range(100)]
+        passage = words[-30:]
+        # Both texts have the same shingles.
+        once, often = band_keys([" ".join(words + passage[:4]), " ".join(words + passage * 300)])
+        assert (once == often).any()
+
+
 def test_components_of_a_chain(spark):
     chain = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.component for r in components(chain).collect()} == {0}
