@@ -224,6 +224,16 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """One document of each class, the one with the smallest id, with all columns; rows without an id stay."""
-    copies = near_duplicates(documents, threshold).where("doc_id != class_id").select("doc_id").distinct()
-    return documents.join(broadcast_if_small(stored(copies, "copies")), "doc_id", "left_anti").select(*documents.columns)
+    """One row of each class, the one with the smallest id, with all columns.
+
+    Rows are compared by their texts alone: of equal rows one stays, a row without an id stays only if no row
+    of its class has one, and an id that stands at two texts loses only the row that is a copy.
+    """
+    row = max(documents.columns, key=len) + "_row"
+    rows = stored(documents.withColumn(row, F.monotonically_increasing_id()), "rows")
+    classes = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), threshold)
+    ids = rows.select(F.col(row).alias("row"), F.col("doc_id").alias("id"))
+    named = stored(classes.withColumnRenamed("doc_id", "row").join(ids, "row"), "classes")
+    first = named.groupBy("class_id").agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "row"))["row"].alias("row"))
+    copies = stored(named.join(first.select("row"), "row", "left_anti").select(F.col("row").alias(row)), "copies")
+    return rows.join(broadcast_if_small(copies), row, "left_anti").select(*documents.columns)

@@ -60,6 +60,13 @@ def test_repeated_passages_do_not_hide_copies():
         assert (once == often).any()
 
 
+def test_one_row_of_each_class_stays(spark):
+    one, two, three = (" ".join(f"{name}{k}" for k in range(30)) for name in "abc")
+    rows = [(1, one), (1, one), (2, one), (2, two), (None, two), (None, three), (None, three)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(str, map(tuple, without_near_duplicates(df).collect()))) == sorted(map(str, [(1, one), (2, two), (None, three)]))
+
+
 def test_components_of_a_chain(spark):
     chain = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.component for r in components(chain).collect()} == {0}
