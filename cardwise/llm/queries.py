@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwise.llm import bpe, decontaminate, neardup, packing, quality, search, secrets, sharding, toxicity
+from cardwise.llm import bpe, centroids, decontaminate, language, neardup, packing, quality, search, secrets, sharding, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +66,13 @@ def document_encodings(spark: SparkSession, folder: str, tokenizers: str | None
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of every document."""
     return neardup.near_duplicates(table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector, out of sixteen."""
+    return centroids.cluster_vectors(table(spark, folder, "embeddings"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document."""
+    return language.held_out_languages(table(spark, folder, "documents"))
