@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardwise.llm.hashing import letter_runs
 from cardwise.llm.linear import held_out
-from cardwise.llm.text import stored
+from cardwise.llm.text import broadcast_if_small, stored
 
 LENGTHS = range(2, 5)
 BITS = 17
@@ -81,8 +81,8 @@ def training_sample(documents: DataFrame, learn: Column) -> DataFrame:
         "text",
         "lang",
     )
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("documents"))
-    chosen = labelled.join(counts, "lang").where(F.col("share") * F.col("documents") < LANGUAGE_DOCUMENTS)
+    counts = stored(labelled.groupBy("lang").agg(F.count("*").alias("documents")), "language-counts")
+    chosen = labelled.join(broadcast_if_small(counts), "lang").where(F.col("share") * F.col("documents") < LANGUAGE_DOCUMENTS)
     return stored(chosen.select("chance", "text", "lang").orderBy("chance").limit(TRAINING_DOCUMENTS), "languages")
 
 
