@@ -34,7 +34,8 @@ DECISION_COLUMNS = [
 
 UNSENT_COLUMNS = ["ucic", "track", "state", "reason"]
 
-# Quota bucket each track's messages count toward; dormancy tracks are not counted.
+# Quota bucket each track's messages count toward; dormancy tracks are not counted. Automatic
+# recommendations are a track of their own.
 QUOTA_BUCKETS = {
     "mandatory_spend": "mandatory",
     "mandatory_offer": "mandatory",
@@ -44,6 +45,7 @@ QUOTA_BUCKETS = {
     "renewal_auto": "soft_mandatory",
     "renewal_health": "soft_mandatory",
     "renewal_life": "soft_mandatory",
+    "auto_reco": "auto_reco",
 }
 
 # Offer types the mandatory campaign may send.

@@ -378,40 +378,18 @@ def eligibility_lists(eligibility_feed: DataFrame) -> DataFrame:
     )
 
 
-OFFER_COLUMNS = [
-    "offer_id",
-    "campaign_id",
-    "campaign_rules",
-    "campaign_type",
-    "card_type",
-    "sms_text_1",
-    "sms_text_2",
-    "day_of_the_week",
-    "week_no",
-    "delivery_date",
-    "send_time",
-]
-
-
 def offer_catalog(
     offers: DataFrame, campaign_types: list[str] | None = None, rules: list[str] | None = None
 ) -> DataFrame:
-    """The offer catalogue with a typed delivery date and the send time of day.
+    """The offer catalogue with a typed delivery date, and the send time of day as one more column.
 
     Zero, empty or unreadable delivery dates become null. ``send_time`` is ``HH:mm:ss`` of
-    ``time``. Optional filters keep offers whose type or rule equals one listed (case matters).
+    ``time``. All other columns stay as delivered. Optional filters keep offers whose type or rule equals one
+    listed (case matters).
     """
-    offers = select_offers(offers, rules, campaign_types)
-    return offers.select(
-        "offer_id",
-        "campaign_id",
-        "campaign_rules",
-        "campaign_type",
-        "card_type",
-        "sms_text_1",
-        "sms_text_2",
-        "day_of_the_week",
-        F.col("week_no").cast("int").alias("week_no"),
-        parse_timestamp(F.col("delivery_date").cast("string")).alias("delivery_date"),
-        F.date_format("time", "HH:mm:ss").alias("send_time"),
+    return select_offers(offers, rules, campaign_types).withColumns(
+        {
+            "delivery_date": parse_timestamp(F.col("delivery_date").cast("string")),
+            "send_time": F.date_format("time", "HH:mm:ss"),
+        }
     )

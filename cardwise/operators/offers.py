@@ -14,7 +14,7 @@ from cardwise.functions.text import BANK_TOKEN, INTEREST_TOKEN, LOAN_AMOUNT_TOKE
 FEATURE_OFFER_RULE = "Credit card Feature offer"
 
 # Bank name filled into the <bn> token unless a run names another.
-DEFAULT_BANK_NAME = "RBL bank"
+DEFAULT_BANK_NAME = "Example Bank"
 
 # The offer rule each product audience is sent.
 PRODUCT_RULES = {
@@ -23,6 +23,9 @@ PRODUCT_RULES = {
     "card_insurance": "Card insurance",
 }
 
+# Product whose texts each token is filled in; in other texts it stays as it is.
+TOKEN_PRODUCTS = {LOAN_AMOUNT_TOKEN: "cash_loan", INTEREST_TOKEN: "cash_loan", NEW_LIMIT_TOKEN: "limit_enhancement"}
+
 OFFER_FIELDS = ["offer_id", "campaign_id", "campaign_rules", "campaign_type", "card_type", "sms_text_1", "sms_text_2"]
 
 
@@ -86,7 +89,7 @@ def card_offer_match(accounts: DataFrame, picked: DataFrame) -> DataFrame:
 
 
 def template_render(eligibility: DataFrame, offers: DataFrame, bank_name: str = DEFAULT_BANK_NAME) -> DataFrame:
-    """Each eligible customer's texts of their product's offers, tokens filled literally.
+    """Each eligible customer's texts of their product's offers, the product's tokens filled literally.
 
     One row per product, customer, offer and text number (1, 2). A text needing a null or
     empty value gives a null message.
@@ -104,12 +107,11 @@ def template_render(eligibility: DataFrame, offers: DataFrame, bank_name: str =
         ).alias("__t"),
     ).select("offer_id", "campaign_rules", "__t.text_no", "__t.text")
     j = aud.join(texts, aud["__rule"] == texts["campaign_rules"], "inner")
-    values = {
-        BANK_TOKEN: F.lit(bank_name),
-        LOAN_AMOUNT_TOKEN: F.col("amount"),
-        INTEREST_TOKEN: F.col("interest"),
-        NEW_LIMIT_TOKEN: F.col("limit_amount"),
-    }
+    columns = {LOAN_AMOUNT_TOKEN: "amount", INTEREST_TOKEN: "interest", NEW_LIMIT_TOKEN: "limit_amount"}
+    values = {BANK_TOKEN: F.lit(bank_name)}
+    for token, column in columns.items():
+        # Replaced with itself, a token stays in the text.
+        values[token] = F.when(F.col("product") == TOKEN_PRODUCTS[token], F.col(column)).otherwise(F.lit(token))
     return j.select(
         "product",
         "ucic",

@@ -36,11 +36,12 @@ def bucket_counts(messages: DataFrame) -> DataFrame:
 
 
 def outbox_buckets(outbox: DataFrame, offers: DataFrame, year: int, month: int) -> DataFrame:
-    """Messages of the outbox delivered in the month, with the quota bucket of their offer's type."""
+    """Messages of the outbox delivered in the month (``msg_system_id``, ``ucic``), with the quota bucket of
+    their offer's type."""
     m = outbox.where((F.year("delivery_date") == year) & (F.month("delivery_date") == month))
     types = F.create_map(*[x for t, b in TYPE_BUCKETS.items() for x in (F.lit(t), F.lit(b))])
     o = offers.select("offer_id", types[F.col("campaign_type")].alias("bucket"))
-    return m.join(o, "offer_id", "left").select(F.col("customer_code").alias("ucic"), "bucket")
+    return m.join(o, "offer_id", "left").select("msg_system_id", F.col("customer_code").alias("ucic"), "bucket")
 
 
 def add_usage(ledger: DataFrame, counts: DataFrame, year: int, month: int) -> DataFrame:

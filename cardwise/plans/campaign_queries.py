@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.operators import audiences, offers, outbox, quota, recommend
+from cardwise.operators import audiences, offers, outbox, quota
 from cardwise.operators.limits import account_limits as limits_of
 from cardwise.operators.offers import DEFAULT_BANK_NAME
 from cardwise.operators.response import campaign_response
@@ -228,6 +228,16 @@ def quota_after_run(
     return _after_day_run(spark, folder, as_of, bank_name).ledger()
 
 
+def quota_count_after_run(
+    spark: SparkSession, folder: str, as_of: dt.date = PRODUCT_AS_OF, bank_name: str = DEFAULT_BANK_NAME
+) -> DataFrame:
+    """The run month's quota after one daily run and two counts of the outbox, the second of which adds nothing."""
+    store = Store.fresh(spark, "campaign-count")
+    jobs.run_campaigns(spark, folder, store, as_of, bank_name=bank_name)
+    jobs.count_outbox(spark, folder, store, as_of.year, as_of.month)
+    return jobs.count_outbox(spark, folder, store, as_of.year, as_of.month)
+
+
 def campaign_response_report(
     spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, days: int = 30
 ) -> DataFrame:
@@ -265,15 +275,16 @@ def offer_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quota_usage(spark: SparkSession, folder: str, year: int = QUOTA_YEAR, month: int = QUOTA_MONTH) -> DataFrame:
-    """The month's quota ledger rows after counting the outbox's messages."""
-    raw = Inputs(spark, folder).raw
-    return quota.quota_usage(raw.quota_ledger, raw.message_outbox, raw.offer_catalog, year, month)
+    """The month's quota ledger rows, stored after counting the outbox's messages."""
+    return jobs.count_outbox(spark, folder, Store.fresh(spark, "quota"), year, month)
 
 
 def quota_report(spark: SparkSession, folder: str, year: int = QUOTA_YEAR, month: int = QUOTA_MONTH) -> DataFrame:
     """Allowance beside counted messages per customer for one month."""
     allowance = quota_allowance(spark, folder, dt.date(year, month, 1))
-    return quota.quota_report(allowance, quota_usage(spark, folder, year, month))
+    raw = Inputs(spark, folder).raw
+    usage = quota.quota_usage(raw.quota_ledger, raw.message_outbox, raw.offer_catalog, year, month)
+    return quota.quota_report(allowance, usage)
 
 
 def feed_ingest_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,8 +337,5 @@ def cohort_restriction(spark: SparkSession, folder: str, cohort: DataFrame | lis
 def auto_recommendation(
     spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, bank_name: str = DEFAULT_BANK_NAME
 ) -> DataFrame:
-    """Best automatic offer per recently active customer, with the month's quota headroom."""
-    inp = Inputs(spark, folder)
-    return recommend.auto_recommendations(
-        inp.scoring_transactions(as_of), inp.offers(), inp.raw.quota_ledger, as_of, bank_name
-    )
+    """Best automatic offer per card user, counted in the quota, with the headroom before it."""
+    return jobs.recommend_offers(spark, folder, Store.fresh(spark, "recommendations"), as_of, bank_name)

@@ -4,13 +4,13 @@ Jobs read a delivery folder and write to a :class:`~cardwise.sources.store.Store
 either replaces a whole table (so a rerun never appends twice) or lands under a run key (so a
 retried run rewrites its own folders). Campaign runs store their decisions once and derive the
 outbox, the next rotation states and the quota counts from that stored copy, so the three always
-agree; a run is marked complete only after all of them are written.
+agree; a run is marked complete only after all of them are written. A separate job counts the delivered
+outbox into the quota, each message once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from functools import reduce
 from typing import NamedTuple
 
@@ -25,11 +25,12 @@ from cardwise.operators.limits import account_limits
 from cardwise.operators.outbox import OUTBOX_COLUMNS, run_messages
 from cardwise.operators.offers import DEFAULT_BANK_NAME
 from cardwise.operators.profile import customer_profiles
+from cardwise.operators.recommend import AUTO_RECO_TYPE, auto_recommendations
 from cardwise.operators.rotation import STATE_COLUMNS, TRACK_COLUMNS
 from cardwise.plans.inputs import DEFAULT_AS_OF, Inputs
 from cardwise.sources.files import read_delimited, read_feed_inferred
 from cardwise.sources.relational import ReportingDatabase, missing_rows
-from cardwise.sources.store import Store, write_snapshot
+from cardwise.sources.store import Store
 from cardwise.sources.tables import BANK_FEEDS
 
 
@@ -64,27 +65,25 @@ def feed_ingest_run(spark: SparkSession, folder: str, store: Store, feeds: str |
     txns = ingest.unify_transactions(card, savings)
     stmts, stmt_rej = inp.statements_and_rejects()
 
-    write_snapshot(customers, store.path("ingest/customer"), replace=True)
-    write_snapshot(accounts, store.path("ingest/account"), replace=True)
+    store.replace(customers, "ingest/customer")
+    store.replace(accounts, "ingest/account")
     # Partitioned by type and month so date-bounded readers prune. Rebalancing gathers a month's rows into
     # files of a good size and splits large months over several tasks.
-    write_snapshot(
+    store.replace(
         txns.withColumn("txn_month", F.date_format("date_of_txn", "yyyy-MM")).hint("rebalance", "type", "txn_month"),
-        store.path("ingest/transaction"),
-        replace=True,
+        "ingest/transaction",
         partition_by=["type", "txn_month"],
     )
-    write_snapshot(stmts, store.path("ingest/credit_statement"), replace=True)
-    write_snapshot(credit_rej.unionByName(debit_rej), store.path("ingest/rejects/customer"), replace=True)
-    write_snapshot(account_rej, store.path("ingest/rejects/account"), replace=True)
-    write_snapshot(
+    store.replace(stmts, "ingest/credit_statement")
+    store.replace(credit_rej.unionByName(debit_rej), "ingest/rejects/customer")
+    store.replace(account_rej, "ingest/rejects/account")
+    store.replace(
         card_rej.select("feed", "source_file", "account_no").unionByName(
             savings_rej.select(F.lit("savings").alias("feed"), "source_file", "account_no")
         ),
-        store.path("ingest/rejects/transaction"),
-        replace=True,
+        "ingest/rejects/transaction",
     )
-    write_snapshot(stmt_rej, store.path("ingest/rejects/credit_statement"), replace=True)
+    store.replace(stmt_rej, "ingest/rejects/credit_statement")
 
     return _counts(
         spark,
@@ -106,11 +105,11 @@ def delimited_feed_run(spark: SparkSession, delivery: str, folder: str, store: S
     A rerun replaces all tables.
     """
     for feed in BANK_FEEDS:
-        write_snapshot(read_delimited(spark, f"{delivery}/{feed}"), store.path(f"landed/{feed}.parquet"), replace=True)
+        store.replace(read_delimited(spark, f"{delivery}/{feed}"), f"landed/{feed}.parquet")
     counts = feed_ingest_run(spark, folder, store, store.path("landed"))
     statements, rejects = ingest.debit_statements(read_feed_inferred(spark, f"{delivery}/debit_statement_feed"))
-    write_snapshot(statements, store.path("ingest/debit_statement"), replace=True)
-    write_snapshot(rejects, store.path("ingest/rejects/debit_statement"), replace=True)
+    store.replace(statements, "ingest/debit_statement")
+    store.replace(rejects, "ingest/rejects/debit_statement")
     debit = ("debit_statement", store.read("ingest/debit_statement"), store.read("ingest/rejects/debit_statement"))
     return counts.unionByName(_counts(spark, [debit], "target"))
 
@@ -124,10 +123,10 @@ def monthly_statement_job(spark: SparkSession, folder: str, store: Store) -> Dat
     """
     inp = Inputs(spark, folder)
     stmts, rejects = inp.statements_and_rejects()
-    write_snapshot(stmts, store.path("monthly/credit_statement"), replace=True)
-    write_snapshot(rejects, store.path("monthly/rejects/credit_statement"), replace=True)
+    store.replace(stmts, "monthly/credit_statement")
+    store.replace(rejects, "monthly/rejects/credit_statement")
     limits = account_limits(inp.accounts(), store.read("monthly/credit_statement"))
-    write_snapshot(limits, store.path("monthly/account_limits"), replace=True)
+    store.replace(limits, "monthly/account_limits")
     return store.read("monthly/account_limits")
 
 
@@ -140,8 +139,8 @@ def scoring_run(spark: SparkSession, folder: str, store: Store, as_of: dt.date =
     """
     inp = Inputs(spark, folder)
     base = f"scoring/as_of={as_of}"
-    write_snapshot(inp.card_transactions(), store.path(f"{base}/card_transactions"), replace=True)
-    write_snapshot(inp.accounts(), store.path(f"{base}/accounts"), replace=True)
+    store.replace(inp.card_transactions(), f"{base}/card_transactions")
+    store.replace(inp.accounts(), f"{base}/accounts")
     card = store.read(f"{base}/card_transactions")
     accounts = store.read(f"{base}/accounts")
     st = scoring_transactions(card, accounts, as_of)
@@ -154,7 +153,7 @@ def scoring_run(spark: SparkSession, folder: str, store: Store, as_of: dt.date =
         "insurance_profile": insurance.insurance_profile(insurance.classify_insurance(card, accounts)),
     }
     for name, df in outputs.items():
-        write_snapshot(df, store.path(f"scores/{name}"), replace=True)
+        store.replace(df, f"scores/{name}")
     frames = [
         store.read(f"scores/{name}").agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
             F.lit(name).alias("output"), "row_count"
@@ -213,11 +212,6 @@ AUDIENCE_TABLES = {
 }
 
 
-def delivery_key(folder: str) -> str:
-    """A short name for a delivery folder, so that what was derived from one is never used for another."""
-    return f"delivery={hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
-
-
 class CampaignInputs:
     """The tables campaign runs read: accounts, customers, audiences, offers, insurance profile.
 
@@ -254,10 +248,13 @@ class CampaignInputs:
         return {table for table, fed in AUDIENCE_TABLES.items() if set(fed) & set(tracks)}
 
     def materialize(self, store: Store, rel: str, names: set[str]) -> "CampaignInputs":
-        """Write the named tables once under ``rel`` and read them back from there."""
+        """Write the named tables under ``rel`` and read them back from there.
+
+        They are built anew each time, so a retry sees what the delivery holds by then.
+        """
         tables = dict(self.tables)
         for name in sorted(set(names) - set(tables)):
-            tables[name] = store.write_once(self._build(name), f"{rel}/{name}")
+            tables[name] = store.replace(self._build(name), f"{rel}/{name}")
         return CampaignInputs(self.inp, tables)
 
 
@@ -311,19 +308,25 @@ def next_rotation(rotation_log: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 class CampaignRun(NamedTuple):
-    """A completed run: its place in the order of runs, its name and its date."""
+    """A completed run: its place in the order of runs, its name and date, and the tables it wrote a share of."""
 
     seq: int
     name: str
     as_of: dt.date
+    tables: tuple[str, ...]
+
+
+# After so many runs, the rotation log is stored as a whole again.
+ROTATION_RUNS = 30
 
 
 class CampaignStore:
-    """Run bookkeeping of campaign runs in a :class:`Store`.
+    """Run bookkeeping of campaign runs and message counts in a :class:`Store`.
 
-    Completed runs are numbered in order. Each has its outcomes, its outbox messages, the rotation log as
-    it left it, and its month of the quota ledger. What a failed run wrote is never read: its number goes
-    to the next run, which writes the same folders anew.
+    Completed runs are numbered in order. Each has the tables it changed: its outcomes, its outbox messages,
+    its month of the quota ledger, and the delivered messages it counted into that. The rotation log is the
+    last stored one with the states that later outcomes lead to. What a failed run wrote is never read: its
+    number goes to the next run, which writes the same folders anew.
     """
 
     def __init__(self, store: Store, inp: Inputs):
@@ -331,75 +334,116 @@ class CampaignStore:
         self.inp = inp
         self._completed: list[CampaignRun] | None = None
 
-    def completed(self) -> list[CampaignRun]:
-        """Completed runs in order, read once and kept until this store object marks a run."""
+    def completed(self, table: str | None = None) -> list[CampaignRun]:
+        """Completed runs in order, or those of them that wrote to ``table``.
+
+        They are read once and kept until this store object marks a run.
+        """
         if self._completed is None:
             if not self.store.children("_runs"):
                 self._completed = []
             else:
                 # One row per completed run: a bounded bookkeeping table, not customer data.
-                rows = self.store.read("_runs").select("seq", "run", "as_of").collect()
-                self._completed = sorted(CampaignRun(int(r["seq"]), r["run"], r["as_of"]) for r in rows)
-        return self._completed
+                rows = self.store.read("_runs").select("seq", "run", "as_of", "tables").collect()
+                self._completed = sorted(CampaignRun(int(r["seq"]), r["run"], r["as_of"], tuple(r["tables"])) for r in rows)
+        return [run for run in self._completed if table is None or table in run.tables]
 
     def seq_of(self, name: str) -> int | None:
         """Number of the completed run of this name, if there is one."""
         return next((run.seq for run in self.completed() if run.name == name), None)
 
-    def last_seq(self) -> int:
-        done = self.completed()
+    def last_seq(self, table: str | None = None) -> int:
+        done = self.completed(table)
         return done[-1].seq if done else 0
 
     def _read_runs(self, table: str, seqs: list[int]) -> DataFrame:
-        return self.store.spark.read.parquet(*[self.store.path(f"{table}/seq={s}") for s in seqs])
+        """What some runs wrote to a table, with their number as ``seq``."""
+        paths = [self.store.path(f"{table}/seq={s}") for s in seqs]
+        return self.store.spark.read.option("basePath", self.store.path(table)).parquet(*paths)
+
+    def rotation_runs(self) -> list[int]:
+        """The runs whose states the stored rotation log does not have yet."""
+        return [run.seq for run in self.completed("outcomes") if run.seq > self.last_seq("rotation")]
 
     def rotation(self) -> DataFrame:
         """The rotation log as the last run left it."""
-        s = self.last_seq()
-        return self.store.read(f"rotation/seq={s}") if s else self.inp.raw.rotation_log
+        stored = self.last_seq("rotation")
+        log = self.store.read(f"rotation/seq={stored}") if stored else self.inp.raw.rotation_log
+        since = self.rotation_runs()
+        if not since:
+            return log
+        decided = self._read_runs("outcomes", since).where(F.col("reason").isNull())
+        last = decided.groupBy("ucic", "track").agg(F.max_by("next_state", "seq").alias("next_state"))
+        return next_rotation(log, last)
 
     def ledger_month(self, year: int, month: int) -> DataFrame:
         """One month of the quota ledger as the month's last run left it."""
-        seqs = [run.seq for run in self.completed() if (run.as_of.year, run.as_of.month) == (year, month)]
+        seqs = [run.seq for run in self.completed("ledger") if (run.as_of.year, run.as_of.month) == (year, month)]
         if seqs:
-            return self._read_runs("ledger", [max(seqs)])
+            return self.store.read(f"ledger/seq={seqs[-1]}")
         delivered = self.inp.raw.quota_ledger.where((F.col("year") == year) & (F.col("month") == month))
         return quota.ledger_rows(delivered)
 
     def ledger(self) -> DataFrame:
         """The whole quota ledger: months with runs as these left them, the others as delivered."""
-        latest = {run.as_of.year * 12 + run.as_of.month: run.seq for run in self.completed()}
+        latest = {run.as_of.year * 12 + run.as_of.month: run.seq for run in self.completed("ledger")}
         delivered = quota.ledger_rows(self.inp.raw.quota_ledger).select(*quota.LEDGER_COLUMNS)
         if not latest:
             return delivered
         others = delivered.where(~(F.col("year") * 12 + F.col("month")).isin(list(latest)))
-        return others.unionByName(self._read_runs("ledger", list(latest.values())))
+        return others.unionByName(self._read_runs("ledger", list(latest.values())).select(*quota.LEDGER_COLUMNS))
 
     def messages(self) -> DataFrame:
         """The messages of all runs, each identified by customer, track and run date."""
-        return self._read_runs("outbox", [run.seq for run in self.completed()])
+        return self._read_runs("outbox", [run.seq for run in self.completed("outbox")]).drop("seq")
 
     def outbox(self) -> DataFrame:
         """The outbox as delivered, followed by the messages of all runs."""
         delivered = self.inp.raw.message_outbox.select(*OUTBOX_COLUMNS)
-        return delivered.unionByName(self.messages().select(*OUTBOX_COLUMNS)) if self.completed() else delivered
+        return delivered.unionByName(self.messages().select(*OUTBOX_COLUMNS)) if self.completed("outbox") else delivered
 
     def unsent_on(self, audience: DataFrame, as_of: dt.date) -> DataFrame:
         """The rows of ``audience`` that no run has sent a message for this date."""
-        seqs = [run.seq for run in self.completed() if run.as_of == as_of]
+        seqs = [run.seq for run in self.completed("outbox") if run.as_of == as_of]
         if not seqs:
             return audience
         return audience.join(self._read_runs("outbox", seqs).select("ucic", "track"), ["ucic", "track"], "left_anti")
 
+    def uncounted(self, year: int, month: int) -> DataFrame:
+        """Delivered messages of a month that belong to a quota bucket and no count has added to the ledger yet."""
+        raw = self.inp.raw
+        found = quota.outbox_buckets(raw.message_outbox, raw.offer_catalog, year, month).where(F.col("bucket").isNotNull())
+        seqs = [run.seq for run in self.completed("counted") if (run.as_of.year, run.as_of.month) == (year, month)]
+        if not seqs:
+            return found
+        return found.join(self._read_runs("counted", seqs).select("msg_system_id"), "msg_system_id", "left_anti")
+
     def outcomes(self, seq: int) -> DataFrame:
         return self.store.read(f"outcomes/seq={seq}")
 
-    def mark(self, seq: int, name: str, as_of: dt.date) -> None:
-        """Record a run as complete; its tables count from now on."""
-        self.store.replace(self.store.spark.createDataFrame([(name, as_of)], "run string, as_of date"), f"_runs/seq={seq}")
+    def next_seq(self) -> int:
+        return self.last_seq() + 1
+
+    def record(self, name: str, as_of: dt.date, written: str, derived: dict[str, DataFrame]) -> None:
+        """Complete the next run, of which the table ``written`` is stored: write its share of the tables that
+        derive from that one, and mark the run complete. All of them count from then on."""
+        seq = self.next_seq()
+        for table, rows in derived.items():
+            self.store.write_run(rows, f"{table}/seq={seq}")
+        run = self.store.spark.createDataFrame(
+            [(name, as_of, [written, *derived])], "run string, as_of date, tables array<string>"
+        )
+        self.store.write_run(run, f"_runs/seq={seq}")
         self._completed = None
 
 
+def _with_messages(month: DataFrame, messages: DataFrame, as_of: dt.date) -> DataFrame:
+    """A month of the quota ledger with a run's messages, which have ``ucic`` and ``track``, added."""
+    buckets = F.create_map(*[x for t, b in campaigns.QUOTA_BUCKETS.items() for x in (F.lit(t), F.lit(b))])
+    counts = quota.bucket_counts(messages.select("ucic", buckets[F.col("track")].alias("bucket")))
+    return quota.count_messages(month, counts, as_of.year, as_of.month)
+
+
 def run_campaigns(
     spark: SparkSession,
     folder: str,
@@ -417,8 +461,8 @@ def run_campaigns(
     stored copy the outbox rows, the next rotation states and the month's quota (allowance refreshed
     first for the daily group), and mark the run complete. A completed run returns its stored decisions
     and changes nothing. Customers who already got a track's message for the date, from whichever
-    run, are left out. A retry after a failure recomputes from the last completed state and rewrites its
-    own folders.
+    run, are left out. A retry after a failure reads the delivery anew, recomputes from the last completed
+    state and rewrites its own folders.
 
     ``cohort``, a name and a table of ``ucic``, limits the run to these customers (compared as exact
     text). A later run without it reaches the others.
@@ -429,37 +473,71 @@ def run_campaigns(
     done = cs.seq_of(name)
     if done is not None:
         return campaigns.decisions_of(cs.outcomes(done))
-    seq = cs.last_seq() + 1
     tracks = CAMPAIGN_GROUPS[group]
     ci = inputs or CampaignInputs(inp)
     if group == "daily":
         # Stored once, so that the decision plan and the allowance start from small tables.
-        ci = ci.materialize(store, f"inputs/{name}/{delivery_key(folder)}", CampaignInputs.needed(tracks))
+        ci = ci.materialize(store, f"inputs/{name}", CampaignInputs.needed(tracks))
 
     audience = cs.unsent_on(campaign_audience(ci, as_of, tracks), as_of)
     if cohort:
         audience = restrict_to_cohort(audience, cohort[1])
-    rotation = cs.rotation()
     scopes = sorted({campaigns.TRACK_SCOPES[track] for track in tracks})
     offers = campaigns.campaign_offers(inp.offers(), as_of, scopes)
-    outcomes = store.replace(campaigns.decide(audience, rotation, offers, bank_name).outcomes, f"outcomes/seq={seq}")
-    decisions = campaigns.decisions_of(outcomes)
+    rotation = cs.rotation()
+    decided = campaigns.decide(audience, rotation, offers, bank_name)
+    decisions = campaigns.decisions_of(store.write_run(decided.outcomes, f"outcomes/seq={cs.next_seq()}"))
+
+    derived = {"outbox": run_messages(decisions, as_of, run_ts or dt.datetime(as_of.year, as_of.month, as_of.day))}
+    if group == "daily" or set(tracks) & set(campaigns.QUOTA_BUCKETS):
+        month = cs.ledger_month(as_of.year, as_of.month)
+        if group == "daily":
+            accounts = ci.get("accounts")
+            if cohort:
+                accounts = restrict_to_cohort(accounts, cohort[1])
+            month = quota.set_allowance(month, quota_allowance(account_mix(accounts), as_of))
+        derived["ledger"] = _with_messages(month, decisions, as_of)
+    if len(cs.rotation_runs()) + 1 >= ROTATION_RUNS:
+        derived["rotation"] = next_rotation(rotation, decisions)
+    cs.record(name, as_of, "outcomes", derived)
+    return decisions
+
+
+def count_outbox(spark: SparkSession, folder: str, store: Store, year: int, month: int) -> DataFrame:
+    """Count a month's delivered outbox messages into the quota ledger and return the month's rows.
+
+    Each message is counted once: the ids of counted ones are kept, and campaign runs have counted their own
+    messages already. So a later count adds only messages that arrived since, and a repeated one nothing.
+    Other months stay as they are.
+    """
+    cs = CampaignStore(store, Inputs(spark, folder))
+    counted = store.write_run(cs.uncounted(year, month), f"counted/seq={cs.next_seq()}")
+    ledger = quota.add_usage(cs.ledger_month(year, month), quota.bucket_counts(counted), year, month)
+    cs.record(f"count/{year}-{month:02d}/{cs.next_seq()}", dt.date(year, month, 1), "counted", {"ledger": ledger})
+    return cs.ledger_month(year, month)
+
 
-    run_ts = run_ts or dt.datetime(as_of.year, as_of.month, as_of.day)
-    store.replace(run_messages(decisions, as_of, run_ts), f"outbox/seq={seq}")
-    store.replace(next_rotation(rotation, decisions), f"rotation/seq={seq}")
+def recommend_offers(
+    spark: SparkSession, folder: str, store: Store, as_of: dt.date = DEFAULT_AS_OF, bank_name: str = DEFAULT_BANK_NAME
+) -> DataFrame:
+    """Queue each card user's best automatic offer, count it in the automatic bucket, and return the offers.
 
+    A completed run returns what it stored and changes nothing.
+    """
+    inp = Inputs(spark, folder)
+    cs = CampaignStore(store, inp)
+    name = f"{AUTO_RECO_TYPE}/as_of={as_of}"
+    done = cs.seq_of(name)
+    if done is not None:
+        return store.read(f"recommendations/seq={done}")
     month = cs.ledger_month(as_of.year, as_of.month)
-    if group == "daily":
-        accounts = ci.get("accounts")
-        if cohort:
-            accounts = restrict_to_cohort(accounts, cohort[1])
-        month = quota.set_allowance(month, quota_allowance(account_mix(accounts), as_of))
-    buckets = F.create_map(*[x for t, b in campaigns.QUOTA_BUCKETS.items() for x in (F.lit(t), F.lit(b))])
-    counts = quota.bucket_counts(decisions.select("ucic", buckets[F.col("track")].alias("bucket")))
-    store.replace(quota.count_messages(month, counts, as_of.year, as_of.month), f"ledger/seq={seq}")
-    cs.mark(seq, name, as_of)
-    return decisions
+    best = auto_recommendations(inp.scoring_transactions(as_of), inp.offers(), month, as_of, bank_name)
+    stored = store.write_run(best, f"recommendations/seq={cs.next_seq()}")
+    messages = stored.where(F.col("message_text").isNotNull()).withColumn("track", F.lit(AUTO_RECO_TYPE))
+    run_ts = dt.datetime(as_of.year, as_of.month, as_of.day)
+    derived = {"outbox": run_messages(messages, as_of, run_ts), "ledger": _with_messages(month, messages, as_of)}
+    cs.record(name, as_of, "recommendations", derived)
+    return stored
 
 
 def campaign_backfill(
@@ -476,7 +554,7 @@ def campaign_backfill(
     inp = Inputs(spark, folder)
     # Inputs that do not depend on the run date are materialized once for all months.
     shared = CampaignInputs(inp).materialize(
-        store, f"inputs/backfill/{delivery_key(folder)}", CampaignInputs.needed(CAMPAIGN_GROUPS["daily"])
+        store, "inputs/backfill", CampaignInputs.needed(CAMPAIGN_GROUPS["daily"])
     )
     for k in range(months):
         y, m = divmod(start.month - 1 + k, 12)

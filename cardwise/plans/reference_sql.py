@@ -318,8 +318,7 @@ SELECT product, ucic, amount, interest, limit_amount, flag FROM (
 """
 
 OFFER_CATALOG_SQL = """
-SELECT offer_id, campaign_id, campaign_rules, campaign_type, card_type, sms_text_1, sms_text_2, day_of_the_week,
-  week_no, try_strptime(CAST(delivery_date AS VARCHAR), '%Y-%m-%d %H:%M:%S') AS delivery_date,
+SELECT * REPLACE (try_strptime(CAST(delivery_date AS VARCHAR), '%Y-%m-%d %H:%M:%S') AS delivery_date),
   strftime(time, '%H:%M:%S') AS send_time
 FROM offer_catalog
 """
@@ -469,11 +468,15 @@ WITH e AS ({ELIGIBILITY_SQL}), o AS (
   UNION ALL SELECT offer_id, campaign_rules, 2, sms_text_2 FROM offer_catalog
 )
 SELECT e.product, e.ucic, o.offer_id, o.text_no,
-  CASE WHEN (contains(o.text, '<pql>') AND coalesce(e.amount, '') = '')
-         OR (contains(o.text, '<ir>') AND coalesce(e.interest, '') = '')
-         OR (contains(o.text, '<lef>') AND coalesce(e.limit_amount, '') = '') THEN NULL
-    ELSE replace(replace(replace(replace(o.text, '<bn>', 'RBL bank'), '<pql>', coalesce(e.amount, '')),
-      '<ir>', coalesce(e.interest, '')), '<lef>', coalesce(e.limit_amount, '')) END AS message_text
+  CASE e.product
+    WHEN 'cash_loan' THEN CASE
+      WHEN contains(o.text, '<pql>') AND coalesce(e.amount, '') = '' THEN NULL
+      WHEN contains(o.text, '<ir>') AND coalesce(e.interest, '') = '' THEN NULL
+      ELSE replace(replace(replace(o.text, '<bn>', 'Example Bank'), '<pql>', coalesce(e.amount, '')), '<ir>', coalesce(e.interest, '')) END
+    WHEN 'limit_enhancement' THEN CASE
+      WHEN contains(o.text, '<lef>') AND coalesce(e.limit_amount, '') = '' THEN NULL
+      ELSE replace(replace(o.text, '<bn>', 'Example Bank'), '<lef>', coalesce(e.limit_amount, '')) END
+    ELSE replace(o.text, '<bn>', 'Example Bank') END AS message_text
 FROM e JOIN o ON o.campaign_rules = CASE e.product WHEN 'cash_loan' THEN 'Cash loan'
   WHEN 'limit_enhancement' THEN 'Limit enhancement' WHEN 'card_insurance' THEN 'Card insurance' END
 """
@@ -491,7 +494,7 @@ d AS (
   FROM st CROSS JOIN offer o
 )
 SELECT ucic, 'cash_loan' AS track, state, next_state, offer_id, campaign_id, delivery_date,
-  replace(replace(replace(text, '<bn>', 'RBL bank'), '<pql>', coalesce(amount, '')), '<ir>', coalesce(interest, ''))
+  replace(replace(replace(text, '<bn>', 'Example Bank'), '<pql>', coalesce(amount, '')), '<ir>', coalesce(interest, ''))
     AS message_text
 FROM d
 WHERE NOT ((contains(text, '<pql>') AND coalesce(amount, '') = '') OR (contains(text, '<ir>') AND coalesce(interest, '') = ''))
@@ -510,7 +513,7 @@ spend AS (
   SELECT h.ucic, 'mandatory_spend' AS track, r.sms_text_rotation AS state,
     CASE WHEN r.sms_text_rotation = 1 THEN 2 ELSE 1 END AS next_state, g.offer_id, g.campaign_id,
     g.delivery_ts AS delivery_date,
-    replace(CASE WHEN r.sms_text_rotation = 1 THEN g.sms_text_2 ELSE g.sms_text_1 END, '<bn>', 'RBL bank') AS message_text
+    replace(CASE WHEN r.sms_text_rotation = 1 THEN g.sms_text_2 ELSE g.sms_text_1 END, '<bn>', 'Example Bank') AS message_text
   FROM holders h LEFT JOIN rotation_log r USING (ucic) JOIN generic g ON g.campaign_rules = 'Spend offer wall'
 ), offer_track AS (
   SELECT h.ucic, 'mandatory_offer' AS track, r.offer_rotation AS state,
@@ -521,7 +524,7 @@ spend AS (
 ), offer_msgs AS (
   SELECT t.ucic, t.track, t.state, t.next_state, coalesce(g.offer_id, f.offer_id) AS offer_id,
     coalesce(g.campaign_id, f.campaign_id) AS campaign_id, coalesce(g.delivery_ts, f.delivery_ts) AS delivery_date,
-    replace(coalesce(g.sms_text_2, f.sms_text_2), '<bn>', 'RBL bank') AS message_text
+    replace(coalesce(g.sms_text_2, f.sms_text_2), '<bn>', 'Example Bank') AS message_text
   FROM offer_track t
   LEFT JOIN generic g ON t.rule <> 'Credit card Feature offer' AND g.campaign_rules = t.rule
   LEFT JOIN feature f ON t.rule = 'Credit card Feature offer' AND f.card_type = t.card_type
@@ -556,7 +559,7 @@ s AS (SELECT a.ucic, r.{column} AS state FROM aud a LEFT JOIN rotation_log r USI
 d AS (SELECT ucic, state, {rule_case} AS rule, {text_case} AS text_no, {next_case} AS next_state FROM s),
 o AS ({offers})
 SELECT d.ucic, '{track}' AS track, d.state, d.next_state, o.offer_id, o.campaign_id, o.delivery_date,
-  replace(CASE WHEN d.text_no = 1 THEN o.sms_text_1 ELSE o.sms_text_2 END, '<bn>', 'RBL bank') AS message_text
+  replace(CASE WHEN d.text_no = 1 THEN o.sms_text_1 ELSE o.sms_text_2 END, '<bn>', 'Example Bank') AS message_text
 FROM d JOIN o ON o.rule = d.rule
 WHERE CASE WHEN d.text_no = 1 THEN o.sms_text_1 ELSE o.sms_text_2 END IS NOT NULL
 """
@@ -585,7 +588,7 @@ DEBIT_WINBACK_CAMPAIGN_SQL = _dormancy_campaign_sql(
 
 
 def _product_campaign_sql(product: str, rule: str, months: str, as_of: str, fills: dict[str, str]) -> str:
-    replaced = "replace(text, '<bn>', 'RBL bank')"
+    replaced = "replace(text, '<bn>', 'Example Bank')"
     missing = []
     for token, col in fills.items():
         replaced = f"replace({replaced}, '{token}', coalesce({col}, ''))"
@@ -627,7 +630,7 @@ t AS (
     FROM offer_catalog WHERE time IS NOT NULL) WHERE rn = 1
 )
 SELECT t.ucic, t.track, t.state, CASE WHEN t.state = 1 THEN 2 ELSE 1 END AS next_state, o.offer_id, o.campaign_id,
-  o.delivery_date, replace(CASE WHEN t.state = 1 THEN o.sms_text_2 ELSE o.sms_text_1 END, '<bn>', 'RBL bank') AS message_text
+  o.delivery_date, replace(CASE WHEN t.state = 1 THEN o.sms_text_2 ELSE o.sms_text_1 END, '<bn>', 'Example Bank') AS message_text
 FROM t JOIN o ON o.campaign_rules = t.rule
 WHERE CASE WHEN t.state = 1 THEN o.sms_text_2 ELSE o.sms_text_1 END IS NOT NULL
 """

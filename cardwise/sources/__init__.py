@@ -2,7 +2,7 @@
 
 from cardwise.sources.tables import FEED_TABLES, Tables, read_table
 from cardwise.sources.files import feed_manifest_of, read_feed, read_feed_inferred, read_lookup
-from cardwise.sources.store import Store, upsert, write_snapshot
+from cardwise.sources.store import Store, read_snapshot, upsert, write_snapshot
 from cardwise.sources.relational import missing_rows, read_jdbc, write_jdbc
 
 __all__ = [
@@ -15,6 +15,7 @@ __all__ = [
     "read_feed_inferred",
     "read_jdbc",
     "read_lookup",
+    "read_snapshot",
     "read_table",
     "upsert",
     "write_jdbc",

@@ -1,9 +1,14 @@
 """Tables that jobs write: snapshots, keyed upserts and run-keyed outputs.
 
 A :class:`Store` is a folder on the cluster's shared file system (by default under the session's
-``spark.checkpoint.dir``). Jobs never overwrite a table they read in the same step: state tables
-get a new snapshot per run, and a run's outputs live under its run key, so a retried run rewrites
-the same folders with the same rows.
+``spark.checkpoint.dir``). Jobs never overwrite a table they read in the same step: a replaced table
+gets a new version beside the old one, and a run's outputs live under its run key, so a retried run
+rewrites the same folders with the same rows.
+
+A snapshot at ``path`` is a list of folders, ``path/version-000001`` and so on. Spark writes the marker
+``_SUCCESS`` into a folder last, so the newest folder with that marker is the table. While a new version is
+written, or after such a write failed, readers get the version before. Old versions are kept, and jobs that
+still read one are not disturbed; whoever runs the store decides when to delete them.
 """
 
 from __future__ import annotations
@@ -13,6 +18,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Folder names of a snapshot's versions start with this.
+VERSION = "version-"
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``."""
@@ -41,15 +49,43 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def write_snapshot(df: DataFrame, path: str, replace: bool = False, partition_by: list[str] | None = None) -> None:
-    """Save a table snapshot; fails if it exists unless ``replace`` is set.
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Folder names of all versions of a snapshot, oldest first, complete or not."""
+    names = [c for c in list_children(spark, path) if c.startswith(VERSION)]
+    return sorted(names, key=lambda name: int(name[len(VERSION) :]))
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version of the snapshot at ``path``, if it has one."""
+    for name in reversed(_versions(spark, path)):
+        if path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            return f"{path}/{name}"
+    return None
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The snapshot at ``path``; a folder without versions is read as plain Parquet."""
+    return spark.read.parquet(current_version(spark, path) or path)
+
 
-    A replace is a whole overwrite, so a rerun replaces the snapshot and never appends to it.
+def write_snapshot(
+    df: DataFrame, path: str, replace: bool = False, partition_by: list[str] | None = None
+) -> DataFrame:
+    """Save a table snapshot and return it as stored; fails if there is one unless ``replace`` is set.
+
+    The new version takes effect as a whole once it is written. Of two jobs that write at the same time,
+    the second fails.
     """
-    w = df.write.mode("overwrite" if replace else "errorifexists")
+    spark = df.sparkSession
+    versions = _versions(spark, path)
+    if not replace and current_version(spark, path):
+        raise FileExistsError(f"there is a snapshot at {path}")
+    number = int(versions[-1][len(VERSION) :]) + 1 if versions else 1
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    w.parquet(f"{path}/{VERSION}{number:06d}")
+    return read_snapshot(spark, path)
 
 
 def upsert(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -93,14 +129,22 @@ class Store:
         return f"{self.root}/{rel.strip('/')}"
 
     def has(self, rel: str) -> bool:
-        """True when a complete table (with its success marker) exists at ``rel``."""
-        return path_exists(self.spark, self.path(rel) + "/_SUCCESS")
+        """True when there is a complete table at ``rel``."""
+        path = self.path(rel)
+        return path_exists(self.spark, f"{path}/_SUCCESS") or current_version(self.spark, path) is not None
 
     def read(self, rel: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(rel))
+        return read_snapshot(self.spark, self.path(rel))
+
+    def replace(self, df: DataFrame, rel: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Write a new version of the table at ``rel``; until it is complete, readers get the old one."""
+        return write_snapshot(df, self.path(rel), replace=True, partition_by=partition_by)
+
+    def write_run(self, df: DataFrame, rel: str) -> DataFrame:
+        """Write one run's share of a table at ``rel``, in place of what a failed attempt left there.
 
-    def replace(self, df: DataFrame, rel: str) -> DataFrame:
-        """Write ``df`` at ``rel``, replacing what a failed or earlier attempt left there."""
+        Nobody may read it before the run is marked complete.
+        """
         df.write.mode("overwrite").parquet(self.path(rel))
         return self.read(rel)
 
@@ -110,9 +154,7 @@ class Store:
         Storing a result once and reading it back makes every later step of a retried run use
         exactly the same rows.
         """
-        if not self.has(rel):
-            df.write.mode("overwrite").parquet(self.path(rel))
-        return self.read(rel)
+        return self.read(rel) if self.has(rel) else self.write_run(df, rel)
 
     def children(self, rel: str) -> list[str]:
         return list_children(self.spark, self.path(rel))

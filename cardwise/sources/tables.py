@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwise.sources.store import read_snapshot
+
 # The feeds that the bank's card and account systems deliver as files.
 BANK_FEEDS = ["holder_feed", "txn_feed", "savings_feed", "statement_feed"]
 
@@ -35,15 +37,17 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 
 @dataclass(frozen=True)
 class Tables:
-    """Lazy handles on the raw tables of one delivery folder; ``feeds`` may hold the bank feeds instead."""
+    """Lazy handles on the raw tables of one delivery folder; ``feeds`` may hold snapshots of the bank feeds instead."""
 
     spark: SparkSession
     folder: str
     feeds: str | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
+        if self.feeds and name in BANK_FEEDS:
+            return read_snapshot(self.spark, f"{self.feeds}/{name}.parquet")
         if name in FEED_TABLES:
-            return read_table(self.spark, self.feeds if self.feeds and name in BANK_FEEDS else self.folder, name)
+            return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:

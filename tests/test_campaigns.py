@@ -141,7 +141,7 @@ def test_daily_run_retry_changes_nothing(spark, sf0001):
     assert len(store.children("_runs")) == 1
     # Outbox, states and quota derive from the same decisions.
     assert outbox1 == len(rows1)
-    rot = store.read("rotation/seq=1")
+    rot = jobs.CampaignStore(store, Inputs(spark, sf0001)).rotation()
     assert rot.groupBy("ucic").count().where("count > 1").count() == 0
     ledger = store.read("ledger/seq=1").where((F.col("year") == 2016) & (F.col("month") == 7))
     base = Inputs(spark, sf0001).raw.quota_ledger.where((F.col("year") == 2016) & (F.col("month") == 7))

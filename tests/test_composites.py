@@ -16,6 +16,7 @@ from cardwise.plans import jobs
 from cardwise.plans import scoring_queries as sq
 from cardwise.plans.inputs import Inputs
 from cardwise.sources.store import Store
+from cardwise.sources.tables import FEED_TABLES
 
 
 def _rows(df, cols=None):
@@ -109,13 +110,78 @@ def test_overlapping_groups_send_each_message_once(spark, sf0001):
     assert store.read("outbox").count() == runs
 
 
-def test_inputs_of_a_failed_run_are_not_used_for_another_delivery(spark, sf0001, sf001):
-    store, as_of = Store.fresh(spark, "test-failed"), dt.date(2016, 6, 1)
-    # What a run over another delivery leaves when it fails after storing its inputs.
-    left = f"inputs/soft_mandatory/as_of={as_of}/{jobs.delivery_key(sf0001)}"
-    jobs.CampaignInputs(Inputs(spark, sf0001)).materialize(store, left, {"eligibility"})
-    clean = jobs.run_campaigns(spark, sf001, Store.fresh(spark, "test-clean"), as_of, "soft_mandatory")
-    assert _rows(jobs.run_campaigns(spark, sf001, store, as_of, "soft_mandatory")) == _rows(clean)
+def test_retry_after_a_failed_run_reads_the_delivery_anew(spark, sf0001, monkeypatch):
+    delivery, store, as_of = Store.fresh(spark, "test-delivery"), Store.fresh(spark, "test-failed"), dt.date(2016, 7, 1)
+    raw = Inputs(spark, sf0001).raw
+    for name in FEED_TABLES:
+        getattr(raw, name).write.parquet(delivery.path(f"{name}.parquet"))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs.CampaignStore, "record", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.run_campaigns(spark, delivery.root, store, as_of)
+    # The customer list is corrected in the same folder before the retry.
+    half = raw.holder_feed.where(F.crc32("ucic") % 2 == 0)
+    half.write.mode("overwrite").parquet(delivery.path("holder_feed.parquet"))
+    clean = _rows(jobs.run_campaigns(spark, delivery.root, Store.fresh(spark, "test-clean"), as_of))
+    assert _rows(jobs.run_campaigns(spark, delivery.root, store, as_of)) == clean
+    assert clean.total() < cq.campaign_day_run(spark, sf0001).count()
+
+
+def test_rotation_log_is_the_same_however_often_it_is_stored(spark, sf0001, monkeypatch):
+    logs = []
+    for runs in (2, 30):
+        monkeypatch.setattr(jobs, "ROTATION_RUNS", runs)
+        store, inp = Store.fresh(spark, "test-rotation"), Inputs(spark, sf0001)
+        state = {r.ucic: r.asDict() for r in inp.raw.rotation_log.collect()}
+        for as_of in (dt.date(2016, 6, 1), dt.date(2016, 8, 1), dt.date(2016, 10, 1)):
+            for r in jobs.run_campaigns(spark, sf0001, store, as_of, "cash_loan").collect():
+                state.setdefault(r.ucic, {c: None for c in inp.raw.rotation_log.columns} | {"ucic": r.ucic})["cash_loan"] = r.next_state
+        cs = jobs.CampaignStore(store, inp)
+        assert len(store.children("rotation")) == (1 if runs == 2 else 0)
+        logs.append({r.ucic: r.asDict() for r in cs.rotation().collect()})
+        assert logs[-1] == state
+    assert logs[0] == logs[1]
+
+
+def test_outbox_count_adds_each_message_once(spark, sf0001):
+    store, as_of = Store.fresh(spark, "test-count"), dt.date(2016, 6, 1)
+    inp = Inputs(spark, sf0001)
+    jobs.run_campaigns(spark, sf0001, store, as_of)
+    after_run = {r.ucic: r for r in jobs.CampaignStore(store, inp).ledger_month(2016, 6).collect()}
+    others = _rows(jobs.CampaignStore(store, inp).ledger().where("month != 6 or year != 2016"))
+    bucket = {"mandatory": 0, "soft_mandatory": 1, "financial": 1, "auto_reco": 2}
+    types = {r.offer_id: bucket.get(r.campaign_type) for r in inp.offers().collect()}
+    want = {u: [getattr(r, b) or 0 for b in ("mandatory", "soft_mandatory", "auto_reco")] for u, r in after_run.items()}
+    counted = 0
+    for r in inp.raw.message_outbox.collect():
+        if r.delivery_date and (r.delivery_date.year, r.delivery_date.month) == (2016, 6) and types.get(r.offer_id) is not None:
+            want.setdefault(r.customer_code, [0, 0, 0])[types[r.offer_id]] += 1
+            counted += 1
+    assert counted > 0
+    for _ in range(2):
+        got = {r.ucic: r for r in jobs.count_outbox(spark, sf0001, store, 2016, 6).collect()}
+        assert {u: [r.mandatory, r.soft_mandatory, r.auto_reco] for u, r in got.items()} == want
+        assert all(r.sms_sent == sum(want[u]) and r.total_sms == (after_run[u].total_sms if u in after_run else None) for u, r in got.items())
+    jobs.run_campaigns(spark, sf0001, store, as_of)
+    cs = jobs.CampaignStore(store, inp)
+    assert _rows(cs.ledger().where("month != 6 or year != 2016")) == others
+    assert {u: r.sms_sent for u, r in got.items()} == {r.ucic: r.sms_sent for r in cs.ledger_month(2016, 6).collect()}
+
+
+def test_recommendations_count_in_the_automatic_bucket(spark, sf0001):
+    store, inp, as_of = Store.fresh(spark, "test-recommend"), Inputs(spark, sf0001), dt.date(2016, 7, 1)
+    before = {r.ucic: r.auto_reco or 0 for r in jobs.CampaignStore(store, inp).ledger_month(2016, 7).collect()}
+    sent = {r.ucic for r in jobs.recommend_offers(spark, sf0001, store, as_of).collect() if r.message_text}
+    assert sent
+    for _ in range(2):
+        after = {r.ucic: r.auto_reco or 0 for r in jobs.CampaignStore(store, inp).ledger_month(2016, 7).collect()}
+        assert after == {u: before.get(u, 0) + (u in sent) for u in {*before, *sent}}
+        assert jobs.CampaignStore(store, inp).messages().count() == len(sent)
+        jobs.recommend_offers(spark, sf0001, store, as_of)
 
 
 def test_scoring_run_counts(spark, sf0001):

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cardwise.operators.ingest import debit_statements
@@ -62,12 +61,25 @@ def test_snapshot_fails_unless_replace(spark):
     store = Store.fresh(spark, "test-snapshot")
     df = spark.createDataFrame([(1,), (2,)], "x int")
     write_snapshot(df, store.path("s"))
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         write_snapshot(df, store.path("s"))
-    write_snapshot(df.where("x = 1"), store.path("s"), replace=True)
+    assert write_snapshot(df.where("x = 1"), store.path("s"), replace=True).count() == 1
     assert store.read("s").count() == 1
 
 
+def test_failed_replacement_leaves_the_old_table(spark):
+    store = Store.fresh(spark, "test-replace")
+    old = store.replace(spark.range(10), "t")
+    # The last of four tasks fails; the others have written their files by then.
+    broken = spark.range(0, 40, 1, 4).select(F.when(F.col("id") < 39, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        store.replace(broken, "t")
+    assert store.read("t").count() == old.count() == 10
+    assert store.replace(spark.range(3), "t").count() == store.read("t").count() == 3
+    # A job that began with the old version can go on.
+    assert old.count() == 10
+
+
 def test_write_once_keeps_first_copy(spark):
     store = Store.fresh(spark, "test-once")
     first = store.write_once(spark.createDataFrame([(1,)], "x int"), "t")
