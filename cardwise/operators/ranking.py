@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 # Weight ranges per unit of ln(weight); finer ranges mean smaller sorts.
 RANGES_PER_LN_UNIT = 16
 
+# A leading tie-break value (a merchant, say) with more rows than this has its ties numbered in ranges of
+# the next tie-break column, so many of them, with cuts taken from so many sampled values.
+HOT_ROWS = 1_000_000
+KEY_RANGES = 64
+SAMPLED_KEYS = 4_096
+
 
 def _weight_range(weight: Column, per_unit: int) -> Column:
     return F.when(weight > 0, F.floor(F.ln(weight) * per_unit)).otherwise(F.lit(-(2**40))).cast("bigint")
@@ -27,6 +33,7 @@ def positions(
     tiebreak: list[str],
     per_unit: int = RANGES_PER_LN_UNIT,
     split_ties: bool = False,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Add ``id``: 0-based position in ``group`` by ``weight`` descending, then ``tiebreak`` ascending,
     and ``group_rows``: the group's row count.
@@ -35,7 +42,7 @@ def positions(
     (ranges are bounded by the spread of ln(weight)), so it is broadcast. With ``split_ties``,
     rows are numbered per (weight, first tie-break) block and offset by the counts of the
     range's earlier blocks, so even one weight value shared by a huge number of rows is spread
-    over its blocks (one per merchant, say) instead of one task.
+    over its blocks (one per merchant, say) instead of one task; see :func:`numbered_by_blocks`.
     """
     rng = "__range"
     d = df.withColumn(rng, _weight_range(F.col(weight), per_unit))
@@ -49,7 +56,7 @@ def positions(
         F.sum("__n").over(whole).alias("group_rows"),
     )
     if split_ties and len(tiebreak) > 1:
-        d = _numbered_by_blocks(d, group, rng, weight, tiebreak[0], tiebreak[1:])
+        d = numbered_by_blocks(d, group, rng, weight, tiebreak, hot_rows)
     else:
         inner = Window.partitionBy(group, rng).orderBy(
             F.col(weight).desc(), *[F.col(t).asc_nulls_last() for t in tiebreak]
@@ -65,28 +72,65 @@ def positions(
     )
 
 
-def _numbered_by_blocks(d: DataFrame, group: str, rng: str, weight: str, lead: str, rest: list[str]) -> DataFrame:
-    """``__rn``: 1-based position inside (group, range), numbering each (weight, lead) block apart."""
-    blocks = d.groupBy(group, rng, weight, lead).agg(F.count(F.lit(1)).alias("__b"))
-    earlier = Window.partitionBy(group, rng).orderBy(F.col(weight).desc(), F.col(lead).asc_nulls_last())
+def _key_range(d: DataFrame, lead: str, key: str, hot_rows: int) -> DataFrame:
+    """``d`` with ``__part``: for rows whose ``lead`` has over ``hot_rows`` rows the range of ``key``, else 0.
+
+    The cuts between ranges come from those rows' keys with the smallest hashes. They only balance the work:
+    ranges follow the order of the keys wherever the cuts are.
+    """
+    hot = d.groupBy(F.col(lead).alias("__hot")).agg(F.count("*").alias("__rows")).where(F.col("__rows") > hot_rows).select("__hot")
+    marked = d.join(hot, F.col(lead).eqNullSafe(F.col("__hot")), "left_semi")
+    sample = marked.select(key).where(F.col(key).isNotNull()).distinct().orderBy(F.xxhash64(key), key).limit(SAMPLED_KEYS)
+    every = F.ceil(F.size("__keys") / KEY_RANGES)
+    cuts = (
+        sample.agg(F.sort_array(F.collect_list(key)).alias("__keys"))
+        .select(F.filter("__keys", lambda _, i: i % every == every - 1))
+        .scalar()
+    )
+    ranged = d.join(hot.withColumn("__cuts", cuts), F.col(lead).eqNullSafe(F.col("__hot")), "left")
+    part = (
+        F.when(F.col("__cuts").isNull(), F.lit(0))
+        .when(F.col(key).isNull(), F.lit(KEY_RANGES + 1))
+        .otherwise(F.size(F.filter("__cuts", lambda c: c < F.col(key))))
+    )
+    return ranged.withColumn("__part", part).drop("__hot", "__cuts")
+
+
+def numbered_by_blocks(
+    d: DataFrame, group: str, rng: str, weight: str, tiebreak: list[str], hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """``__rn``: 1-based position inside (group, range) by weight descending, then ``tiebreak`` ascending.
+
+    Each block of one weight and one first tie-break value is numbered apart and offset by the counts of the
+    blocks before it. Where that value has very many rows, its blocks are cut further, into ranges of the
+    second tie-break column. So no task numbers all rows of one value.
+    """
+    lead, rest = tiebreak[0], tiebreak[1:]
+    d = _key_range(d, lead, rest[0], hot_rows)
+    blocks = d.groupBy(group, rng, weight, lead, "__part").agg(F.count(F.lit(1)).alias("__b"))
+    earlier = Window.partitionBy(group, rng).orderBy(F.col(weight).desc(), F.col(lead).asc_nulls_last(), "__part")
     blocks = blocks.select(
         F.col(group).alias("__bg"),
         F.col(rng).alias("__br"),
         F.col(weight).alias("__bw"),
         F.col(lead).alias("__bl"),
+        F.col("__part").alias("__bp"),
         (F.sum("__b").over(earlier) - F.col("__b")).alias("__boff"),
     )
-    inner = Window.partitionBy(group, rng, weight, lead).orderBy(*[F.col(t).asc_nulls_last() for t in rest])
+    inner = Window.partitionBy(group, rng, weight, lead, "__part").orderBy(*[F.col(t).asc_nulls_last() for t in rest])
     d = d.withColumn("__rn0", F.row_number().over(inner))
     j = d.join(
         blocks,
         F.col(group).eqNullSafe(F.col("__bg"))
         & (F.col(rng) == F.col("__br"))
         & (F.col(weight) == F.col("__bw"))
-        & F.col(lead).eqNullSafe(F.col("__bl")),
+        & F.col(lead).eqNullSafe(F.col("__bl"))
+        & (F.col("__part") == F.col("__bp")),
         "inner",
     )
-    return j.withColumn("__rn", F.col("__boff") + F.col("__rn0")).drop("__bg", "__br", "__bw", "__bl", "__boff", "__rn0")
+    return j.withColumn("__rn", F.col("__boff") + F.col("__rn0")).drop(
+        "__bg", "__br", "__bw", "__bl", "__bp", "__boff", "__rn0", "__part"
+    )
 
 
 def quartile_of(id_col: Column, n: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwise.functions.scoring import recency_weight
 from cardwise.operators.activity import customer_merchant_activity, merchant_activity
-from cardwise.operators.ranking import positions, quartile_of
+from cardwise.operators.ranking import numbered_by_blocks, positions, quartile_of
 
 # Spend categories that are scored, compared case-sensitively after trimming.
 SCORED_CATEGORIES = [
@@ -140,26 +140,8 @@ def approx_pair_quartiles(weights: DataFrame) -> DataFrame:
     by_value = F.lit(1) + sum((w < F.col(f"__w{k}")).cast("int") for k in at)
     clear = j.where(above.isNull()).withColumn("quartile", by_value.cast("int"))
     tied = j.where(above.isNotNull()).withColumn("__above", above)
-    # Order inside a tie is merchant, then ucic. Rows are numbered per (tie, merchant) by ucic
-    # and offset by the counts of the tie's earlier merchants (a table of merchants, not pairs),
-    # so a large tie is spread over its merchants instead of one task.
-    per_merchant = tied.groupBy(CATEGORY, "merchant_weight", MERCHANT).agg(F.count(F.lit(1)).alias("__m"))
-    earlier = Window.partitionBy(CATEGORY, "merchant_weight").orderBy(F.col(MERCHANT).asc_nulls_last())
-    per_merchant = per_merchant.select(
-        F.col(CATEGORY).alias("__mcat"),
-        F.col("merchant_weight").alias("__mw"),
-        F.col(MERCHANT).alias("__mm"),
-        (F.sum("__m").over(earlier) - F.col("__m")).alias("__moff"),
-    )
-    in_merchant = Window.partitionBy(CATEGORY, "merchant_weight", MERCHANT).orderBy(F.col("ucic").asc_nulls_last())
-    tied = tied.withColumn("__rn0", F.row_number().over(in_merchant)).join(
-        per_merchant,
-        F.col(CATEGORY).eqNullSafe(F.col("__mcat"))
-        & (F.col("merchant_weight") == F.col("__mw"))
-        & F.col(MERCHANT).eqNullSafe(F.col("__mm")),
-        "inner",
-    )
-    position = F.col("__above") + F.col("__moff") + F.col("__rn0") - 1
-    tied = tied.withColumn("quartile", quartile_of(position, F.col("__n")))
+    # Order inside a tie is merchant, then ucic.
+    tied = numbered_by_blocks(tied.withColumn("__tie", w), CATEGORY, "__tie", "merchant_weight", [MERCHANT, "ucic"])
+    tied = tied.withColumn("quartile", quartile_of(F.col("__above") + F.col("__rn") - 1, F.col("__n")))
     cols = ["ucic", CATEGORY, MERCHANT, "merchant_weight", "quartile"]
     return clear.select(*cols).unionByName(tied.select(*cols))

@@ -5,11 +5,17 @@ source remembers which files it has processed in its checkpoint, so a restart re
 files and no file is processed twice. Each micro-batch writes its output under its own batch
 id, replacing what an interrupted attempt of the same batch left behind, so a retried batch
 never duplicates rows.
+
+After each run, finished batches are folded: sixteen neighbouring folders become one, and later sixteen of
+those. So a reader opens at most fifteen folders of each size, however many batches there have been, and a row
+is rewritten only once per size. Folded folders stay in place for readers that still use them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,13 +78,75 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id:012d}"
 
 
+# Neighbouring folders that are folded into one.
+FOLD = 16
+
+
+class Part(NamedTuple):
+    """A folder with the rows of batches ``first`` to ``last``."""
+
+    first: int
+    last: int
+    path: str
+
+    def size(self, fold: int) -> int:
+        """How often batches have been folded into this part."""
+        size, width = 0, self.last - self.first + 1
+        while width >= fold:
+            size, width = size + 1, width // fold
+        return size
+
+
+def finished_parts(spark: SparkSession, root: str) -> list[Part]:
+    """The fewest complete folders that hold every finished batch once, in order."""
+    found: dict[int, list[Part]] = {}
+    for name in list_children(spark, root):
+        kind, _, ids = name.partition("=")
+        if kind in ("batch_id", "batches"):
+            first, _, last = ids.partition("-")
+            found.setdefault(int(first), []).append(Part(int(first), int(last or first), f"{root}/{name}"))
+    parts: list[Part] = []
+    for first in sorted(found):
+        if not parts or first > parts[-1].last:
+            widest = sorted(found[first], key=lambda part: -part.last)
+            parts += next(([part] for part in widest if path_exists(spark, part.path + "/_SUCCESS")), [])
+    return parts
+
+
+def read_parts(spark: SparkSession, root: str, parts: list[Part]) -> DataFrame | None:
+    """The rows of some parts, each with the ``batch_id`` that it came with."""
+    single = [part.path for part in parts if "/batch_id=" in part.path]
+    folded = [part.path for part in parts if "/batches=" in part.path]
+    frames = []
+    if single:
+        batches = spark.read.option("basePath", root).parquet(*single)
+        frames.append(batches.withColumn("batch_id", F.col("batch_id").cast("bigint")))
+    if folded:
+        frames.append(spark.read.parquet(*folded))
+    return None if not frames else frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+
+
 def committed_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    """Rows of every batch folder under ``root`` whose write completed (has ``_SUCCESS``)."""
-    paths = [f"{root}/{c}" for c in list_children(spark, root) if c.startswith("batch_id=")]
-    done = [p for p in paths if path_exists(spark, p + "/_SUCCESS")]
-    if not done:
-        return None
-    return spark.read.option("basePath", root).parquet(*done)
+    """Rows of every finished batch under ``root``, with its ``batch_id``."""
+    return read_parts(spark, root, finished_parts(spark, root))
+
+
+def fold_batches(
+    spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, fold: int = FOLD
+) -> None:
+    """Write each ``fold`` neighbouring parts of one size as one, until fewer are left of every size.
+
+    ``merge`` may drop rows that later batches replace. A new folder counts once it is complete; if writing
+    fails, the parts that it was made of still do.
+    """
+    while True:
+        parts = finished_parts(spark, root)
+        runs = [parts[i : i + fold] for i in range(len(parts) - fold + 1)]
+        run = next((run for run in runs if len({part.size(fold) for part in run}) == 1), None)
+        if run is None:
+            return
+        rows = merge(read_parts(spark, root, run)).hint("rebalance")
+        rows.write.mode("overwrite").parquet(f"{root}/batches={run[0].first:012d}-{run[-1].last:012d}")
 
 
 def ingest_incremental(
@@ -109,6 +177,13 @@ def ingest_incremental(
         .start()
     )
     q.awaitTermination()
+    fold_batches(spark, table)
+    fold_batches(spark, rejects)
+
+
+def read_rejects(spark: SparkSession, rejects: str) -> DataFrame | None:
+    """The rejected lines of all finished batches."""
+    return committed_batches(spark, rejects)
 
 
 def read_incremental_table(spark: SparkSession, table: str) -> DataFrame:
@@ -161,6 +236,16 @@ def maintain_merchant_activity(
         .start()
     )
     q.awaitTermination()
+    fold_batches(spark, table, latest_counts)
+
+
+ACTIVITY_DAY = ["cleaned_merchant_category", "cleaned_merchant_name", "date_of_txn"]
+
+
+def latest_counts(batches: DataFrame) -> DataFrame:
+    """Each group's and day's count as its latest batch has it, with that batch."""
+    latest = F.max(F.struct("batch_id", "txn_count")).alias("latest")
+    return batches.groupBy(*ACTIVITY_DAY).agg(latest).select(*ACTIVITY_DAY, "latest.txn_count", "latest.batch_id")
 
 
 def read_merchant_activity(spark: SparkSession, table: str, as_of: dt.date) -> DataFrame:
@@ -174,14 +259,8 @@ def read_merchant_activity(spark: SparkSession, table: str, as_of: dt.date) -> D
             [],
             "cleaned_merchant_category string, cleaned_merchant_name string, date_of_txn date, txn_count long, batch_id long",
         )
-    keys = ["cleaned_merchant_category", "cleaned_merchant_name"]
-    days = (
-        df.where(F.col("date_of_txn") <= F.lit(as_of))
-        .groupBy(*keys, "date_of_txn")
-        .agg(F.max(F.struct("batch_id", "txn_count"))["txn_count"].alias("txn_count"))
-    )
     last = F.max("date_of_txn")
-    return days.groupBy(*keys).agg(
+    return latest_counts(df.where(F.col("date_of_txn") <= F.lit(as_of))).groupBy(*ACTIVITY_DAY[:2]).agg(
         F.sum("txn_count").cast("bigint").alias("txn_count"),
         last.alias("last_txn_date"),
         F.datediff(F.lit(as_of), last).cast("int").alias("days_from_last_txn"),

@@ -14,7 +14,7 @@ from cardwise.functions.text import render_template
 from cardwise.operators.audiences import dormancy_segments, quota_allowance
 from cardwise.operators.cleaning import canonicalize, latest_per_key, lookup_dedup, split_valid
 from cardwise.operators.insurance import renewals_due
-from cardwise.operators.ranking import positions, quartile_of
+from cardwise.operators.ranking import _key_range, positions, quartile_of
 from cardwise.sources.store import upsert
 
 
@@ -205,3 +205,21 @@ def test_outbox_stamp_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row.created_on == dt.datetime(2016, 7, 1, 6, 30)
     assert (row.msg_system_id, row.status, row.secondary_offers) == (0, 0, "[]")
+
+
+@pytest.mark.parametrize("hot_rows", [10, 10**6])
+def test_positions_of_a_hot_tie_equal_a_global_sort(spark, hot_rows):
+    # One merchant holds most rows at one weight; some customers are null.
+    rows = [("g", 2.0, "hot", f"{k * 7919 % 10007:012d}") for k in range(900)]
+    rows += [("g", 2.0, None, "5"), ("g", 2.0, "hot", None), ("g", 2.0, "a", "9"), ("g", 3.5, "hot", "1"), ("h", 2.0, "hot", "2")]
+    df = spark.createDataFrame(rows, "g string, w double, m string, u string")
+    got = {(r.g, r.w, r.m, r.u): r.id for r in positions(df, "g", "w", ["m", "u"], split_ties=True, hot_rows=hot_rows).collect()}
+    order = sorted(rows, key=lambda r: (r[0], -r[1], r[2] is None, r[2] or "", r[3] is None, r[3] or ""))
+    want = {r: k for g in "gh" for k, r in enumerate(r for r in order if r[0] == g)}
+    assert got == want
+
+
+def test_no_range_holds_a_whole_hot_tie(spark):
+    df = spark.createDataFrame([("hot", f"{k:012d}") for k in range(5000)], "m string, u string")
+    sizes = [r["count"] for r in _key_range(df, "m", "u", 100).groupBy("__part").count().collect()]
+    assert len(sizes) > 40 and max(sizes) < 500 and sum(sizes) == 5000

@@ -5,11 +5,17 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardwise.operators.ingest import card_transactions_by_feed
 from cardwise.sources.store import Store
 from cardwise.streaming.incremental import (
+    committed_batches,
+    finished_parts,
+    fold_batches,
+    latest_counts,
+    read_rejects,
     TXN_FEED_COLUMNS,
     TXN_FEED_SCHEMA,
     ingest_incremental,
@@ -67,7 +73,7 @@ def test_incremental_ingest_resumes_without_repeats(spark):
     want, rejects = card_transactions_by_feed(feed, nm)
     cols = got.columns
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.select(*cols).collect()))
-    assert spark.read.parquet(store.path("rejects")).count() == rejects.count() == 1
+    assert read_rejects(spark, store.path("rejects")).count() == rejects.count() == 1
 
 
 def test_incremental_activity_late_file_updates_group(spark):
@@ -90,3 +96,41 @@ def test_incremental_activity_late_file_updates_group(spark):
     early = read_merchant_activity(spark, store.path("act"), dt.date(2016, 2, 1)).collect()
     assert all(r.last_txn_date <= dt.date(2016, 2, 1) for r in early) and sum(r.txn_count for r in early) < 5
     assert read_merchant_activity(spark, store.path("none"), as_of).count() == 0
+
+
+@pytest.mark.parametrize("fold", [2, 3])
+def test_folding_batches_keeps_the_result_and_few_folders(spark, fold):
+    store = Store.fresh(spark, "test-fold")
+    root, day = store.path("act"), dt.date(2016, 1, 5)
+    want, opened = {}, None
+    for batch in range(14):
+        counts = {m: batch * 10 + i for i, m in enumerate(["a", "b", None]) if (batch + i) % 3}
+        want |= counts
+        rows = [("food", m, day, n) for m, n in counts.items()]
+        frame = spark.createDataFrame(rows, "cleaned_merchant_category string, cleaned_merchant_name string, date_of_txn date, txn_count long")
+        frame.coalesce(1).write.parquet(f"{root}/batch_id={batch:012d}")
+        if batch == 8:
+            opened = read_merchant_activity(spark, root, day), dict(want)
+        fold_batches(spark, root, latest_counts, fold)
+        parts = finished_parts(spark, root)
+        assert [parts[0].first, parts[-1].last] == [0, batch]
+        assert all(a.last + 1 == b.first for a, b in zip(parts, parts[1:], strict=False))
+        assert len(parts) <= (fold - 1) * 4
+    assert {r.cleaned_merchant_name: r.txn_count for r in read_merchant_activity(spark, root, day).collect()} == want
+    # A reader that began before its folders were folded still gets its result.
+    assert {r.cleaned_merchant_name: r.txn_count for r in opened[0].collect()} == opened[1]
+
+
+def test_half_written_fold_is_ignored(spark):
+    store = Store.fresh(spark, "test-half")
+    for batch in range(2):
+        spark.range(3).coalesce(1).write.parquet(store.path(f"t/batch_id={batch:012d}"))
+
+    def fail(rows):
+        return rows.select("batch_id", F.when(F.col("id") < 2, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id"))
+
+    with pytest.raises(Exception, match="stopped"):
+        fold_batches(spark, store.path("t"), fail, 2)
+    assert committed_batches(spark, store.path("t")).count() == 6
+    fold_batches(spark, store.path("t"), fold=2)
+    assert len(finished_parts(spark, store.path("t"))) == 1 and committed_batches(spark, store.path("t")).count() == 6
