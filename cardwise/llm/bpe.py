@@ -10,14 +10,18 @@ Two neighbouring tokens are compatible when the merge rules, run on their joined
 these two: no merge across the border comes before the merges that build the tokens.
 
 Texts are normalized and split into words by the rules in the tokenizer file. Words recur, so each
-Python worker keeps the ids of the last words it has seen.
+Python worker keeps the ids of the last words it has seen. New words are encoded in alphabetical order: each
+goes on from the prefix that it shares with the one before.
 """
 
 from __future__ import annotations
 
+import gc
 import json
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +31,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# Words whose ids a worker keeps, about 200 bytes each.
-CACHED_WORDS = 400_000
+from cardwise.llm.text import batchwise
+
+# Words, and pieces between blanks, whose ids a worker keeps at least; up to twice as many, of about 150
+# bytes each. Of pairs of tokens it keeps four times as many.
+CACHED_WORDS = 150_000
 
 # Longer pieces hardly recur and are not kept.
 LONG_PIECE = 100
 
+# Characters of text that are split at a time.
+BATCH_LETTERS = 2_000_000
+
 # Code points below this one are Latin letters and signs, without combining marks.
 LATIN_END = "\u0250"
 
@@ -70,6 +80,24 @@ class SuffixAutomaton:
         return after
 
 
+class Recent:
+    """Values by key, of which the oldest go: ``young`` holds those of the last ``size`` new keys or more."""
+
+    def __init__(self, size: int):
+        self.size = size
+        self.young: dict = {}
+        self.old: dict = {}
+
+    def missing(self, keys: set) -> set:
+        """The keys without a value. All others are in ``young`` afterwards."""
+        if len(self.young) >= self.size:
+            self.old, self.young = self.young, {}
+        new = keys - self.young.keys()
+        known = new & self.old.keys()
+        self.young.update((key, self.old[key]) for key in known)
+        return new - known
+
+
 class PrefixEncoder:
     """Encodes and decodes with the merge rules of one tokenizer file (given as its JSON text)."""
 
@@ -85,6 +113,9 @@ class PrefixEncoder:
         for k, (a, b) in enumerate(merges):
             self._built.setdefault(vocab[a + b], (k, vocab[a], vocab[b]))
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        longest_first = sorted(self._special, key=lambda text: (-len(text), text))
+        self._marker = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})") if longest_first else None
+        self._marker_letters = {text[0] for text in longest_first}
         self._suffixes = SuffixAutomaton(
             {
                 text[: -len(self._suffix)] + WORD_END if self._suffix and text.endswith(self._suffix) else text: token
@@ -92,13 +123,15 @@ class PrefixEncoder:
             }
         )
         self._pairs: dict[int, bool] = {}
-        self._words: dict[str, bytes] = {}
-        self._pieces: dict[str, bytes] = {}
+        self._words = Recent(CACHED_WORDS)
+        self._pieces = Recent(CACHED_WORDS)
 
         rules = Tokenizer.from_str(tokenizer_json)
         self._normalize = rules.normalizer.normalize_str if rules.normalizer else lambda text: text
         self._split = rules.pre_tokenizer.pre_tokenize_str
         self._plain = _latin_words(spec)
+        # Whether the pattern takes runs of letters as they are; it splits only where another sign stands.
+        self._whole = bool(self._plain) and r"|[\p{L}]+|" in self._plain.pattern
         size = rules.get_vocab_size(with_added_tokens=True)
         self.token_texts = pa.array([rules.id_to_token(k) for k in range(size)], pa.string())
 
@@ -130,80 +163,87 @@ class PrefixEncoder:
             known = self._pairs[key] = self._stays_apart(left, right)
         return known
 
-    def encode_word(self, word: str) -> list[int]:
-        """Ids of one word, already normalized and written in the vocabulary's alphabet."""
-        text = word + WORD_END if self._suffix else word
+    def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids, as 32-bit integers. Words are normalized and in the vocabulary's alphabet."""
         known, steps, ending = self._pairs.get, self._suffixes.steps, self._suffixes.ending
-        # For each prefix its last token and where that token starts; none yet: -1.
-        tokens, starts = [-1] * (len(text) + 1), [0] * (len(text) + 1)
-        state, end = 0, 0
-        for letter in text:
-            end += 1
-            after = steps[state].get(letter)
-            state = self._suffixes.step(state, letter) if after is None else after
-            for token, length in ending[state]:
-                start = end - length
-                if start == 0:
-                    tokens[end] = token
+        # For each prefix its last token, where that token starts, and the automaton's state; none yet: -1.
+        tokens, starts, states = [-1], [0], [0]
+        last = ""
+        for word in sorted(words):
+            text = word + WORD_END if self._suffix else word
+            end = 0
+            for a, b in zip(last, text, strict=False):
+                if a != b:
                     break
-                before = tokens[start]
-                if before >= 0:
-                    fits = known(before << 32 | token)
-                    if fits or (fits is None and self.compatible(before, token)):
-                        tokens[end], starts[end] = token, start
+                end += 1
+            del tokens[end + 1 :], starts[end + 1 :], states[end + 1 :]
+            last, state = text, states[end]
+            for letter in text[end:]:
+                end += 1
+                after = steps[state].get(letter)
+                state = self._suffixes.step(state, letter) if after is None else after
+                best, begins = -1, 0
+                for token, length in ending[state]:
+                    start = end - length
+                    if start == 0:
+                        best = token
                         break
-        ids, at = [], len(text)
-        while at:
-            if tokens[at] < 0:
-                raise ValueError(f"the vocabulary cannot write {word!r}")
-            ids.append(tokens[at])
-            at = starts[at]
-        ids.reverse()
-        return ids
-
-    def _encode_piece(self, piece: str) -> bytes:
-        """Ids of a piece of text without blanks, as 32-bit integers."""
-        first = min(((piece.find(s), -len(s), s) for s in self._special if s in piece), default=None)
-        if first:
-            at, _, special = first
-            own = np.array([self._special[special]], np.int32).tobytes()
-            return self._encode_piece(piece[:at]) + own + self._encode_piece(piece[at + len(special) :])
-        if not piece:
-            return b""
-        return b"".join([self._word_ids(word) for word in self._words_of(piece)])
+                    before = tokens[start]
+                    if before >= 0:
+                        fits = known(before << 32 | token)
+                        if fits or (fits is None and self.compatible(before, token)):
+                            best, begins = token, start
+                            break
+                tokens.append(best)
+                starts.append(begins)
+                states.append(state)
+            ids, at = [], len(text)
+            while at:
+                if tokens[at] < 0:
+                    raise ValueError(f"the vocabulary cannot write {word!r}")
+                ids.append(tokens[at])
+                at = starts[at]
+            ids.reverse()
+            yield word, array("i", ids).tobytes()
+
+    def _parts_of(self, piece: str) -> list[str | int]:
+        """The words of a piece of text without blanks, and the ids of special tokens between them."""
+        if self._marker_letters.isdisjoint(piece) or not self._marker.search(piece):
+            return self._words_of(piece) if piece else []
+        parts = self._marker.split(piece)
+        return list(chain(*([self._special[p]] if k % 2 else self._words_of(p) for k, p in enumerate(parts) if p)))
 
     def _words_of(self, piece: str) -> list[str]:
         """The words of a piece, normalized and written in the vocabulary's alphabet."""
         if self._plain and piece.isprintable() and max(piece) < LATIN_END:
-            words = self._plain.findall(piece.lower())
             if piece.isascii():
-                return words
+                return [piece.lower()] if self._whole and piece.isalpha() else self._plain.findall(piece.lower())
+            words = self._plain.findall(piece.lower())
             return [word.encode().decode("latin-1").translate(BYTE_LETTERS) for word in words]
         return [word for word, _ in self._split(self._normalize(piece))]
 
-    def _word_ids(self, word: str) -> bytes:
-        ids = self._words.get(word)
-        if ids is None:
-            if len(self._words) >= CACHED_WORDS:
-                self._words.clear()
-            ids = self._words[word] = array("i", self.encode_word(word)).tobytes()
-        return ids
+    def encode_all(self, texts: Iterable[str]) -> list[bytes]:
+        """Ids of whole texts, as 32-bit integers."""
+        # Blanks and line breaks always separate words, and no rule looks across them.
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        new = {piece: self._parts_of(piece) for piece in self._pieces.missing(set(chain(*split)))}
+        parts = set(chain(*new.values()))
+        special = {part for part in parts if isinstance(part, int)}
+        unseen = self._words.missing(parts - special)
+        self._words.young.update(self.encode_words(unseen))
+        ids = self._words.young | {token: array("i", [token]).tobytes() for token in special} if special else self._words.young
+        pieces = self._pieces.young
+        for piece, own in new.items():
+            pieces[piece] = b"".join([ids[part] for part in own])
+        out = [b"".join(map(pieces.__getitem__, row)) for row in split]
+        for piece in new:
+            if len(piece) >= LONG_PIECE:
+                del pieces[piece]
+        return out
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, as 32-bit integers."""
-        pieces = self._pieces
-        out = []
-        # Blanks and line breaks always separate words, and no rule looks across them.
-        for piece in text.replace("\n", " ").split(" "):
-            ids = pieces.get(piece)
-            if ids is None:
-                if len(pieces) >= CACHED_WORDS:
-                    pieces.clear()
-                ids = self._encode_piece(piece)
-                if len(piece) < LONG_PIECE:
-                    pieces[piece] = ids
-            out.append(ids)
-        return b"".join(out)
+        return self.encode_all([text])[0]
 
 
 def _latin_words(spec: dict) -> regex.Pattern | None:
@@ -224,7 +264,30 @@ def _latin_words(spec: dict) -> regex.Pattern | None:
 
 @lru_cache(maxsize=2)
 def _encoder(tokenizer_json: str) -> PrefixEncoder:
-    return PrefixEncoder(tokenizer_json)
+    encoder = PrefixEncoder(tokenizer_json)
+    # Its many small objects stay as long as the process; the collector need not look at them again.
+    gc.freeze()
+    return encoder
+
+
+def _encoded(encoder: PrefixEncoder, texts: pa.Array) -> pa.Array:
+    """Ids of an array of texts, of which only a bounded part is held as Python strings at a time."""
+    parts, held, size = [], [], 0
+    for text in texts:
+        held.append(text.as_py())
+        size += len(held[-1])
+        if size >= BATCH_LETTERS:
+            parts += encoder.encode_all(held)
+            held, size = [], 0
+    parts += encoder.encode_all(held)
+    ends = np.cumsum([0, *(len(p) // 4 for p in parts)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), np.int32)))
+
+
+def _decoded(encoder: PrefixEncoder, rows: pa.Array) -> pa.Array:
+    """The tokens of an array of ids as the vocabulary writes them, with blanks between."""
+    tokens = encoder.token_texts.take(rows.flatten())
+    return pc.binary_join(pa.ListArray.from_arrays(pc.subtract(rows.offsets, rows.offsets[0]), tokens), " ")
 
 
 def tokenizer_text(spark: SparkSession, path: str) -> str:
@@ -238,11 +301,8 @@ def encode_column(spark: SparkSession, tokenizer_path: str, text: Column) -> Col
     shared = spark.sparkContext.broadcast(tokenizer_text(spark, tokenizer_path))
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(shared.value)
-        parts = [encoder.encode(t) for t in texts.to_pylist()]
-        ends = np.cumsum([0, *(len(p) // 4 for p in parts)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), np.int32)))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return batchwise(lambda texts: _encoded(_encoder(shared.value), texts))(batches)
 
     return encode(F.coalesce(text, F.lit("")))
 
@@ -253,19 +313,30 @@ def decode_column(spark: SparkSession, tokenizer_path: str, ids: Column) -> Colu
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        tokens = _encoder(shared.value).token_texts.take(rows.flatten())
-        lists = pa.ListArray.from_arrays(pc.subtract(rows.offsets, rows.offsets[0]), tokens)
-        return pc.binary_join(lists, " ")
+        return _decoded(_encoder(shared.value), rows)
 
     return decode(ids)
 
 
 def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``documents`` with the ``ids`` of every whole text and the ``decoded`` text of these ids."""
-    spark = documents.sparkSession
-    return documents.withColumn("ids", encode_column(spark, tokenizer_path, F.col("text"))).withColumn(
-        "decoded", decode_column(spark, tokenizer_path, F.col("ids"))
-    )
+    """``documents`` with the ``ids`` of every whole text and the ``decoded`` text of these ids.
+
+    One function gives both: Spark would run an encoder that feeds a decoder twice.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizer_text(documents.sparkSession, tokenizer_path))
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(shared.value)
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = _encoded(encoder, texts)
+            return pa.StructArray.from_arrays([ids, _decoded(encoder, ids)], ["ids", "decoded"])
+
+        return batchwise(both)(batches)
+
+    found = round_trip(F.coalesce("text", F.lit("")))
+    return documents.withColumns({"ids": found["ids"], "decoded": found["decoded"]})
 
 
 def encoding_digests(documents: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,3 +71,28 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     A larger one is joined by a shuffle, with the same result.
     """
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def release_memory() -> None:
+    """Give memory that this Python process has freed back to the system.
+
+    A process otherwise keeps it, and several idle ones of an executor together hold as much as a busy one.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def batchwise(function: Callable[[pa.Array], pa.Array]) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """``function`` for one Arrow array as a function for all arrays of a task, which holds one at a time."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            result = function(batch)
+            del batch
+            yield result
+            del result
+            release_memory()
+
+    return run

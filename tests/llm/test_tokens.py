@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from cardwise.llm.bpe import PrefixEncoder, encode_documents
 from cardwise.llm.packing import Encoder, best_fit, pack_documents
 
-ODD = ["", "  ", None, "a" * 3000, "I'll've 12345 <>:;!!! don't", "İSTANBUL ΣΑΣ ß ﬁ é x\x1cc\x85d", "日本語 中文", "👨‍👩‍👧\t\n ok ", "a<|endoftext|>b", " two  blanks\n\nx"]
+ODD = ["", "  ", None, "a" * 3000, "I'll've 12345 <>:;!!! don't", "İSTANBUL ΣΑΣ ß ﬁ é x\x1cc\x85d", "日本語 中文", "👨‍👩‍👧\t\n ok ", "a<|endoftext|>b", "<|endoftext|>" * 3000, "<|ENDOFTEXT|>", " two  blanks\n\nx"]
 
 
 def path(name):
@@ -30,6 +30,11 @@ def test_ids_equal_the_librarys():
     texts += ["".join(rng.choice("aeiothns!") for _ in range(30)) for _ in range(2000)]
     for t in [*texts, *(t or "" for t in ODD)]:
         assert np.frombuffer(own.encode(t), np.int32).tolist() == library.encode(t, add_special_tokens=False).ids
+    # Many texts at a time, with words that were dropped from memory in between.
+    own._words.size = own._pieces.size = 50
+    for start in range(0, len(texts), 100):
+        for t, ids in zip(texts[start : start + 100], own.encode_all(texts[start : start + 100]), strict=True):
+            assert np.frombuffer(ids, np.int32).tolist() == library.encode(t, add_special_tokens=False).ids
 
 
 def test_decoded_column(spark):
