@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwise.llm.text import stored
+from cardwise.llm.text import batchwise, release_memory, stored
 
 # A text counts as having the label from this score on.
 DECISION = 0.7
@@ -65,6 +65,8 @@ def fit(sample: DataFrame, train: Callable[[list[str], np.ndarray], Model]) -> M
                 "weights": [model.weights.astype(np.float32).tobytes()],
             }
         )
+        del rows
+        release_memory()
 
     row = sample.repartition(1).mapInPandas(run, "bits int, bias double, features binary, weights binary").first()
     if row is None:
@@ -76,13 +78,12 @@ def score_column(documents: DataFrame, text: Column, model: Model, margin: Calla
     """The model's probability for every whole text; ``margin`` sums a text's weights."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights, bias = shared.value.table(), shared.value.bias
-        for texts in batches:
-            yield pa.array([probability(margin(t.as_py(), weights) + bias) for t in texts], pa.float64())
+        score = batchwise(lambda texts: pa.array([probability(margin(t.as_py(), weights) + bias) for t in texts], pa.float64()))
+        return score(batches)
 
-    return score(F.coalesce(text, F.lit("")))
+    return F.arrow_udf(scores, "double")(F.coalesce(text, F.lit("")))
 
 
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:

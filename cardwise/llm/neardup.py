@@ -1,17 +1,19 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and verification.
 
-A text's elements are its five-word shingles, all of one weight however often they occur. Each element
-sends arrivals to random registers as a Poisson process; a register keeps the element that arrives
-first. Two texts agree in a register with a probability equal to the Jaccard similarity of their shingle
-sets, which is also what the threshold means. An element stops as soon as its next arrival is later than
+A text's elements are its five-word shingles. A shingle that recurs weighs up to a tenth more. Each element
+sends arrivals to random registers as a Poisson process, the faster the heavier it is; a register keeps the
+element that arrives first. Two texts agree in a register with a probability equal to their probability
+Jaccard similarity. An element stops as soon as its next arrival is later than
 all registers' first ones, so a signature takes little more than one step per element.
 
 Signatures are cut into bands. Texts that agree in a band are candidates, and candidates are linked when
-the Jaccard similarity of their shingle sets is at least the threshold.
+the Jaccard similarity of their shingle sets is at least the threshold, however often a text repeats a passage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -20,10 +22,12 @@ from pyspark.sql import functions as F
 
 from cardwise.llm.components import components
 from cardwise.llm.hashing import mix, runs, token_hashes
-from cardwise.llm.text import SHINGLE_WORDS, broadcast_if_small, stored
+from cardwise.llm.text import SHINGLE_WORDS, batchwise, broadcast_if_small, release_memory, stored
 
-# At a similarity of 0.8, a pair agrees in none of the bands once in about 14,000 times.
+# At a similarity of 0.8, a pair agrees in none of the bands once in about 14,000 times; if only one of the texts
+# repeats itself, which can lower their weighted similarity to 0.73, once in 230.
 BANDS, BAND_ROWS = 24, 5
+REPEATED_WEIGHT = 1.1
 REGISTERS = BANDS * BAND_ROWS
 # Shingles that are hashed at a time.
 BATCH_SHINGLES = 400_000
@@ -40,7 +44,13 @@ def shingles(text: str) -> np.ndarray:
     return mix(runs(hashes, min(SHINGLE_WORDS, len(hashes)))) if len(hashes) else hashes
 
 
-def signatures(elements: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
+def weighted_shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A text's different shingles and their weights: 1 for one that occurs once, towards 1.1 for frequent ones."""
+    found, counts = np.unique(shingles(text), return_counts=True)
+    return found, REPEATED_WEIGHT - (REPEATED_WEIGHT - 1) / counts
+
+
+def signatures(elements: np.ndarray, weights: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
     """One row of registers for each of ``count`` texts; ``owners`` says whose each element is."""
     first = np.full(count * REGISTERS, np.inf)
     time = np.zeros(len(elements))
@@ -51,7 +61,7 @@ def signatures(elements: np.ndarray, owners: np.ndarray, count: int) -> np.ndarr
         state[active] += _STEP
         draw = mix(state[active])
         # The high bits give the waiting time, the low ones the register.
-        time[active] -= np.log(((draw >> np.uint64(12)) + 0.5) * 2.0**-52)
+        time[active] -= np.log(((draw >> np.uint64(12)) + 0.5) * 2.0**-52) / weights[active]
         at = owners[active] * REGISTERS + (mix(draw) % np.uint64(REGISTERS)).astype(np.int64)
         np.minimum.at(first, at, time[active])
         arrivals.append((at, time[active], elements[active]))
@@ -64,17 +74,18 @@ def signatures(elements: np.ndarray, owners: np.ndarray, count: int) -> np.ndarr
     return out.reshape(count, REGISTERS)
 
 
-def band_keys(texts: list[str]) -> list[np.ndarray | None]:
+def band_keys(texts: Iterable[str]) -> list[np.ndarray | None]:
     """A key per band for each text; none for a text without words."""
     out: list[np.ndarray | None] = []
-    held: list[np.ndarray] = []
+    held: list[tuple[np.ndarray, np.ndarray]] = []
 
     def flush() -> None:
-        sizes = [len(e) for e in held]
+        sizes = [len(elements) for elements, _ in held]
         full = [k for k, size in enumerate(sizes) if size]
         if full:
             registers = signatures(
-                np.concatenate([held[k] for k in full]),
+                np.concatenate([held[k][0] for k in full]),
+                np.concatenate([held[k][1] for k in full]),
                 np.repeat(np.arange(len(full)), [sizes[k] for k in full]),
                 len(full),
             )
@@ -87,8 +98,8 @@ def band_keys(texts: list[str]) -> list[np.ndarray | None]:
 
     size = 0
     for text in texts:
-        held.append(np.unique(shingles(text)))
-        size += len(held[-1])
+        held.append(weighted_shingles(text))
+        size += len(held[-1][0])
         if size >= BATCH_SHINGLES:
             flush()
             size = 0
@@ -114,6 +125,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             both = np.sort(np.concatenate((a, b)))
             shared = int((both[1:] == both[:-1]).sum())
             out.append(shared / max(1, len(a) + len(b) - shared))
+        release_memory()
         return pa.array(out, pa.float64())
 
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
@@ -195,12 +207,12 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
 
     @F.arrow_udf("array<long>")
-    def bands(texts: pa.Array) -> pa.Array:
-        return _lists(band_keys(texts.to_pylist()))
+    def bands(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return batchwise(lambda texts: _lists(band_keys(t.as_py() for t in texts)))(batches)
 
     @F.arrow_udf("array<long>")
-    def shingle_set(texts: pa.Array) -> pa.Array:
-        return _lists([np.unique(shingles(t.as_py())).view(np.int64) for t in texts])
+    def shingle_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return batchwise(lambda texts: _lists([np.unique(shingles(t.as_py())).view(np.int64) for t in texts]))(batches)
 
     text = F.coalesce("text", F.lit(""))
     known = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")

@@ -15,10 +15,13 @@ from itertools import accumulate, pairwise
 from math import ceil
 
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwise.llm.text import batchwise
+
 # Kinds in the order in which spans at the same place are listed.
 KINDS = ("assign", "access", "hex", "novel")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -225,9 +228,9 @@ def without_secrets(documents: DataFrame) -> DataFrame:
     ``n_chars``, if there is such a column, is the length of the new text.
     """
 
-    @F.pandas_udf("string")
-    def redacted(texts: pd.Series) -> pd.Series:
-        return texts.map(redact)
+    @F.arrow_udf("string")
+    def redacted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return batchwise(lambda texts: pa.array([redact(t.as_py()) for t in texts], pa.string()))(batches)
 
     clean = documents.withColumn("text", F.when(F.col("text").isNotNull(), redacted(F.coalesce("text", F.lit("")))))
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else clean
