@@ -34,6 +34,8 @@ BATCH_SHINGLES = 400_000
 
 # Texts of one bucket that are compared in one task.
 BLOCK_TEXTS = 2_000
+# A text with more copies than this is not shuffled together with them.
+CROWD_COPIES = 100
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -220,7 +222,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
         known.select("doc_id", F.xxhash64(text).alias("h1"), F.xxhash64(text, F.lit(1)).alias("h2"), bands(text).alias("bands")),
         "signatures",
     )
-    nodes = signed.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+    nodes = signed.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "bands")).alias("first"), F.count("*").alias("copies"))
     buckets = nodes.select(F.col("first.doc_id").alias("node"), F.explode("first.bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
     crowded = stored(buckets.join(shared, "bucket"), "buckets")
@@ -231,8 +233,28 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
     named = _connect(crowded, sets, threshold)
 
-    members = signed.join(nodes.select("h1", "h2", F.col("first.doc_id").alias("node")), ["h1", "h2"])
-    return members.join(named, "node", "left").select("doc_id", F.coalesce("component", "node").alias("class_id"))
+    of_text = stored(
+        nodes.select("h1", "h2", "copies", F.col("first.doc_id").alias("node"))
+        .join(named, "node", "left")
+        .select("h1", "h2", "copies", "node", F.coalesce("component", "node").alias("class_id")),
+        "text-classes",
+    )
+    return _members(signed.select("doc_id", "h1", "h2"), of_text)
+
+
+def _members(rows: DataFrame, of_text: DataFrame) -> DataFrame:
+    """``doc_id``, ``class_id`` of all ``rows``, given the class of each text (``h1``, ``h2``).
+
+    A text that stands once is its own node. Texts with many copies are few, so their table goes to the rows,
+    and no task gathers all copies of one text.
+    """
+    text = ["h1", "h2"]
+    crowds = broadcast_if_small(of_text.where(F.col("copies") > CROWD_COPIES).select(*text, "class_id"))
+    groups = of_text.where(F.col("copies").between(2, CROWD_COPIES)).select(*text, "class_id")
+    single = of_text.where("copies = 1").select(F.col("node").alias("doc_id"), "class_id")
+    in_crowds = rows.join(crowds, text).select("doc_id", "class_id")
+    in_groups = rows.join(crowds, text, "left_anti").join(groups, text).select("doc_id", "class_id")
+    return single.unionByName(in_crowds).unionByName(in_groups)
 
 
 def without_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:

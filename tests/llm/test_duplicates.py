@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwise.llm.components import components
 from cardwise.llm.decontaminate import find_contamination, without_contamination
-from cardwise.llm.neardup import band_keys, near_duplicates, without_near_duplicates
+from cardwise.llm.neardup import CROWD_COPIES, band_keys, near_duplicates, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, class_id string, node int"
 
@@ -94,3 +94,11 @@ def test_items_inside_long_documents(spark):
     assert found == [(1, 0, 1.0), (3, 2, 1.0), (3, 3, 1.0)]
     assert sorted(str(r.doc_id) for r in without_contamination(documents, benchmark).collect()) == ["2", "4", "5", "None"]
     assert find_contamination(documents, benchmark.limit(0)).count() == 0
+
+
+def test_copies_in_large_and_small_groups_share_a_class(spark):
+    base = " ".join(f"w{k}" for k in range(100))
+    texts = {"large": base, "small": base.replace("w99", "x"), "other": "a text of its own that nothing else here resembles"}
+    rows = [(k, texts["large"]) for k in range(10, CROWD_COPIES + 20)] + [(k, texts["small"]) for k in (3, 5)] + [(7, texts["other"])]
+    got = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {k: 7 if k == 7 else 3 for k, _ in rows}
