@@ -28,13 +28,13 @@ def _date(text: str) -> dt.date:
 
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="cardwise", description=__doc__.splitlines()[0])
-    p.add_argument("job", choices=["ingest", "monthly", "scoring", "profiles", "campaigns", "backfill", "export"])
+    p.add_argument("job", choices=["ingest", "monthly", "scoring", "profiles", "campaigns", "backfill", "deliver", "export"])
     p.add_argument("--folder", required=True, help="delivery folder with one <table>.parquet per table")
     p.add_argument("--store", required=True, help="shared folder the jobs write to")
     p.add_argument("--as-of", type=_date, default=DEFAULT_AS_OF, help="run date (backfill: first month)")
     p.add_argument("--delivery", help="ingest: folder of pipe-delimited feed files to load instead of Parquet feeds")
     p.add_argument("--cohort", help="campaigns: limit the run to the customers of this cohort list")
-    p.add_argument("--url", help="export: JDBC address of the reporting store")
+    p.add_argument("--url", help="export, deliver: JDBC address of the relational store")
     p.add_argument("--group", default="daily", choices=sorted(jobs.CAMPAIGN_GROUPS), help="campaign group")
     p.add_argument("--months", type=int, default=6, help="backfill length in months")
     p.add_argument("--bank-name", default=DEFAULT_BANK_NAME)
@@ -54,6 +54,11 @@ def main(argv: list[str] | None = None) -> None:
         jobs.scoring_run(spark, args.folder, store, args.as_of).show(truncate=False)
     elif args.job == "profiles":
         jobs.customer_profile_snapshot(spark, args.folder, store, args.as_of).agg(F.count("*").alias("profiles")).show()
+    elif args.job == "deliver":
+        if not args.url:
+            p.error("deliver needs --url")
+        added = jobs.deliver_messages(spark, args.folder, store, ReportingDatabase(spark, args.url))
+        print("messages", 0 if added is None else added.count())
     elif args.job == "export":
         if not args.url:
             p.error("export needs --url")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OUTBOX_COLUMNS = [
@@ -25,6 +26,9 @@ QUEUED = 0
 # Identity of a message: the same customer, offer, time and text is the same message.
 MESSAGE_KEY = ["customer_code", "offer_id", "delivery_date", "message_text"]
 
+# Identity of a message among those of campaign runs.
+RUN_KEY = ["ucic", "track", "as_of"]
+
 
 def build_outbox(decisions: DataFrame, run_ts: dt.datetime, keep: list[str] | None = None) -> DataFrame:
     """Nine-column outbox rows: id 0 (the store assigns it), status queued, no secondary offers.
@@ -49,18 +53,23 @@ def build_outbox(decisions: DataFrame, run_ts: dt.datetime, keep: list[str] | No
 def run_messages(decisions: DataFrame, as_of: dt.date, run_ts: dt.datetime) -> DataFrame:
     """Outbox rows of one campaign run, with what identifies each message: ``ucic``, ``track``, ``as_of``."""
     keyed = decisions.select("*", F.lit(as_of).alias("as_of"))
-    return build_outbox(keyed, run_ts, ["ucic", "track", "as_of"])
+    return build_outbox(keyed, run_ts, RUN_KEY)
+
+
+def without_messages(outbox: DataFrame, messages: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """The rows of ``outbox`` that are none of ``messages``; nulls in the key are equal.
+
+    By default the time of creation tells a run's messages from equal ones of other runs.
+    """
+    key = key or [*MESSAGE_KEY, "created_on"]
+    known = messages.select(*[F.col(k).alias(f"__{k}") for k in key]).distinct()
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in key])
+    return outbox.join(known, same, "left_anti")
 
 
 def new_outbox_rows(decisions: DataFrame, existing: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Outbox rows for ``decisions`` that ``existing`` does not already hold (null-safe key)."""
-    rows = build_outbox(decisions, run_ts)
-    ex = existing.select(*[F.col(k).alias(f"__{k}") for k in MESSAGE_KEY]).distinct()
-    cond = None
-    for k in MESSAGE_KEY:
-        c = F.col(k).eqNullSafe(F.col(f"__{k}"))
-        cond = c if cond is None else cond & c
-    return rows.join(ex, cond, "left_anti")
+    return without_messages(build_outbox(decisions, run_ts), existing, MESSAGE_KEY)
 
 
 def offer_history(outbox: DataFrame) -> DataFrame:

@@ -22,14 +22,14 @@ from cardwise.operators.activity import customer_merchant_activity, scoring_tran
 from cardwise.operators.audiences import account_mix, quota_allowance, restrict_to_cohort
 from cardwise.operators.export import customer_export, transaction_export
 from cardwise.operators.limits import account_limits
-from cardwise.operators.outbox import OUTBOX_COLUMNS, run_messages
+from cardwise.operators.outbox import OUTBOX_COLUMNS, RUN_KEY, run_messages, without_messages
 from cardwise.operators.offers import DEFAULT_BANK_NAME
 from cardwise.operators.profile import customer_profiles
 from cardwise.operators.recommend import AUTO_RECO_TYPE, auto_recommendations
 from cardwise.operators.rotation import STATE_COLUMNS, TRACK_COLUMNS
 from cardwise.plans.inputs import DEFAULT_AS_OF, Inputs
 from cardwise.sources.files import read_delimited, read_feed_inferred
-from cardwise.sources.relational import ReportingDatabase, missing_rows
+from cardwise.sources.relational import MESSAGE_TABLE, ReportingDatabase, missing_rows
 from cardwise.sources.store import Store
 from cardwise.sources.tables import BANK_FEEDS
 
@@ -395,7 +395,7 @@ class CampaignStore:
 
     def messages(self) -> DataFrame:
         """The messages of all runs, each identified by customer, track and run date."""
-        return self._read_runs("outbox", [run.seq for run in self.completed("outbox")]).drop("seq")
+        return self.messages_of(self.completed("outbox"))
 
     def outbox(self) -> DataFrame:
         """The outbox as delivered, followed by the messages of all runs."""
@@ -410,14 +410,25 @@ class CampaignStore:
         return audience.join(self._read_runs("outbox", seqs).select("ucic", "track"), ["ucic", "track"], "left_anti")
 
     def uncounted(self, year: int, month: int) -> DataFrame:
-        """Delivered messages of a month that belong to a quota bucket and no count has added to the ledger yet."""
+        """Delivered messages of a month that belong to a quota bucket and no count has added to the ledger yet.
+
+        Runs count their own messages, so those that came back with the delivered outbox are left out.
+        """
         raw = self.inp.raw
-        found = quota.outbox_buckets(raw.message_outbox, raw.offer_catalog, year, month).where(F.col("bucket").isNotNull())
+        outbox = without_messages(raw.message_outbox, self.messages()) if self.completed("outbox") else raw.message_outbox
+        found = quota.outbox_buckets(outbox, raw.offer_catalog, year, month).where(F.col("bucket").isNotNull())
         seqs = [run.seq for run in self.completed("counted") if (run.as_of.year, run.as_of.month) == (year, month)]
         if not seqs:
             return found
         return found.join(self._read_runs("counted", seqs).select("msg_system_id"), "msg_system_id", "left_anti")
 
+    def undelivered(self) -> list[CampaignRun]:
+        """The runs whose messages no delivery has sent on yet."""
+        return [run for run in self.completed("outbox") if run.seq > self.last_seq("delivered")]
+
+    def messages_of(self, runs: list[CampaignRun]) -> DataFrame:
+        return self._read_runs("outbox", [run.seq for run in runs]).drop("seq")
+
     def outcomes(self, seq: int) -> DataFrame:
         return self.store.read(f"outcomes/seq={seq}")
 
@@ -517,6 +528,29 @@ def count_outbox(spark: SparkSession, folder: str, store: Store, year: int, mont
     return cs.ledger_month(year, month)
 
 
+def deliver_messages(spark: SparkSession, folder: str, store: Store, target: Store | ReportingDatabase) -> DataFrame | None:
+    """Append the messages of all runs since the last delivery to the messaging system's table.
+
+    That table has the outbox columns and ``ucic``, ``track`` and ``as_of``, which identify a message. If a
+    delivery stops halfway, the next one adds only the messages that the table lacks. Returns the messages
+    added, or none if there was no run to deliver.
+    """
+    cs = CampaignStore(store, Inputs(spark, folder))
+    runs = cs.undelivered()
+    if not runs:
+        return None
+    messages = cs.messages_of(runs)
+    if target.has(MESSAGE_TABLE):
+        dates = sorted({run.as_of for run in runs})
+        there = target.read(MESSAGE_TABLE).where(F.col("as_of").isin(dates)).select(*RUN_KEY)
+        messages = messages.join(there, RUN_KEY, "left_anti")
+    # Stored first, as comparing again after the append would find none.
+    added = store.write_run(messages, f"delivered/seq={cs.next_seq()}")
+    target.append(added, MESSAGE_TABLE)
+    cs.record(f"deliver/{cs.next_seq()}", runs[-1].as_of, "delivered", {})
+    return added
+
+
 def recommend_offers(
     spark: SparkSession, folder: str, store: Store, as_of: dt.date = DEFAULT_AS_OF, bank_name: str = DEFAULT_BANK_NAME
 ) -> DataFrame:

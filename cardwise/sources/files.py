@@ -7,14 +7,45 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cardwise.sources.records import has_line_breaks, read_records
 
 # Quoted values may hold separators, doubled quotes and line breaks.
-QUOTING = {"quote": '"', "escape": '"', "multiLine": True}
+QUOTING = {"quote": '"', "escape": '"'}
+
+
+def _header(spark: SparkSession, path: str, sep: str) -> list[str]:
+    """Column names from the header line of the first file."""
+    return spark.read.options(header=True, sep=sep, multiLine=True, **QUOTING).csv(path).columns
+
+
+def _parsed(records: DataFrame, schema: StructType, sep: str) -> DataFrame:
+    """Records below the header lines as rows of ``schema``, and the name of the file that each is in."""
+    fields = ", ".join(f"c{k} {f.dataType.simpleString()}" for k, f in enumerate(schema))
+    row = F.from_csv("record", fields, {"sep": sep, **QUOTING}).alias("row")
+    names = [F.col(f"row.c{k}").alias(f.name) for k, f in enumerate(schema)]
+    return records.where("number > 1").select(row, F.col("source_file").alias("delivered_in")).select(*names, "delivered_in")
+
+
+def _joined_records(spark: SparkSession, path: str, sep: str) -> DataFrame | None:
+    """The records of files with line breaks inside quoted values, put together from their lines; else none.
+
+    Spark splits large files over tasks at line ends, which suits all other files as they are.
+    """
+    return read_records(spark, path, sep) if has_line_breaks(spark, path, sep) else None
+
+
+def _read(spark: SparkSession, path: str, schema: StructType, sep: str, records: DataFrame | None) -> DataFrame:
+    """Rows of delimited files with header lines, bound by position, and ``delivered_in``, the file's name."""
+    if records is not None:
+        return _parsed(records, schema, sep)
+    rows = spark.read.schema(schema).options(header=True, sep=sep, **QUOTING).csv(path)
+    return rows.withColumn("delivered_in", F.col("_metadata.file_name"))
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
     """Read feed files whose header lines name their columns, all values as text."""
-    return spark.read.options(header=True, sep=sep, **QUOTING).csv(path)
+    schema = text_schema(_header(spark, path, sep))
+    return _read(spark, path, schema, sep, _joined_records(spark, path, sep)).drop("delivered_in")
 
 
 def text_schema(columns: list[str]) -> StructType:
@@ -31,17 +62,8 @@ def read_feed(
     delivering file name is kept in ``source_file``, so lines can be traced to their delivery.
     """
     schema = columns if isinstance(columns, StructType) else text_schema(columns)
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("sep", sep)
-        .option("mode", "PERMISSIVE")
-        .options(**QUOTING)
-        .csv(path)
-    )
-    if with_file:
-        df = df.withColumn("source_file", F.col("_metadata.file_name"))
-    return df
+    df = _read(spark, path, schema, sep, _joined_records(spark, path, sep))
+    return df.withColumnRenamed("delivered_in", "source_file") if with_file else df.drop("delivered_in")
 
 
 def read_lookup(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -57,11 +79,19 @@ def read_feed_inferred(
     ``text_columns`` stay text: keys that look like numbers would lose their leading zeros. A feed without a
     ``source_file`` column gets the name of the file that each line is in.
     """
-    options = {"header": True, "sep": sep, **QUOTING}
-    inferred = spark.read.options(**options, inferSchema=True).csv(path).schema
-    kept = [T.StructField(f.name, T.StringType() if f.name in text_columns else f.dataType) for f in inferred]
-    rows = spark.read.options(**options).schema(T.StructType(kept)).csv(path)
-    return rows if "source_file" in rows.columns else rows.withColumn("source_file", F.col("_metadata.file_name"))
+    options = {"sep": sep, "inferSchema": True, **QUOTING}
+    names = _header(spark, path, sep)
+    records = _joined_records(spark, path, sep)
+    if records is not None:
+        # Spark infers types from files or from an RDD of records.
+        below_header = records.where("number > 1").select("record").rdd.map(lambda r: r.record)
+        inferred = spark.read.options(**options).csv(below_header).schema
+    else:
+        inferred = spark.read.options(header=True, **options).csv(path).schema
+    types = [f.dataType for f in inferred] + [T.StringType()] * (len(names) - len(inferred))
+    kept = [T.StructField(n, T.StringType() if n in text_columns else t) for n, t in zip(names, types, strict=False)]
+    rows = _read(spark, path, T.StructType(kept), sep, records)
+    return rows.drop("delivered_in") if "source_file" in names else rows.withColumnRenamed("delivered_in", "source_file")
 
 
 def feed_manifest_of(df: DataFrame, feed_table: str, file_col: str = "source_file") -> DataFrame:

@@ -2,17 +2,51 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The table that the messaging system sends from.
+MESSAGE_TABLE = "message_outbox"
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
-    """Scan a relational table. Zero dates are read as null by asking the driver to convert them."""
+
+def key_ranges(key: str, low: int | None, high: int | None, parts: int) -> list[str]:
+    """SQL conditions that cut a table into ranges of a whole-number key; each row meets exactly one.
+
+    ``low`` and ``high`` are the smallest and largest key; rows outside of them, added since, belong to the
+    first and last range, and rows without a key to the first.
+    """
+    if low is None or high is None:
+        return ["1 = 1"]
+    parts = max(1, min(parts, high - low + 1))
+    cuts = [low + (high - low + 1) * k // parts for k in range(1, parts)]
+    if not cuts:
+        return ["1 = 1"]
+    between = [f"{key} >= {a} AND {key} < {b}" for a, b in zip(cuts, cuts[1:], strict=False)]
+    return [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    key: str | None = None,
+    parts: int = 32,
+) -> DataFrame:
+    """Scan a relational table. Zero dates are read as null by asking the driver to convert them.
+
+    With ``key``, a whole-number column that is best indexed, up to ``parts`` tasks read a range of it each.
+    """
     props = {"zeroDateTimeBehavior": "convertToNull"}
     props.update(properties or {})
-    return spark.read.jdbc(url, table, properties=props)
+    if key is None:
+        return spark.read.jdbc(url, table, properties=props)
+    ends = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) ends"
+    low, high = spark.read.jdbc(url, ends, properties=props).first()
+    ranges = key_ranges(key, None if low is None else int(low), None if high is None else int(high), parts)
+    return spark.read.jdbc(url, table, predicates=ranges, properties=props)
 
 
 def write_jdbc(
@@ -51,12 +85,14 @@ class ReportingDatabase:
     spark: SparkSession
     url: str
     properties: dict[str, str] | None = None
+    # The whole-number key of each table, by whose ranges it is read in parallel.
+    keys: dict[str, str] = field(default_factory=lambda: {"transactions": "id", "customer": "id", MESSAGE_TABLE: "msg_system_id"})
 
     def has(self, table: str) -> bool:
         return True
 
     def read(self, table: str) -> DataFrame:
-        return read_jdbc(self.spark, self.url, table, self.properties)
+        return read_jdbc(self.spark, self.url, table, self.properties, self.keys.get(table))
 
     def append(self, rows: DataFrame, table: str) -> None:
         write_jdbc(rows, self.url, table, self.properties)

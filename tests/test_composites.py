@@ -270,3 +270,34 @@ def test_reporting_export_retry_adds_nothing(spark, sf0001):
     rows = {r.target: (r.appended, r.stored) for r in cq.reporting_export_run(spark, sf0001).collect()}
     transactions, customers = iq.transaction_export(spark, sf0001), iq.customer_export(spark, sf0001)
     assert rows == {"transactions": (transactions.count(),) * 2, "customer": (customers.count(),) * 2}
+
+
+def test_stopped_delivery_of_messages_adds_only_the_missing_ones(spark, sf0001):
+    store, target = Store.fresh(spark, "test-deliver"), Store.fresh(spark, "test-messages")
+    as_of = dt.date(2016, 6, 1)
+    assert jobs.deliver_messages(spark, sf0001, store, target) is None
+    jobs.run_campaigns(spark, sf0001, store, as_of, "cash_loan")
+    sent = jobs.CampaignStore(store, Inputs(spark, sf0001)).messages()
+    # A delivery that stopped after a part of the messages.
+    half = sent.where(F.crc32("ucic") % 2 == 0)
+    target.append(half, "message_outbox")
+    added = jobs.deliver_messages(spark, sf0001, store, target)
+    assert 0 < added.count() == sent.count() - half.count() < sent.count()
+    assert _rows(target.read("message_outbox"), sent.columns) == _rows(sent)
+    assert jobs.deliver_messages(spark, sf0001, store, target) is None
+    # The next run's messages follow, and those delivered before stay as they are.
+    jobs.run_campaigns(spark, sf0001, store, as_of, "card_insurance")
+    more = jobs.deliver_messages(spark, sf0001, store, target).count()
+    assert target.read("message_outbox").count() == sent.count() + more > sent.count()
+
+
+def test_messages_that_come_back_delivered_are_not_counted_again(spark, sf0001):
+    store, inp = Store.fresh(spark, "test-returned"), Inputs(spark, sf0001)
+    as_of = dt.date(2016, 6, 1)
+    jobs.run_campaigns(spark, sf0001, store, as_of, "cash_loan")
+    cs = jobs.CampaignStore(store, inp)
+    before = cs.uncounted(2016, 6).count()
+    sent = cs.messages().select(*inp.raw.message_outbox.columns)
+    assert sent.count() > 0
+    inp.raw.__dict__["message_outbox"] = inp.raw.message_outbox.unionByName(sent.withColumn("msg_system_id", F.lit(-1).cast("bigint")))
+    assert cs.uncounted(2016, 6).count() == before

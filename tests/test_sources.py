@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardwise.operators.ingest import debit_statements
-from cardwise.sources.files import feed_manifest_of, read_feed, read_feed_inferred, read_lookup
-from cardwise.sources.relational import missing_rows
+from cardwise.sources.files import feed_manifest_of, read_delimited, read_feed, read_feed_inferred, read_lookup
+from cardwise.sources.records import read_records
+from cardwise.sources.relational import key_ranges, missing_rows
 from cardwise.sources.store import Store, write_snapshot
 
 
@@ -45,6 +47,60 @@ def test_read_feed_inferred_and_debit_statements(spark):
     assert rejects.count() == 1
 
 
+def _delimited_rows(seed: int, count: int) -> list[tuple[str, ...]]:
+    """Made-up values with separators, quotes and line breaks, which all tools must read alike."""
+    rng = random.Random(seed)
+    pieces = ["a", "bc", "|", '"', '""', "\n", "\n\n", " ", 'x"y', "12"]
+    return [(str(k), "v" + "".join(rng.choices(pieces, k=rng.randrange(9))), rng.choice(["7", "8.5"])) for k in range(count)]
+
+
+def _write_delimited(path, rows):
+    """Files as the csv module writes them, apart from plain values, where a quote inside is left as it is."""
+    path.mkdir()
+    expected = {}
+    for name in ("one.txt", "two.txt"):
+        lines = ["id|note|amount"]
+        for key, note, amount in rows:
+            plain = not {"|", "\n"} & set(note)
+            quoted = note if plain else '"' + note.replace('"', '""') + '"'
+            lines.append(f"{key}|{quoted}|{amount}")
+            expected[name, key] = (note, amount)
+        (path / name).write_text("\n".join(lines) + "\n", newline="")
+    return expected
+
+
+@pytest.mark.parametrize("block", ["40", "700", "128m"])
+def test_quoted_line_breaks_survive_in_split_files(spark, tmp_path, block):
+    expected = _write_delimited(tmp_path / "feed", _delimited_rows(5, 120))
+    path = str(tmp_path / "feed")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    try:
+        rows = read_feed(spark, path, ["id", "note", "amount"]).collect()
+        assert len(rows) == len(expected)
+        assert {(r.source_file, r.id): (r.note, r.amount) for r in rows} == expected
+        assert read_delimited(spark, path).columns == ["id", "note", "amount"]
+        if block == "700":
+            assert dict(read_feed_inferred(spark, path).dtypes) == {
+                "id": "int", "note": "string", "amount": "double", "source_file": "string"
+            }
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_large_file_without_line_breaks_is_split(spark, tmp_path):
+    (tmp_path / "f.txt").write_text("a|b\n" + '1|"x|y"\r\n' * 400, newline="")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        rows = read_feed(spark, str(tmp_path / "f.txt"), ["a", "b"])
+        assert rows.select(F.spark_partition_id()).distinct().count() > 3
+        assert rows.groupBy("a", "b").count().collect() == [("1", "x|y", 400)]
+        assert read_records(spark, str(tmp_path / "f.txt"), "|").where("number > 1").count() == 400
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_feed_manifest_stems_and_dates(spark):
     files = ["cc_txn_20160105.txt", "cc_stmt_201606.txt", "cc_txn_20160230.txt", "noext", "a.b.20160101", "x_2016011.txt"]
     df = spark.createDataFrame([(f,) for f in files] + [(files[0],)], "source_file string")
@@ -102,3 +158,14 @@ def test_retried_export_adds_nothing_when_the_store_assigned_ids(spark):
     stored_rows = spark.createDataFrame([(17, "a", None), (18, "b", 1)], "id int, name string, amount int")
     assert missing_rows(rows, stored_rows).count() == 0
     assert missing_rows(rows, stored_rows.limit(1)).count() == 1
+
+
+@pytest.mark.parametrize("parts", [1, 3, 50])
+def test_key_ranges_give_each_row_to_one_reader(spark, parts):
+    rows = spark.createDataFrame([(k,) for k in [None, -4, 3, 4, 5, 9, 17, 20, 99]], "id long")
+    # The table has grown at both ends since its smallest and largest key were read.
+    ranges = key_ranges("id", 3, 20, parts)
+    assert len(ranges) == min(parts, 18)
+    met = [r.id for part in ranges for r in rows.where(part).collect()]
+    assert sorted(met, key=str) == sorted([r.id for r in rows.collect()], key=str)
+    assert key_ranges("id", None, None, parts) == ["1 = 1"]
