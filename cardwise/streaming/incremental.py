@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cardwise.operators.ingest import card_transactions_by_feed
-from cardwise.operators.joins import attach_customer
 from cardwise.sources.store import list_children, path_exists
 
 # Columns of a delivered card transaction line, all text.
@@ -212,16 +211,19 @@ def maintain_merchant_activity(
     store (checkpointed with the source progress). Each micro-batch emits only the groups it
     touched, with their totals so far, under its batch id; the current table is, per group, the
     row of the latest batch. Late files update the groups they touch; nothing is rescanned.
+
+    Transactions may arrive before their account does. They are counted apart for each such account
+    (``waiting_for``), and readers add them once the account is there.
     """
     lines = landing_stream(spark, landing, max_files_per_trigger)
     rows, _ = card_transactions_by_feed(lines, name_map)
-    scoped = rows.where(F.col("date_of_txn").isNotNull())
-    scoped = attach_customer(scoped, accounts).withColumn(
-        "cleaned_merchant_category", F.trim("cleaned_merchant_category")
-    )
+    known = accounts.select("account_no", F.lit(True).alias("known"))
+    scoped = rows.where(F.col("date_of_txn").isNotNull() & F.col("account_no").isNotNull()).join(known, "account_no", "left")
     totals = (
-        scoped.where(F.col("cleaned_merchant_category").isNotNull())
-        .groupBy("cleaned_merchant_category", "cleaned_merchant_name", "date_of_txn")
+        scoped.withColumn("cleaned_merchant_category", F.trim("cleaned_merchant_category"))
+        .where(F.col("cleaned_merchant_category").isNotNull())
+        .withColumn("waiting_for", F.when(F.col("known").isNull(), F.col("account_no")))
+        .groupBy(*ACTIVITY_DAY, "waiting_for")
         .agg(F.count(F.lit(1)).alias("txn_count"))
     )
 
@@ -243,24 +245,31 @@ ACTIVITY_DAY = ["cleaned_merchant_category", "cleaned_merchant_name", "date_of_t
 
 
 def latest_counts(batches: DataFrame) -> DataFrame:
-    """Each group's and day's count as its latest batch has it, with that batch."""
+    """Each group's and day's count as its latest batch has it, with that batch; those of unknown accounts apart."""
     latest = F.max(F.struct("batch_id", "txn_count")).alias("latest")
-    return batches.groupBy(*ACTIVITY_DAY).agg(latest).select(*ACTIVITY_DAY, "latest.txn_count", "latest.batch_id")
+    key = [*ACTIVITY_DAY, "waiting_for"]
+    return batches.groupBy(*key).agg(latest).select(*key, "latest.txn_count", "latest.batch_id")
 
 
-def read_merchant_activity(spark: SparkSession, table: str, as_of: dt.date) -> DataFrame:
+def read_merchant_activity(spark: SparkSession, table: str, as_of: dt.date, accounts: DataFrame) -> DataFrame:
     """Merchant activity up to ``as_of``, with days since the latest transaction.
 
-    Each day of a group counts as its latest batch has it. Without any batch there are no rows.
+    Each day of a group counts as its latest batch has it. ``accounts`` are those known by now: transactions
+    that arrived before their account count as soon as it is among them. Without any batch there are no rows.
     """
     df = committed_batches(spark, table)
     if df is None:
         df = spark.createDataFrame(
             [],
-            "cleaned_merchant_category string, cleaned_merchant_name string, date_of_txn date, txn_count long, batch_id long",
+            "cleaned_merchant_category string, cleaned_merchant_name string, date_of_txn date, waiting_for string, "
+            "txn_count long, batch_id long",
         )
+    counts = latest_counts(df.where(F.col("date_of_txn") <= F.lit(as_of)))
+    arrived = accounts.select(F.col("account_no").alias("waiting_for"))
+    columns = [*ACTIVITY_DAY, "txn_count"]
+    waited = counts.where(F.col("waiting_for").isNotNull()).join(arrived, "waiting_for", "left_semi").select(*columns)
     last = F.max("date_of_txn")
-    return latest_counts(df.where(F.col("date_of_txn") <= F.lit(as_of))).groupBy(*ACTIVITY_DAY[:2]).agg(
+    return counts.where(F.col("waiting_for").isNull()).select(*columns).unionByName(waited).groupBy(*ACTIVITY_DAY[:2]).agg(
         F.sum("txn_count").cast("bigint").alias("txn_count"),
         last.alias("last_txn_date"),
         F.datediff(F.lit(as_of), last).cast("int").alias("days_from_last_txn"),

@@ -87,15 +87,39 @@ def test_incremental_activity_late_file_updates_group(spark):
     _land(feed, store.path("landing"), ["cc_1.txt", "dc_1.txt", "cc_2.txt"])  # late files
     maintain_merchant_activity(spark, *args)
     got = {(r.cleaned_merchant_category, r.cleaned_merchant_name): (r.txn_count, r.last_txn_date, r.days_from_last_txn)
-           for r in read_merchant_activity(spark, store.path("act"), as_of).collect()}
+           for r in read_merchant_activity(spark, store.path("act"), as_of, accounts).collect()}
     assert got == {
         ("Apparel", "SHOP A"): (3, dt.date(2016, 2, 1), 151),
         ("Apparel", "Shop B"): (2, dt.date(2016, 2, 5), 147),
     }
     # Days after the date asked for are stored and appear once it has moved on.
-    early = read_merchant_activity(spark, store.path("act"), dt.date(2016, 2, 1)).collect()
+    early = read_merchant_activity(spark, store.path("act"), dt.date(2016, 2, 1), accounts).collect()
     assert all(r.last_txn_date <= dt.date(2016, 2, 1) for r in early) and sum(r.txn_count for r in early) < 5
-    assert read_merchant_activity(spark, store.path("none"), as_of).count() == 0
+    assert read_merchant_activity(spark, store.path("none"), as_of, accounts).count() == 0
+
+
+def test_transactions_before_their_account_count_once_it_arrives(spark):
+    store = Store.fresh(spark, "test-late-account")
+    feed, nm = _files(spark), _name_map(spark)
+    accounts = spark.createDataFrame([("41", "u1"), ("51", "u3")], "account_no string, ucic string")
+    as_of = dt.date(2016, 7, 1)
+
+    def activity(folder, known):
+        return {tuple(r) for r in read_merchant_activity(spark, store.path(folder), as_of, known).collect()}
+
+    def maintain(folder, landing, known):
+        maintain_merchant_activity(spark, store.path(landing), nm, known, store.path(folder), store.path(f"{folder}-ckpt"))
+
+    _land(feed, store.path("landing"), ["cc_1.txt", "dc_1.txt"])
+    first = accounts.where("account_no = '41'")
+    maintain("act", "landing", first)
+    assert {r[1] for r in activity("act", first)} == {"SHOP A"}
+    # Account 51 arrives between its two files.
+    _land(feed, store.path("landing"), ["cc_2.txt", "cc_3.txt", "dc_3.txt"])
+    maintain("act", "landing", accounts)
+    maintain("full", "landing", accounts)
+    assert activity("act", accounts) == activity("full", accounts)
+    assert ("Apparel", "Shop B", 2, dt.date(2016, 2, 5), 147) in activity("act", accounts)
 
 
 @pytest.mark.parametrize("fold", [2, 3])
@@ -103,20 +127,23 @@ def test_folding_batches_keeps_the_result_and_few_folders(spark, fold):
     store = Store.fresh(spark, "test-fold")
     root, day = store.path("act"), dt.date(2016, 1, 5)
     want, opened = {}, None
+    accounts = spark.createDataFrame([], "account_no string")
     for batch in range(14):
         counts = {m: batch * 10 + i for i, m in enumerate(["a", "b", None]) if (batch + i) % 3}
         want |= counts
-        rows = [("food", m, day, n) for m, n in counts.items()]
-        frame = spark.createDataFrame(rows, "cleaned_merchant_category string, cleaned_merchant_name string, date_of_txn date, txn_count long")
+        rows = [("food", m, day, None, n) for m, n in counts.items()]
+        frame = spark.createDataFrame(
+            rows, "cleaned_merchant_category string, cleaned_merchant_name string, date_of_txn date, waiting_for string, txn_count long"
+        )
         frame.coalesce(1).write.parquet(f"{root}/batch_id={batch:012d}")
         if batch == 8:
-            opened = read_merchant_activity(spark, root, day), dict(want)
+            opened = read_merchant_activity(spark, root, day, accounts), dict(want)
         fold_batches(spark, root, latest_counts, fold)
         parts = finished_parts(spark, root)
         assert [parts[0].first, parts[-1].last] == [0, batch]
         assert all(a.last + 1 == b.first for a, b in zip(parts, parts[1:], strict=False))
         assert len(parts) <= (fold - 1) * 4
-    assert {r.cleaned_merchant_name: r.txn_count for r in read_merchant_activity(spark, root, day).collect()} == want
+    assert {r.cleaned_merchant_name: r.txn_count for r in read_merchant_activity(spark, root, day, accounts).collect()} == want
     # A reader that began before its folders were folded still gets its result.
     assert {r.cleaned_merchant_name: r.txn_count for r in opened[0].collect()} == opened[1]
 
