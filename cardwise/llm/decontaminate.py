@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from cardwise.llm.text import SHINGLE_WORDS, broadcast_if_small, once, shingle_at, stored, words
 
 
-def shingle_texts(text: Column) -> Column:
-    """The distinct shingles of a text as strings."""
+def shingle_texts(text: Column, length: int = SHINGLE_WORDS) -> Column:
+    """The distinct runs of ``length`` words of a text as strings."""
 
     def runs(w: Column) -> Column:
-        last = F.size(w) - (SHINGLE_WORDS - 1)
-        every = F.transform(F.sequence(F.lit(1), last), lambda i: F.array_join(F.slice(w, i, SHINGLE_WORDS), " "))
+        last = F.size(w) - (length - 1)
+        every = F.transform(F.sequence(F.lit(1), last), lambda i: F.array_join(F.slice(w, i, length), " "))
         return F.when(last >= 1, every).otherwise(F.array().cast("array<string>"))
 
     return F.array_distinct(once(words(text), runs))
@@ -53,12 +53,36 @@ def item_sketches(items: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def short_item_matches(documents: DataFrame, items: DataFrame) -> DataFrame | None:
+    """``doc_id``, ``item_id``, ``containment`` of documents that hold all words of a shorter item in a row.
+
+    Items of fewer words than a shingle are looked up as they are; without such items there is no result, and the
+    documents are not read.
+    """
+    item_words = items.select("item_id", words(F.col("text")).alias("words")).where(F.col("item_id").isNotNull())
+    short = stored(
+        item_words.where(F.size("words").between(1, SHINGLE_WORDS - 1))
+        .select("item_id", F.size("words").alias("length"), F.array_join("words", " ").alias("run"))
+        .distinct(),
+        "short-items",
+    )
+    # At most one length for each number of words under a shingle's.
+    lengths = sorted(row.length for row in short.select("length").distinct().collect())
+    if not lengths:
+        return None
+    runs = F.explode(F.concat(*[shingle_texts(F.col("text"), length) for length in lengths]))
+    found = documents.where(F.col("doc_id").isNotNull()).select("doc_id", runs.alias("run"))
+    wanted = broadcast_if_small(short.select("item_id", "run"))
+    return found.join(wanted, "run").select("doc_id", "item_id", F.lit(1.0).alias("containment"))
+
+
 def find_contamination(documents: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id``, ``item_id``, ``containment`` of every document that holds a test item.
 
     ``documents`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``; other columns
-    are ignored. Case and punctuation do not count. Rows without an id and texts under five words
-    (null and empty ones too) never match. A repeated row gives its pair once.
+    are ignored. Case and punctuation do not count. An item under five words matches where all its words
+    stand in a row. Rows without an id and texts without words (null and empty ones too) never match. A
+    repeated row gives its pair once.
     """
     sketches = broadcast_if_small(stored(item_sketches(items, threshold), "item-sketches"))
     texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", words(F.col("text")).alias("words"))
@@ -76,6 +100,9 @@ def find_contamination(documents: DataFrame, items: DataFrame, threshold: float
             (F.size(F.array_intersect("item_shingles", "shingles")) / F.size("item_shingles")).alias("containment"),
         )
     )
+    short = short_item_matches(documents, items)
+    if short is not None:
+        shared = shared.unionByName(short)
     # A filter on the aggregate stays above it, so each pair is compared once.
     best = shared.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
     return best.where(F.col("containment") >= threshold)

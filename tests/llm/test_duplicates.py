@@ -102,3 +102,31 @@ def test_copies_in_large_and_small_groups_share_a_class(spark):
     rows = [(k, texts["large"]) for k in range(10, CROWD_COPIES + 20)] + [(k, texts["small"]) for k in (3, 5)] + [(7, texts["other"])]
     got = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {k: 7 if k == 7 else 3 for k, _ in rows}
+
+
+def test_contamination_equals_a_comparison_of_all_pairs(spark):
+    rng = random.Random(11)
+    texts = [" ".join(f"w{rng.randrange(60)}" for _ in range(rng.randrange(400))) for _ in range(40)]
+    items = []
+    for _ in range(60):
+        # Passages of the texts, some with a word changed, of one word up to thirty.
+        source = rng.choice(texts).split() or ["w1"]
+        start = rng.randrange(len(source))
+        passage = source[start : start + rng.randrange(1, 31)]
+        if rng.random() < 0.5:
+            passage[rng.randrange(len(passage))] = "changed"
+        items.append(" ".join(passage))
+
+    def containment(text, item):
+        length = min(5, len(item))
+        runs = [{tuple(w[k : k + length]) for k in range(len(w) - length + 1)} for w in (text, item)]
+        return len(runs[0] & runs[1]) / len(runs[1])
+
+    shares = {(d, i): containment(t.split(), item.split()) for d, t in enumerate(texts) for i, item in enumerate(items)}
+    expected = {pair: share for pair, share in shares.items() if share >= 0.8}
+    documents = spark.createDataFrame([*enumerate(texts), (98, None), (99, "")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (98, None), (99, "!")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.containment for r in find_contamination(documents, benchmark).collect()}
+    assert found == expected
+    lengths = {len(items[i].split()) for _, i in found}
+    assert {1, 2, 3} <= lengths and max(lengths) > 5
