@@ -39,10 +39,11 @@ def positions(
     and ``group_rows``: the group's row count.
 
     Weights must be non-negative. The per-range counts table has one row per group and range
-    (ranges are bounded by the spread of ln(weight)), so it is broadcast. With ``split_ties``,
-    rows are numbered per (weight, first tie-break) block and offset by the counts of the
-    range's earlier blocks, so even one weight value shared by a huge number of rows is spread
-    over its blocks (one per merchant, say) instead of one task; see :func:`numbered_by_blocks`.
+    (ranges are bounded by the spread of ln(weight)), so it is broadcast. Each row is shuffled once,
+    to be numbered in its range. With ``split_ties``, ranges of more than ``hot_rows`` rows are numbered
+    per (weight, first tie-break) block and offset by the counts of the range's earlier blocks, so even
+    one weight value shared by a huge number of rows is spread over its blocks (one per merchant, say)
+    instead of one task; see :func:`numbered_by_blocks`.
     """
     rng = "__range"
     d = df.withColumn(rng, _weight_range(F.col(weight), per_unit))
@@ -55,13 +56,17 @@ def positions(
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
         F.sum("__n").over(whole).alias("group_rows"),
     )
+    inner = Window.partitionBy(group, rng).orderBy(F.col(weight).desc(), *[F.col(t).asc_nulls_last() for t in tiebreak])
+    number = F.row_number().over(inner)
     if split_ties and len(tiebreak) > 1:
-        d = numbered_by_blocks(d, group, rng, weight, tiebreak, hot_rows)
-    else:
-        inner = Window.partitionBy(group, rng).orderBy(
-            F.col(weight).desc(), *[F.col(t).asc_nulls_last() for t in tiebreak]
+        large = F.broadcast(
+            counts.where(F.col("__n") > hot_rows).select(F.col(group).alias("__lg"), F.col(rng).alias("__lr"))
         )
-        d = d.withColumn("__rn", F.row_number().over(inner))
+        in_large = F.col(group).eqNullSafe(F.col("__lg")) & (F.col(rng) == F.col("__lr"))
+        blocks = numbered_by_blocks(d.join(large, in_large, "left_semi"), group, rng, weight, tiebreak, hot_rows)
+        d = d.join(large, in_large, "left_anti").withColumn("__rn", number).unionByName(blocks)
+    else:
+        d = d.withColumn("__rn", number)
     j = d.join(
         F.broadcast(offsets),
         F.col(group).eqNullSafe(F.col("__g")) & (F.col(rng) == F.col("__r")),
@@ -76,10 +81,11 @@ def _key_range(d: DataFrame, lead: str, key: str, hot_rows: int) -> DataFrame:
     """``d`` with ``__part``: for rows whose ``lead`` has over ``hot_rows`` rows the range of ``key``, else 0.
 
     The cuts between ranges come from those rows' keys with the smallest hashes. They only balance the work:
-    ranges follow the order of the keys wherever the cuts are.
+    ranges follow the order of the keys wherever the cuts are. The few hot values are broadcast, so no row is
+    shuffled to find them.
     """
     hot = d.groupBy(F.col(lead).alias("__hot")).agg(F.count("*").alias("__rows")).where(F.col("__rows") > hot_rows).select("__hot")
-    marked = d.join(hot, F.col(lead).eqNullSafe(F.col("__hot")), "left_semi")
+    marked = d.join(F.broadcast(hot), F.col(lead).eqNullSafe(F.col("__hot")), "left_semi")
     sample = marked.select(key).where(F.col(key).isNotNull()).distinct().orderBy(F.xxhash64(key), key).limit(SAMPLED_KEYS)
     every = F.ceil(F.size("__keys") / KEY_RANGES)
     cuts = (
@@ -87,7 +93,7 @@ def _key_range(d: DataFrame, lead: str, key: str, hot_rows: int) -> DataFrame:
         .select(F.filter("__keys", lambda _, i: i % every == every - 1))
         .scalar()
     )
-    ranged = d.join(hot.withColumn("__cuts", cuts), F.col(lead).eqNullSafe(F.col("__hot")), "left")
+    ranged = d.join(F.broadcast(hot.withColumn("__cuts", cuts)), F.col(lead).eqNullSafe(F.col("__hot")), "left")
     part = (
         F.when(F.col("__cuts").isNull(), F.lit(0))
         .when(F.col(key).isNull(), F.lit(KEY_RANGES + 1))

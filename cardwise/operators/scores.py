@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,14 +87,20 @@ def customer_merchant_weights(
 
 
 def customer_merchant_scores(
-    scoring_txns: DataFrame, as_of: dt.date, categories: list[str] | None = None
+    scoring_txns: DataFrame,
+    as_of: dt.date,
+    categories: list[str] | None = None,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Per customer, category and merchant: weight, position and quartile.
 
     Positions span all customer-merchant pairs of a category (weight descending, then
-    merchant, then ucic); quartiles do not restart per customer.
+    merchant, then ucic); quartiles do not restart per customer. The weights are read several times:
+    ``keep`` may store them and return the stored rows, so that transactions are counted once.
     """
     w = customer_merchant_weights(scoring_txns, as_of, categories)
+    if keep:
+        w = keep(w)
     ranked = positions(w, CATEGORY, "merchant_weight", [MERCHANT, "ucic"], split_ties=True)
     return ranked.select(
         "id",
@@ -116,7 +123,7 @@ def approx_pair_quartiles(weights: DataFrame) -> DataFrame:
     Pairs are counted per category and weight: a small table, as weights depend only on a count and a
     number of days. It gives the weight at each of the three cutoffs and the number of pairs above it. Pairs
     with other weights are placed by comparison. Those that share a cutoff's weight are numbered by
-    merchant and ucic.
+    merchant and ucic. ``weights`` is best stored, as it is read several times.
     """
     w = F.col("merchant_weight")
     counts = weights.groupBy(CATEGORY, w).agg(F.count("*").alias("__same"))

@@ -26,9 +26,16 @@ def merchant_scores(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_A
     return scores.merchant_scores(Inputs(spark, folder).scoring_transactions(as_of), as_of)
 
 
+def _stored_weights(weights: DataFrame) -> DataFrame:
+    """Customer-merchant weights, counted once and stored."""
+    return Store.fresh(weights.sparkSession, "weights").replace(weights, "weights")
+
+
 def customer_merchant_scores(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Customer-merchant pairs ranked within each category, with quartiles."""
-    return scores.customer_merchant_scores(Inputs(spark, folder).scoring_transactions(as_of), as_of)
+    return scores.customer_merchant_scores(
+        Inputs(spark, folder).scoring_transactions(as_of), as_of, keep=_stored_weights
+    )
 
 
 def merchant_rank_in_category(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -39,7 +46,7 @@ def merchant_rank_in_category(spark: SparkSession, folder: str, as_of: dt.date =
 def approx_pair_quartiles(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Customer-merchant quartiles from the weights at the cutoffs."""
     w = scores.customer_merchant_weights(Inputs(spark, folder).scoring_transactions(as_of), as_of)
-    return scores.approx_pair_quartiles(w)
+    return scores.approx_pair_quartiles(_stored_weights(w))
 
 
 def tagged_transactions(spark: SparkSession, folder: str) -> DataFrame:

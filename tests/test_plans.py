@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from cardwise.operators.activity import scoring_transactions
+from cardwise.operators.insurance import classify_insurance
+from cardwise.operators.joins import attach_customer
+from cardwise.operators.ranking import positions
 from cardwise.plans import campaign_queries as cq
 from cardwise.plans import scoring_queries as sq
 
@@ -30,3 +36,26 @@ def test_positions_do_not_sort_a_whole_category(spark, sf0001):
     plan = _plan(sq.customer_merchant_scores(spark, sf0001))
     # The row-numbering window is partitioned by category and weight range, not category alone.
     assert "__range" in plan
+
+
+def test_positions_shuffle_each_row_once(spark):
+    rows = [("g", 1.0 + k % 3, f"m{k % 5}", f"u{k}") for k in range(300)]
+    ranked = positions(spark.createDataFrame(rows, "g string, w double, m string, u string"), "g", "w", ["m", "u"], split_ties=True)
+    assert len(ranked.collect()) == 300
+    final = _plan(ranked).split("== Initial Plan ==")[0]
+    # One shuffle for the rows, two for the counts per range.
+    assert "isFinalPlan=true" in final and final.count("Exchange hashpartitioning") == 3
+
+
+def test_transactions_with_their_customer_are_not_joined_again(spark):
+    accounts = spark.createDataFrame([("a1", "u1")], "account_no string, ucic string")
+    day = dt.date(2016, 6, 1)
+    card = spark.createDataFrame(
+        [("a1", "credit", day, 5.0, "m", " Petrol ", "t1"), ("a2", "debit", day, 6.0, "m", "Petrol", "t2")],
+        "account_no string, type string, date_of_txn date, amount double, cleaned_merchant_name string, "
+        "cleaned_merchant_category string, tid string",
+    )
+    joined = attach_customer(card, accounts).localCheckpoint()
+    for use in (lambda t: scoring_transactions(t, accounts, day), lambda t: classify_insurance(t, accounts)):
+        assert "Join" not in _plan(use(joined))
+        assert [r.asDict() for r in use(joined).collect()] == [r.asDict() for r in use(card).collect()]
